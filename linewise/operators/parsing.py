@@ -118,11 +118,11 @@ def route_plant_records(df: DataFrame, line: str = "line", keep: Sequence[str] =
     return body.select(*keep, F.inline(routes))
 
 
-def plant_records(df: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
-    """(addresses, factories) as ``id, name`` records."""
-    routed = route_plant_records(df, line, keep=())
-    addresses = routed.where(F.col("route") == "address").select("id", "name")
-    factories = routed.where(F.col("route") == "factory").select("id", "name")
+def plant_records(df: DataFrame, line: str = "line", keep_cols: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """(addresses, factories) as ``*keep_cols, id, name`` records."""
+    routed = route_plant_records(df, line, keep=keep_cols)
+    addresses = routed.where(F.col("route") == "address").select(*keep_cols, "id", "name")
+    factories = routed.where(F.col("route") == "factory").select(*keep_cols, "id", "name")
     return addresses, factories
 
 
