@@ -175,3 +175,100 @@ def strict_valid_readings(df: DataFrame, line: str = "line", keep: Sequence[str]
     return checked.where(w.valid).select(
         *keep, w.year.alias("year"), w.temperature.alias("temperature"), w.quality.alias("quality")
     )
+
+
+# ------------------------------------------------------- generic layouts
+#
+# The parsers above are the layouts of the shipped line tables.  The ones
+# below take the layout as arguments, for other delimited, fixed-width or
+# keyed files.  ``on_error`` is ``"drop"`` (leave malformed lines out) or
+# ``"fail"`` (fail the job on the first one).
+
+_SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
+
+
+def _apply_errors(df: DataFrame, well_formed: Column, on_error: str, what: str, line: str) -> DataFrame:
+    if on_error == "drop":
+        return df.where(well_formed)
+    if on_error == "fail":
+        return reject_malformed(df, well_formed, what, line)
+    raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+
+
+def parse_delimited(
+    df: DataFrame, line: str, names: Sequence[str], sep: str = " ", on_error: str = "drop", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Split at every single ``sep`` after removing trailing separators; keep the first ``len(names)`` fields.
+
+    A line with fewer fields is malformed; later fields are ignored and
+    adjacent separators give empty fields.
+    """
+    import re
+
+    trailing = F.regexp_replace(F.col(line), f"(?:{re.escape(sep)})+\\z", "")
+    parts = F.split(trailing, re.escape(sep))
+    checked = _apply_errors(df, F.size(parts) >= len(names), on_error, "delimited line", line)
+    return checked.select(*keep, *[F.get(parts, i).alias(n) for i, n in enumerate(names)])
+
+
+def parse_fixed_width(
+    df: DataFrame, line: str, fields: Sequence[tuple[str, int, int, str]], on_error: str = "drop",
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Cut fields at fixed character positions.
+
+    A field is ``(name, start, length, type)`` with a zero-based ``start``
+    and ``type`` ``"string"`` or ``"int"`` (an optional sign and ASCII digits
+    filling the whole field).  A line shorter than the last field's end, or
+    with a field that does not parse, is malformed.
+    """
+    c = F.col(line)
+    end = max(start + length for _, start, length, _ in fields)
+    ok = F.length(c) >= end
+    columns = []
+    for name, start, length, kind in fields:
+        raw = F.substring(c, start + 1, length)
+        if kind == "int":
+            ok = ok & raw.rlike(_SIGNED_DIGITS) & raw.try_cast("int").isNotNull()
+            columns.append(raw.try_cast("int").alias(name))
+        elif kind == "string":
+            columns.append(raw.alias(name))
+        else:
+            raise ValueError(f"unsupported field type {kind!r}")
+    checked = _apply_errors(df, ok, on_error, "fixed-width line", line)
+    return checked.select(*keep, *columns)
+
+
+def parse_keyed_names(
+    df: DataFrame, line: str, id_at: str = "start", on_error: str = "drop", keep: Sequence[str] = ()
+) -> DataFrame:
+    """``id, name`` from ``<id> <name>`` (``id_at="start"``) or ``<name> <id>`` (``"end"``).
+
+    The id is a whole all-digit token; the name is the rest and must not be
+    empty (trailing spaces are removed from a name that follows the id).
+    """
+    if id_at == "start":
+        route = plant_address_route(line)
+    elif id_at == "end":
+        route = plant_factory_route(line)
+    else:
+        raise ValueError("id_at must be 'start' or 'end'")
+    checked = _apply_errors(df, route.applies, on_error, "keyed line", line)
+    return checked.select(*keep, route.id.alias("id"), route.name.alias("name"))
+
+
+def route_records(df: DataFrame, routes: dict[str, Column], name: str = "route") -> DataFrame:
+    """One row per route whose predicate holds: all columns plus ``route``.
+
+    The predicates are independent, so a row can take several routes or none.
+    """
+    labels = F.array_compact(F.array(*[F.when(pred, F.lit(label)) for label, pred in routes.items()]))
+    return df.select("*", F.explode(labels).alias(name))
+
+
+def drop_lines_with_markers(df: DataFrame, markers: Sequence[str], line: str = "line") -> DataFrame:
+    """Drop every line that contains all of ``markers``."""
+    cond = F.lit(True)
+    for marker in markers:
+        cond = cond & F.col(line).contains(marker)
+    return df.where(~cond)

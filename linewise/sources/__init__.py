@@ -2,6 +2,7 @@
 
 from linewise.sources.lines import (
     LINE_TABLE_COLUMNS,
+    overwrite_tsv,
     read_directory,
     read_line_table,
     read_lines,
@@ -12,6 +13,7 @@ from linewise.sources.lines import (
 
 __all__ = [
     "LINE_TABLE_COLUMNS",
+    "overwrite_tsv",
     "read_directory",
     "read_line_table",
     "read_lines",

@@ -82,3 +82,8 @@ def write_tsv(
 ) -> None:
     """Write ``cols`` as TAB-separated text lines (see ``write_lines``)."""
     write_lines(tsv_lines(df, cols), path, mode)
+
+
+def overwrite_tsv(df: DataFrame, path: str, cols: Sequence[str | Column]) -> None:
+    """Replace earlier output at ``path`` with TAB-separated lines (refuses a folder holding the input)."""
+    write_tsv(df, path, cols, mode="overwrite")
