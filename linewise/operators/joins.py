@@ -4,9 +4,8 @@ Joins are declared with the DataFrame API and left to the planner: adaptive
 execution turns a join into a broadcast join once one side is measured small
 at runtime and splits skewed partitions.  On top of that, ``salted_join``
 spreads keys that hold a large share of one side (for example a hub parent
-with very many children) over several tasks explicitly, and ``lookup_join``
-serves such hot keys from a broadcast whose size is bounded by the number of
-hot keys.
+with very many children, or an id shared by a third of all facts) over
+several tasks explicitly.
 """
 
 from __future__ import annotations
@@ -89,18 +88,14 @@ def lookup_join(
     """Many-to-one LEFT OUTER join: every fact row once, with its looked-up values.
 
     ``lookup`` must hold at most one row per key.  Facts without a match get
-    ``default``.  Facts whose key is in ``hot`` are joined against a
-    broadcast of the lookup rows for those keys only (at most ``len(hot)``
-    rows), so a key shared by a third of all facts never lands in one task.
+    ``default``.  Facts whose key is in ``hot`` are spread over several tasks
+    by salting; the lookup row of such a key is copied once per salt, so the
+    copies add at most ``len(hot) * salts`` rows.
     """
     filled = [F.coalesce(F.col(v), F.lit(default)).alias(v) for v in values]
-    if not hot:
-        return facts.join(lookup, key, "left").select(*facts.columns, *filled)
-    hot = list(hot)
-    is_hot = F.col(key).isin(hot)
-    hot_part = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, "left")
-    cold_part = facts.where(~is_hot | F.col(key).isNull()).join(lookup.where(~is_hot), key, "left")
-    return hot_part.select(*facts.columns, *filled).unionByName(cold_part.select(*facts.columns, *filled))
+    right = lookup.select(F.col(key).alias("_lookup_key"), *values)
+    joined = salted_join(facts, right, key, "_lookup_key", hot, how="left")
+    return joined.select(*facts.columns, *filled)
 
 
 def equi_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

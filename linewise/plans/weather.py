@@ -111,8 +111,12 @@ def late_weather_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     w = weather_fields("line")
     lines = _lines(spark, tables_dir).where(w.well_formed & F.col("received_at").isNotNull())
-    files = lines.groupBy("path").agg(
-        F.min("received_at").alias("received_at"), F.min(w.year).alias("file_year")
+    # Text minima run as sort-based aggregates; collapsing lines to their
+    # distinct (file, year) pairs with a hash aggregate first leaves only a
+    # few rows per file to sort.
+    file_years = lines.groupBy("path", w.year.alias("year")).agg(F.min("received_at").alias("received_at"))
+    files = file_years.groupBy("path").agg(
+        F.min("received_at").alias("received_at"), F.min("year").alias("file_year")
     )
     cuts = sample_cuts(files, "received_at", shuffle_partitions(spark))
     before = max_before(files, "received_at", "file_year", cuts, "max_year_before")
