@@ -18,30 +18,21 @@ from pyspark.sql import functions as F
 from linewise.session import shuffle_partitions
 
 
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    min_share: float | None = None,
-    sample_rows: int = 200_000,
-    seed: int = 11,
-) -> list:
-    """Keys holding at least ``min_share`` of the rows of ``df``, from a sample.
-
-    At most ``1 / min_share`` keys can qualify, so the list is bounded.  The
-    default share is half of what one shuffle partition should hold.
+def hot_keys(df: DataFrame, key: str, min_share: float | None = None) -> list:
+    """Keys that may hold at least ``min_share`` of the rows of ``df``.
+
+    One pass of Spark's frequent-items sketch (each task keeps at most
+    ``1 / min_share`` counters).  The result holds every key above the share
+    and possibly a few below it, never more than ``1 / min_share`` keys; a
+    key listed by mistake is only salted needlessly.  The default share is
+    half of what one shuffle partition should hold.
     """
     spark = df.sparkSession
     share = min_share if min_share is not None else 1.0 / (2 * shuffle_partitions(spark))
-    total = df.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, sample_rows / total)
-    sample = df.select(key).sample(withReplacement=False, fraction=fraction, seed=seed)
-    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    sampled = max(1, int(total * fraction))
-    threshold = max(20, int(share * sampled))
-    rows = counts.where(F.col("_n") >= threshold).limit(int(1 / share) + 1).collect()
-    return sorted(r[key] for r in rows if r[key] is not None)
+    share = min(1.0, max(share, 1e-4))
+    row = df.select(key).where(F.col(key).isNotNull()).stat.freqItems([key], support=share).collect()
+    items = row[0][0] if row else []
+    return sorted(set(items or []))
 
 
 def salted_join(
