@@ -16,10 +16,12 @@ JOBS: dict[str, Job] = {
     "word_count_per_file": text.word_count_per_file,
     "merged_word_counts": text.merged_word_counts,
     "line_tokens": text.line_tokens,
+    "word_file_frequency": text.word_file_frequency,
     "approx_distinct_words": text.approx_distinct_words,
     "deduplicate_lines": lines.deduplicate_lines,
     "line_frequencies": lines.line_frequencies,
     "repeated_lines": lines.repeated_lines,
+    "union_distinct_lines": lines.union_distinct_lines,
     "sorted_distinct_lines": lines.sorted_distinct_lines,
     "numbered_distinct_lines": lines.numbered_distinct_lines,
     "approx_distinct_lines": lines.approx_distinct_lines,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linewise.operators.aggregates import count_by_key, distinct_records, frequent
 from linewise.operators.ordering import dense_number, sort_by_key
+from linewise.operators.sets import union_distinct
 from linewise.session import fresh_folder
 from linewise.sources.lines import read_directory, read_line_table, write_lines
 
@@ -41,6 +42,17 @@ def sorted_distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sort_by_key(deduplicate_lines(spark, tables_dir), "line")
 
 
+def union_distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct lines of the log and text folders together: ``line``.
+
+    The two folders are merged as one input and repeats within and across
+    them are removed, as when two directories feed one de-duplication run.
+    """
+    logs = _lines(spark, tables_dir).select("line")
+    texts = read_line_table(spark, tables_dir, "text_lines").select("line")
+    return union_distinct(logs, texts)
+
+
 def numbered_distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A dictionary of line values: ``position, line`` with positions 1..D in byte order."""
     return dense_number(_lines(spark, tables_dir).select("line"), "line")
@@ -96,3 +108,5 @@ FROM (SELECT DISTINCT line FROM log_lines)
 """
 
 ALL_LINES_SQL = "SELECT line FROM log_lines"
+
+UNION_DISTINCT_LINES_SQL = "SELECT line FROM log_lines UNION SELECT line FROM text_lines"

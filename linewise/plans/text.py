@@ -64,6 +64,16 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, relative_sd: flo
     return tokens.agg(F.approx_count_distinct("word", rsd=relative_sd).cast("long").alias("distinct_words"))
 
 
+def word_file_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per token, the number of source files holding it and its total occurrences: ``word, files, n``.
+
+    Counted per (file, word) first, so a word repeated within a file costs one
+    row per task before the shuffle.
+    """
+    per_file = word_count_per_file(spark, tables_dir)
+    return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"), F.sum("n").alias("n"))
+
+
 def run_word_count(spark: SparkSession, input_dir: str, output_path: str, replace: bool = True) -> None:
     """Count the words of every text file under ``input_dir``; write ``word<TAB>n`` lines.
 
@@ -105,6 +115,12 @@ FROM (SELECT path, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FRO
 GROUP BY path, word
 """
 
+WORD_FILE_FREQUENCY_SQL = r"""
+SELECT word, CAST(count(DISTINCT path) AS BIGINT) AS files, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT path, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines)
+GROUP BY word
+"""
+
 LINE_TOKENS_SQL = r"""
 SELECT path, byte_offset, CAST(unnest(range(len(toks))) AS INTEGER) AS token_index, unnest(toks) AS word
 FROM (SELECT path, byte_offset, regexp_extract_all(line, '[^ \t\n\r\f]+') AS toks FROM text_lines)

@@ -196,3 +196,21 @@ def test_late_weather_files(spark, folder):
     write_table(spark, folder, "weather_lines", files, received=received)
     got = {r.path: (r.file_year, r.max_year_before) for r in weather.late_weather_files(spark, folder).collect()}
     assert got == {"w/1901.txt": ("1901", "1903"), "w/1902.txt": ("1902", "1903")}
+
+
+def test_grandparents_with_a_hub_holding_a_third_of_edges(spark, folder):
+    from linewise.operators.joins import hot_keys
+
+    hub_children = [f"c{i} Hub" for i in range(400)]
+    others = [f"p{i} q{i % 37}" for i in range(800)]
+    lines_ = hub_children + ["Hub Gp1", "Hub Gp2", "Hub Gp1"] + others + [f"q{i} r{i % 5}" for i in range(37)]
+    write_table(spark, folder, "kin_edges", {"t.txt": lines_})
+    edges = [tuple(line.split(" ")) for line in lines_]
+    assert "Hub" in hot_keys(kin._edges(spark, folder), "parent")
+    got = collections.Counter((r.grandchild, r.grandparent) for r in kin.grandparents(spark, folder).collect())
+    expected = collections.Counter((a, d) for a, b in edges for c, d in edges if b == c)
+    assert got == expected and got[("c7", "Gp1")] == 2
+    pairs = {(r.grandchild, r.grandparent): r.paths for r in kin.grandparent_pair_counts(spark, folder).collect()}
+    assert pairs == dict(expected)
+    great = collections.Counter(tuple(r) for r in kin.great_grandparents(spark, folder).collect())
+    assert great == collections.Counter((a, f) for a, b in edges for c, d in edges if b == c for e, f in edges if d == e)
