@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewise.session import checkpoint_root
+from linewise.session import checkpointed
 
 
 def ancestors(edges: DataFrame, src: str = "child", dst: str = "parent", max_depth: int | None = None) -> DataFrame:
@@ -17,14 +17,13 @@ def ancestors(edges: DataFrame, src: str = "child", dst: str = "parent", max_dep
     lets a lost executor recompute from the last level instead of from the
     start.  The loop runs once per generation, never per row.
     """
-    checkpoint_root(edges.sparkSession)
     step = edges.select(F.col(src).alias("_via"), F.col(dst).alias("ancestor")).distinct()
     level = (
         edges.select(F.col(src).alias("person"), F.col(dst).alias("ancestor"))
         .distinct()
         .withColumn("depth", F.lit(1))
-        .checkpoint()
     )
+    level = checkpointed(level)
     levels = [level]
     found = level.select("person", "ancestor")
     depth = 1
@@ -36,7 +35,7 @@ def ancestors(edges: DataFrame, src: str = "child", dst: str = "parent", max_dep
             .select("person", "ancestor")
             .distinct()
         )
-        fresh = extended.join(found, ["person", "ancestor"], "left_anti").withColumn("depth", F.lit(depth)).checkpoint()
+        fresh = checkpointed(extended.join(found, ["person", "ancestor"], "left_anti").withColumn("depth", F.lit(depth)))
         if fresh.isEmpty():
             break
         levels.append(fresh)

@@ -16,6 +16,7 @@ from linewise.operators.closure import ancestors
 from linewise.operators.joins import hot_keys, salted_join, two_hop_join
 from linewise.operators.parsing import parse_edges, quarantine_edges
 from linewise.operators.sets import mirror_edges
+from linewise.session import checkpointed
 from linewise.sources.lines import read_line_table, write_tsv
 
 TABLE = "kin_edges"
@@ -89,7 +90,9 @@ def great_grandparents(spark: SparkSession, tables_dir: str) -> DataFrame:
     expanded back into one row per path at the end.
     """
     edges = _edges(spark, tables_dir)
-    pairs = _pair_counts(edges)
+    # Checkpointed once: the hot-key pass and the join read it instead of
+    # computing the first join twice.
+    pairs = checkpointed(_pair_counts(edges))
     runs = _edge_runs(edges).select(F.col("child").alias("_mid"), F.col("parent").alias("_to"), F.col("n").alias("_n3"))
     joined = salted_join(pairs, runs, "grandparent", "_mid", hot_keys(pairs, "grandparent"))
     triples = joined.groupBy("grandchild", "_to").agg(F.sum(F.col("paths") * F.col("_n3")).alias("_paths"))

@@ -17,7 +17,7 @@ from linewise.operators.aggregates import max_by_key
 from linewise.operators.ordering import sample_cuts
 from linewise.operators.parsing import parse_weather, quarantine_weather, strict_valid_readings, valid_readings
 from linewise.operators.running import max_before
-from linewise.session import shuffle_partitions
+from linewise.session import checkpointed, shuffle_partitions
 from linewise.sources.lines import read_line_table, write_tsv
 
 TABLE = "weather_lines"
@@ -115,9 +115,12 @@ def late_weather_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     # distinct (file, year) pairs with a hash aggregate first leaves only a
     # few rows per file to sort.
     file_years = lines.groupBy("path", w.year.alias("year")).agg(F.min("received_at").alias("received_at"))
+    # One row per file: checkpointed once, so the cut-point sample and both
+    # branches below read this small table instead of rescanning every line.
     files = file_years.groupBy("path").agg(
         F.min("received_at").alias("received_at"), F.min("year").alias("file_year")
     )
+    files = checkpointed(files)
     cuts = sample_cuts(files, "received_at", shuffle_partitions(spark))
     before = max_before(files, "received_at", "file_year", cuts, "max_year_before")
     return (

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
@@ -20,6 +20,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streaming state (seen lines, running counts) grows with the data: keep it in RocksDB.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -71,3 +74,9 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Current ``spark.sql.shuffle.partitions`` as an integer."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back (lineage cut there)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
