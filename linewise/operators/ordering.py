@@ -167,7 +167,9 @@ def number_rows(
     cuts = quantile_cuts(values, col, k)
     runs = values.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
     bucketed = runs.withColumn("_bucket", range_bucket(F.col(col), cuts))
-    offsets = _bucket_offsets(bucketed, F.col("_n"))
+    # The bucket depends only on the value, so bucket sizes come straight from
+    # the rows: each task ships at most one partial count per bucket.
+    offsets = _bucket_offsets(values.withColumn("_bucket", range_bucket(F.col(col), cuts)), F.lit(1))
     upto = Window.partitionBy("_bucket").orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = (
         bucketed.repartitionByRange(len(cuts) + 1, "_bucket")
