@@ -12,6 +12,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
     "word_count": text.word_count,
+    "word_count_strict_write": text.word_count_strict_write,
     "sorted_word_count": text.sorted_word_count,
     "word_count_per_file": text.word_count_per_file,
     "merged_word_counts": text.merged_word_counts,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linewise.operators.aggregates import count_by_key, sum_by_key
 from linewise.operators.ordering import sort_by_key
 from linewise.operators.parsing import tokenize, words
+from linewise.session import fresh_folder
 from linewise.sources.lines import read_directory, read_line_table, write_tsv
 
 TABLE = "text_lines"
@@ -90,11 +91,22 @@ def run_sorted_word_count(spark: SparkSession, tables_dir: str, output_path: str
     write_tsv(sorted_word_count(spark, tables_dir), output_path, ["word", "n"], mode="overwrite")
 
 
-def run_word_count_strict_write(spark: SparkSession, tables_dir: str, output_path: str) -> DataFrame:
-    """Word count that never replaces output: fails before writing if ``output_path`` exists."""
-    counts = word_count(spark, tables_dir)
-    write_tsv(counts, output_path, ["word", "n"], mode="errorifexists")
-    return counts
+def run_word_count_strict_write(spark: SparkSession, tables_dir: str, output_path: str) -> None:
+    """Word count that never replaces output: fails, writing nothing, if ``output_path`` exists."""
+    write_tsv(word_count(spark, tables_dir), output_path, ["word", "n"], mode="errorifexists")
+
+
+def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``word<TAB>n`` text output back as ``word, n``."""
+    parts = F.split(F.col("line"), "\t")
+    return read_directory(spark, path).select(F.get(parts, 0).alias("word"), F.get(parts, 1).cast("long").alias("n"))
+
+
+def word_count_strict_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word count written to a new output folder that must not exist yet, read back from the files."""
+    target = fresh_folder(spark, "word-count")
+    run_word_count_strict_write(spark, tables_dir, target)
+    return read_word_counts(spark, target)
 
 
 # ------------------------------------------------------------ reference SQL

@@ -214,3 +214,30 @@ def test_grandparents_with_a_hub_holding_a_third_of_edges(spark, folder):
     assert pairs == dict(expected)
     great = collections.Counter(tuple(r) for r in kin.great_grandparents(spark, folder).collect())
     assert great == collections.Counter((a, f) for a, b in edges for c, d in edges if b == c for e, f in edges if d == e)
+
+
+def test_word_count_job_on_text_folders(spark, tmp_path):
+    corpus = tmp_path / "corpus" / "nested"
+    corpus.mkdir(parents=True)
+    (corpus / "a.txt").write_text("hello world \nhello hadoop\n\nhello\x0bhello\n", encoding="utf-8")
+    (tmp_path / "corpus" / "b.txt").write_text("hadoop", encoding="utf-8")
+    out = str(tmp_path / "out")
+    text.run_word_count(spark, str(tmp_path / "corpus"), out)
+    got = {(r.word, r.n) for r in text.read_word_counts(spark, out).collect()}
+    assert got == {("hello", 2), ("world", 1), ("hadoop", 2), ("hello\x0bhello", 1)}
+    text.run_word_count(spark, str(tmp_path / "corpus"), out)
+    assert {(r.word, r.n) for r in text.read_word_counts(spark, out).collect()} == got
+    with pytest.raises(ValueError):
+        text.run_word_count(spark, str(tmp_path / "corpus"), str(tmp_path / "corpus"))
+    assert (corpus / "a.txt").exists()
+
+
+def test_strict_write_never_replaces(spark, folder, tmp_path):
+    write_table(spark, folder, "text_lines", {"a.txt": ["b a", "a"]}, received={})
+    out = str(tmp_path / "strict")
+    text.run_word_count_strict_write(spark, folder, out)
+    before = sorted(os.listdir(out))
+    with pytest.raises(Exception):
+        text.run_word_count_strict_write(spark, folder, out)
+    assert sorted(os.listdir(out)) == before
+    assert {(r.word, r.n) for r in text.read_word_counts(spark, out).collect()} == {("a", 2), ("b", 1)}
