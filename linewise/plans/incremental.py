@@ -5,22 +5,23 @@ that an earlier run already processed, folds the rest into the stored
 result and records the files, all in one commit (see ``sources.store``).
 Rerunning a processed batch changes nothing; a stopped run changes nothing.
 
-``backfill`` drives a store over a whole line table in arrival order:
-files are grouped into ranges of ``received_at`` (files without an arrival
-time come last), and each range is one run.
+``backfill`` drives a store over a whole line table in arrival order: each
+file arrives with the earliest ``received_at`` of its rows (files without
+one come last), files are grouped into ranges of arrival time, and each
+range is one run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.parsing import weather_fields
 from linewise.operators.ordering import range_bucket, sample_cuts
 from linewise.plans.text import count_words
-from linewise.session import fresh_folder
+from linewise.session import checkpointed, fresh_folder
 from linewise.sources.lines import read_line_table
 from linewise.sources.store import Commit, commit_parts, latest_commit, read_appended, read_part
 
@@ -92,17 +93,22 @@ def stored_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return read_appended(spark, root, "quarantine", QUARANTINE_SCHEMA)
 
 
-def arrival_batches(lines: DataFrame, runs: int) -> list[Column]:
-    """Filters that split a line table into ``runs`` ranges of arrival time, whole files each.
+def file_arrivals(lines: DataFrame, runs: int) -> DataFrame:
+    """``path, batch``: each file's run number in arrival order.
 
-    Files without an arrival time form the last batch.
+    A file arrives with the earliest ``received_at`` of its rows; files whose
+    rows carry none come last.  Files are split into about ``runs`` ranges of
+    arrival time.  One row per file, written once to the checkpoint folder.
     """
-    files = lines.select("path", "received_at").where(F.col("received_at").isNotNull()).distinct()
-    cuts = sample_cuts(files, "received_at", runs)
-    batch = range_bucket(F.col("received_at"), cuts)
-    filters = [F.col("received_at").isNotNull() & (batch == i) for i in range(len(cuts) + 1)]
-    filters.append(F.col("received_at").isNull())
-    return filters
+    files = checkpointed(lines.groupBy("path").agg(F.min("received_at").alias("arrival")))
+    cuts = sample_cuts(files.where(F.col("arrival").isNotNull()), "arrival", runs)
+    batch = F.when(F.col("arrival").isNull(), F.lit(len(cuts) + 1)).otherwise(range_bucket(F.col("arrival"), cuts))
+    return files.select("path", batch.alias("batch"))
+
+
+def batch_lines(lines: DataFrame, arrivals: DataFrame, batch: int) -> DataFrame:
+    """All rows of the files assigned to run ``batch``."""
+    return lines.join(arrivals.where(F.col("batch") == batch).select("path"), "path", "left_semi")
 
 
 def backfill(
@@ -111,18 +117,21 @@ def backfill(
     root: str,
     job: Callable[[SparkSession, DataFrame, str], Commit | None],
     runs: int = 4,
-) -> None:
-    """Run ``job`` once per arrival batch of ``lines``, in arrival order."""
-    for selected in arrival_batches(lines, runs):
-        job(spark, lines.where(selected), root)
+) -> DataFrame:
+    """Run ``job`` once per arrival batch of whole files, in arrival order; returns the batches."""
+    arrivals = file_arrivals(lines, runs)
+    last = arrivals.agg(F.max("batch")).collect()[0][0]
+    for batch in range(0 if last is None else last + 1):
+        job(spark, batch_lines(lines, arrivals, batch), root)
+    return arrivals
 
 
 def word_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts kept by merging file batches into a store, then a repeated batch; ``word, n``."""
     lines = read_line_table(spark, tables_dir, "text_lines")
     root = fresh_folder(spark, "word-count-store")
-    backfill(spark, lines, root, upsert_word_counts)
-    upsert_word_counts(spark, lines.where(arrival_batches(lines, 4)[0]), root)
+    arrivals = backfill(spark, lines, root, upsert_word_counts)
+    upsert_word_counts(spark, batch_lines(lines, arrivals, 0), root)
     return stored_table(spark, root, WORDS_SCHEMA)
 
 
@@ -130,8 +139,8 @@ def yearly_max_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly maxima kept by merging file batches into a store: ``year, max_temperature``."""
     lines = read_line_table(spark, tables_dir, "weather_lines")
     root = fresh_folder(spark, "yearly-max-store")
-    backfill(spark, lines, root, upsert_yearly_max)
-    upsert_yearly_max(spark, lines.where(arrival_batches(lines, 4)[-1]), root)
+    arrivals = backfill(spark, lines, root, upsert_yearly_max)
+    upsert_yearly_max(spark, batch_lines(lines, arrivals, 0), root)
     return stored_table(spark, root, YEARS_SCHEMA)
 
 

@@ -59,3 +59,18 @@ def test_yearly_max_upsert_quarantines_once(spark, tmp_path):
     got = {(r.year, r.max_temperature) for r in incremental.stored_table(spark, root, incremental.YEARS_SCHEMA).collect()}
     assert got == {("1901", 150), ("1902", -5)}
     assert [(r.line, r.reason) for r in incremental.stored_quarantine(spark, root).collect()] == [("short", "short")]
+
+
+def test_backfill_keeps_files_whole_when_rows_disagree_on_arrival(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    rows = [("a.txt", 0, "x y", ts(3)), ("a.txt", 4, "x", None), ("a.txt", 6, "z", ts(1)),
+            ("b.txt", 0, "y", ts(2)), ("c.txt", 0, "x x", None), ("c.txt", 4, "w", None)]
+    spark.createDataFrame(rows, "path string, byte_offset bigint, line string, received_at timestamp_ntz") \
+        .write.parquet(f"{folder}/text_lines.parquet")
+    lines = _lines(spark, folder, "text_lines")
+    arrivals = {r.path: r.batch for r in incremental.file_arrivals(lines, 3).collect()}
+    assert arrivals["c.txt"] == max(arrivals.values()) and arrivals["a.txt"] <= arrivals["b.txt"]
+    root = str(tmp_path / "store")
+    incremental.backfill(spark, lines, root, incremental.upsert_word_counts, runs=3)
+    got = {(r.word, r.n) for r in incremental.stored_table(spark, root, incremental.WORDS_SCHEMA).collect()}
+    assert got == {("x", 4), ("y", 2), ("z", 1), ("w", 1)}
