@@ -5,9 +5,9 @@ These operators number rows instead by *value ranges*:
 
 1. cut points split the value domain into ranges of roughly equal row
    counts (``approxQuantile`` for numbers, a bounded random sample for text);
-2. each row's range (bucket) is a pure function of its value, computed by a
-   balanced CASE tree over the frozen cut points, so every pass over the
-   data agrees on it whatever the partitioning or retries;
+2. each row's range (bucket) is a pure function of its value, found by a
+   binary search over the frozen cut points, so every pass over the data
+   agrees on it whatever the partitioning or retries;
 3. per-bucket row counts (one row per bucket) become offsets;
 4. rows are numbered within their bucket and shifted by the bucket offset.
 
@@ -39,13 +39,13 @@ def _literal(value) -> Column:
     return F.lit(value)
 
 
-def range_bucket(value: Column, cuts: Sequence) -> Column:
-    """Number of cut points <= value (0..len(cuts)), as a balanced CASE tree.
+# Up to this many cut points a bucket is one balanced CASE expression (fully
+# compiled); beyond it that expression would outgrow the JVM's method size
+# limit, so a binary search over one array literal is used instead.
+TREE_CUTS = 32
 
-    ``cuts`` must be sorted ascending and distinct.  The tree has depth
-    log2(len(cuts) + 1), so each row costs a handful of comparisons.
-    """
 
+def _case_tree(value: Column, cuts: Sequence) -> Column:
     def node(lo: int, hi: int) -> Column:
         if lo == hi:
             return F.lit(lo)
@@ -55,6 +55,40 @@ def range_bucket(value: Column, cuts: Sequence) -> Column:
     return node(0, len(cuts))
 
 
+def _binary_search(value: Column, cuts: Sequence) -> Column:
+    # Power-of-two steps: the running position moves ahead by a step when the
+    # cut point there is <= value.  The position is the accumulator of one
+    # ``aggregate`` expression, so the plan size does not depend on len(cuts).
+    table = F.array(*[_literal(c) for c in cuts])
+    size = len(cuts)
+    steps = [1 << i for i in reversed(range(size.bit_length()))]
+
+    # The value rides in the accumulator, so the lambda refers to nothing
+    # outside itself and stays valid wherever the optimizer moves it.
+    def advance(state: Column, step: Column) -> Column:
+        ahead = state["p"] + step
+        move = (ahead <= F.lit(size)) & (state["v"] >= F.element_at(table, ahead))
+        return F.struct(state["v"].alias("v"), F.when(move, ahead).otherwise(state["p"]).alias("p"))
+
+    start = F.struct(value.alias("v"), F.lit(0).alias("p"))
+    return F.aggregate(F.array(*[F.lit(s) for s in steps]), start, advance, lambda state: state["p"])
+
+
+def range_bucket(value: Column, cuts: Sequence) -> Column:
+    """Number of cut points <= value (0..len(cuts)).
+
+    ``cuts`` must be sorted ascending and distinct.  Each row costs about
+    log2(len(cuts)) comparisons, and the expression stays small however many
+    ranges the data is split into.
+    """
+    return _case_tree(value, cuts) if len(cuts) <= TREE_CUTS else _binary_search(value, cuts)
+
+
+def with_range_bucket(df: DataFrame, value: str, cuts: Sequence, name: str = "_bucket") -> DataFrame:
+    """``df`` with ``name`` = number of cut points <= ``value``."""
+    return df.withColumn(name, range_bucket(F.col(value), cuts))
+
+
 def quantile_cuts(df: DataFrame, col: str, buckets: int, relative_error: float | None = None) -> list:
     """Distinct approximate quantile cut points of a numeric column.
 
@@ -73,7 +107,7 @@ def sample_cuts(
     col: str,
     buckets: int,
     sample_rows: int | None = None,
-    max_chars: int = 200,
+    max_chars: int = 64,
     seed: int = 7,
 ) -> list[str]:
     """Cut points of a column from a bounded random sample.
@@ -124,12 +158,11 @@ def number_distinct(
     The result comes out range-partitioned and sorted, so it is already in
     position order across partitions.
     """
-    buckets = len(cuts) + 1
-    bucketed = distinct.withColumn("_bucket", range_bucket(F.col(col), cuts))
+    bucketed = with_range_bucket(distinct, col, cuts)
     offsets = _bucket_offsets(bucketed, F.lit(1))
     within = Window.partitionBy("_bucket").orderBy(col)
     numbered = (
-        bucketed.repartitionByRange(buckets, "_bucket")
+        bucketed.repartitionByRange("_bucket")
         .withColumn("_rn", F.row_number().over(within))
         # one row per bucket: a proven bound for the broadcast
         .join(F.broadcast(offsets), "_bucket")
@@ -166,13 +199,13 @@ def number_rows(
     values = df.select(col).where(F.col(col).isNotNull())
     cuts = quantile_cuts(values, col, k)
     runs = values.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    bucketed = runs.withColumn("_bucket", range_bucket(F.col(col), cuts))
+    bucketed = with_range_bucket(runs, col, cuts)
     # The bucket depends only on the value, so bucket sizes come straight from
     # the rows: each task ships at most one partial count per bucket.
-    offsets = _bucket_offsets(values.withColumn("_bucket", range_bucket(F.col(col), cuts)), F.lit(1))
+    offsets = _bucket_offsets(with_range_bucket(values, col, cuts), F.lit(1))
     upto = Window.partitionBy("_bucket").orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = (
-        bucketed.repartitionByRange(len(cuts) + 1, "_bucket")
+        bucketed.repartitionByRange("_bucket")
         .withColumn("_end", F.sum("_n").over(upto))
         .join(F.broadcast(offsets), "_bucket")
         .select(
@@ -193,7 +226,7 @@ def number_rows(
         F.greatest(F.col("_first"), F.col("_cell") * cell + 1).alias("_start"),
         F.least(F.col("_last"), (F.col("_cell") + 1) * cell).alias("_stop"),
     )
-    spread = pieces.repartition(k, "_cell")
+    spread = pieces.repartition("_cell")
     return spread.select(F.explode(F.sequence("_start", "_stop")).alias(name), col)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewise.operators.ordering import range_bucket
+from linewise.operators.ordering import with_range_bucket
 
 
 def max_before(df: DataFrame, order: str, value: str, cuts: Sequence, name: str = "max_before") -> DataFrame:
@@ -18,7 +18,7 @@ def max_before(df: DataFrame, order: str, value: str, cuts: Sequence, name: str
     earlier ranges (one row per range) are carried in by a broadcast.
     """
     per_point = df.groupBy(order).agg(F.max(value).alias("_vmax"))
-    bucketed = per_point.withColumn("_bucket", range_bucket(F.col(order), cuts))
+    bucketed = with_range_bucket(per_point, order, cuts)
     earlier_ranges = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prior = (
         bucketed.groupBy("_bucket")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.parsing import weather_fields
-from linewise.operators.ordering import range_bucket, sample_cuts
+from linewise.operators.ordering import sample_cuts, with_range_bucket
 from linewise.plans.text import count_words
 from linewise.session import checkpointed, fresh_folder
 from linewise.sources.lines import read_line_table
@@ -102,8 +102,9 @@ def file_arrivals(lines: DataFrame, runs: int) -> DataFrame:
     """
     files = checkpointed(lines.groupBy("path").agg(F.min("received_at").alias("arrival")))
     cuts = sample_cuts(files.where(F.col("arrival").isNotNull()), "arrival", runs)
-    batch = F.when(F.col("arrival").isNull(), F.lit(len(cuts) + 1)).otherwise(range_bucket(F.col("arrival"), cuts))
-    return files.select("path", batch.alias("batch"))
+    ranged = with_range_bucket(files, "arrival", cuts, "_range")
+    batch = F.when(F.col("arrival").isNull(), F.lit(len(cuts) + 1)).otherwise(F.col("_range"))
+    return ranged.select("path", batch.alias("batch"))
 
 
 def batch_lines(lines: DataFrame, arrivals: DataFrame, batch: int) -> DataFrame:

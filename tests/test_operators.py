@@ -140,3 +140,17 @@ def test_plans_stay_in_the_jvm(spark, sf001, job):
 def test_scans_prune_columns(spark, sf001):
     plan = _plan(weather.yearly_max_temperature(spark, sf001))
     assert "ReadSchema: struct<line:string>" in plan
+
+
+@pytest.mark.parametrize("count", [0, 1, 31, 33, 1000, 4097])
+def test_with_range_bucket_matches_bisect(spark, count):
+    import bisect
+
+    from linewise.operators.ordering import with_range_bucket
+
+    rng = random.Random(count)
+    cuts = sorted(rng.sample(range(-10**6, 10**6), count))
+    values = [rng.randint(-10**6 - 5, 10**6 + 5) for _ in range(3000)] + cuts[:50] + [-10**7, 10**7]
+    df = spark.createDataFrame([(v,) for v in values], "v int")
+    got = [(r.v, r.b) for r in with_range_bucket(df, "v", cuts, "b").collect()]
+    assert all(b == bisect.bisect_right(cuts, v) for v, b in got)
