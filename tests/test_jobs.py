@@ -18,9 +18,9 @@ def folder(tmp_path):
 
 def test_word_count_sample(spark, folder):
     write_table(spark, folder, "text_lines",
-                {"a.txt": ["hello world ", "hello hadoop", "hello hello", "", "hadoop"]}, received={})
+                {"a.txt": ["hello world ", "hello there", "hello hello", "", "there"]}, received={})
     got = {(r.word, r.n) for r in text.word_count(spark, folder).collect()}
-    assert got == {("hadoop", 2), ("hello", 4), ("world", 1)}
+    assert got == {("there", 2), ("hello", 4), ("world", 1)}
     assert {(r.word, r.n) for r in text.merged_word_counts(spark, folder).collect()} == got
 
 
@@ -219,12 +219,12 @@ def test_grandparents_with_a_hub_holding_a_third_of_edges(spark, folder):
 def test_word_count_job_on_text_folders(spark, tmp_path):
     corpus = tmp_path / "corpus" / "nested"
     corpus.mkdir(parents=True)
-    (corpus / "a.txt").write_text("hello world \nhello hadoop\n\nhello\x0bhello\n", encoding="utf-8")
-    (tmp_path / "corpus" / "b.txt").write_text("hadoop", encoding="utf-8")
+    (corpus / "a.txt").write_text("hello world \nhello there\n\nhello\x0bhello\n", encoding="utf-8")
+    (tmp_path / "corpus" / "b.txt").write_text("there", encoding="utf-8")
     out = str(tmp_path / "out")
     text.run_word_count(spark, str(tmp_path / "corpus"), out)
     got = {(r.word, r.n) for r in text.read_word_counts(spark, out).collect()}
-    assert got == {("hello", 2), ("world", 1), ("hadoop", 2), ("hello\x0bhello", 1)}
+    assert got == {("hello", 2), ("world", 1), ("there", 2), ("hello\x0bhello", 1)}
     text.run_word_count(spark, str(tmp_path / "corpus"), out)
     assert {(r.word, r.n) for r in text.read_word_counts(spark, out).collect()} == got
     with pytest.raises(ValueError):
