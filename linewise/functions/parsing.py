@@ -151,7 +151,9 @@ def weather_fields(line: Column | str) -> WeatherFields:
     malformed line was rejected (``short`` or ``bad_temperature``).
     """
     c = _col(line)
-    long_enough = F.length(c) >= WEATHER_MIN_LENGTH
+    # "Has a 93rd character" reads at most 93 characters, where length()
+    # would walk whole lines (additional sections run to thousands).
+    long_enough = F.substring(c, WEATHER_MIN_LENGTH, 1) != F.lit("")
     raw_temperature = _cut(c, TEMPERATURE_RANGE)
     well_formed = long_enough & raw_temperature.rlike(TEMPERATURE_PATTERN)
     temperature = F.when(well_formed, raw_temperature.try_cast("int"))
@@ -168,9 +170,10 @@ def weather_fields(line: Column | str) -> WeatherFields:
             F.lit(0).cast("decimal(16,6)"),
         ),
     )
+    # In a well-formed field the value is 9999 exactly when the text is +9999.
     valid = (
         well_formed
-        & (temperature != F.lit(MISSING_TEMPERATURE))
+        & (raw_temperature != F.lit(f"+{MISSING_TEMPERATURE}"))
         & quality.isin(*ACCEPTED_QUALITY_CODES)
     )
     reason = (
