@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from linewise.session import shuffle_partitions
 
+SALT_SEED = 17
+
 
 def hot_keys(df: DataFrame, key: str, min_share: float | None = None) -> list:
     """Keys that may hold at least ``min_share`` of the rows of ``df``.
@@ -46,9 +48,9 @@ def salted_join(
 ) -> DataFrame:
     """Equi-join ``left[left_key] == right[right_key]`` with hot keys spread out.
 
-    Rows of ``left`` whose key is hot get one of ``salts`` salt values (from a
-    hash of the whole row, so retries agree); the matching ``right`` rows are
-    copied once per salt.  Other keys join with salt 0.  ``how`` is
+    Rows of ``left`` whose key is hot get one of ``salts`` salt values at
+    random, so even repeated copies of one row spread out; the matching
+    ``right`` rows are copied once per salt.  Other keys join with salt 0.  ``how`` is
     ``inner`` or ``left``; the result has the columns of both sides.
     """
     if not hot:
@@ -57,8 +59,10 @@ def salted_join(
     n = salts or shuffle_partitions(spark)
     is_hot_left = F.col(left_key).isin(list(hot))
     is_hot_right = F.col(right_key).isin(list(hot))
+    # A random salt spreads even identical copies of a hot row; Spark treats
+    # the stage as nondeterministic and reruns it whole if it must retry.
     salted_left = left.withColumn(
-        "_salt", F.when(is_hot_left, F.pmod(F.xxhash64(*left.columns), F.lit(n))).otherwise(F.lit(0))
+        "_salt", F.when(is_hot_left, F.floor(F.rand(SALT_SEED) * n).cast("int")).otherwise(F.lit(0))
     )
     salted_right = right.withColumn(
         "_salt", F.explode(F.when(is_hot_right, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0))))

@@ -154,3 +154,21 @@ def test_with_range_bucket_matches_bisect(spark, count):
     df = spark.createDataFrame([(v,) for v in values], "v int")
     got = [(r.v, r.b) for r in with_range_bucket(df, "v", cuts, "b").collect()]
     assert all(b == bisect.bisect_right(cuts, v) for v, b in got)
+
+
+def test_salting_spreads_identical_copies(spark):
+    left = spark.createDataFrame([("hub", "same")] * 400 + [("x", "other")], "k string, v string")
+    right = spark.createDataFrame([("hub", "p")], "k2 string, w string")
+    # Force a shuffle join and keep its partitions apart, as at scale.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = salted_join(left, right, "k", "k2", ["hub"], salts=8)
+        per_task = [n for n in joined.rdd.glom().map(len).collect() if n]
+    finally:
+        for k, v in saved.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert sum(per_task) == 400 and max(per_task) < 200
