@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TIE_SEED = 23
+
 
 def grouped_report(keys: DataFrame, rows: DataFrame, key: str, header: str, line: Column | str) -> DataFrame:
     """``key, is_header, line`` ordered by key, header first, then lines.
 
-    Every distinct key of ``keys`` gets a header, even without rows.  The
-    order is a total order by (key, header flag, line), so a key with very
-    many rows is split over several ordered partitions.
+    Every distinct key of ``keys`` gets a header, even without rows.  Rows
+    are range-partitioned on (key, header flag, line), so a key with very
+    many rows, even identical ones, is split over several ordered partitions.
     """
     line_col = F.col(line) if isinstance(line, str) else line
     headers = keys.select(key).distinct().select(key, F.lit(True).alias("is_header"), F.lit(header).alias("line"))
     details = rows.select(key, F.lit(False).alias("is_header"), line_col.alias("line"))
-    return headers.unionByName(details).orderBy(F.asc(key), F.desc("is_header"), F.asc("line"))
+    # A random last sort key lets range partitioning split even identical
+    # lines of one key; the order among identical lines does not matter.
+    ordered = headers.unionByName(details).withColumn("_tie", F.rand(TIE_SEED))
+    return ordered.orderBy(F.asc(key), F.desc("is_header"), F.asc("line"), "_tie").drop("_tie")

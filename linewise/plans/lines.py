@@ -68,9 +68,11 @@ def write_line_files(lines: DataFrame, output_path: str, mode: str = "errorifexi
     """Write a line table back as text files, each source file's lines together in offset order.
 
     Rows are range-partitioned on (path, byte_offset), so a very large source
-    file is spread over several output files while keeping its order.
+    file is spread over several output files while keeping its order; a
+    random last key splits even many re-delivered copies of one line.
     """
-    ordered = lines.repartitionByRange("path", "byte_offset").sortWithinPartitions("path", "byte_offset")
+    keyed = lines.withColumn("_tie", F.rand(29))
+    ordered = keyed.repartitionByRange("path", "byte_offset", "_tie").sortWithinPartitions("path", "byte_offset", "_tie")
     write_lines(ordered.select("line"), output_path, mode)
 
 
