@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linewise.operators.joins import hot_keys, lookup_join, salted_join
 from linewise.operators.ordering import dense_number, number_rows, range_bucket
+from linewise.catalog import JOBS
 from linewise.plans import lines, numbers, text, weather
 from linewise.sources.lines import read_directory, write_lines, write_tsv
 
@@ -129,11 +130,17 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [text.word_count, lines.deduplicate_lines, numbers.numbered_sort,
-                                 weather.yearly_max_temperature, weather.yearly_max_records])
-def test_plans_stay_in_the_jvm(spark, sf001, job):
-    plan = _plan(job(spark, sf001))
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+PLAN_FREE_OF = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
+                "CartesianProduct", "BroadcastNestedLoopJoin")
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_plans_stay_in_the_jvm(spark, data_root, name):
+    if name.endswith("_strict"):
+        pytest.skip("fails by design on tables with malformed lines")
+    df = JOBS[name](spark, os.path.join(data_root, "sf0.001"))
+    plan = _plan(df)
+    for bad in PLAN_FREE_OF:
         assert bad not in plan
 
 
