@@ -17,13 +17,9 @@ def ancestors(edges: DataFrame, src: str = "child", dst: str = "parent", max_dep
     lets a lost executor recompute from the last level instead of from the
     start.  The loop runs once per generation, never per row.
     """
-    step = edges.select(F.col(src).alias("_via"), F.col(dst).alias("ancestor")).distinct()
-    level = (
-        edges.select(F.col(src).alias("person"), F.col(dst).alias("ancestor"))
-        .distinct()
-        .withColumn("depth", F.lit(1))
-    )
-    level = checkpointed(level)
+    # Read at every level, so written once.
+    step = checkpointed(edges.select(F.col(src).alias("_via"), F.col(dst).alias("ancestor")).distinct())
+    level = checkpointed(step.select(F.col("_via").alias("person"), "ancestor").withColumn("depth", F.lit(1)))
     levels = [level]
     found = level.select("person", "ancestor")
     depth = 1
