@@ -1,7 +1,7 @@
 """Command line: run a job over a folder of line tables and write its rows as text.
 
     python -m linewise list
-    python -m linewise run JOB --tables DIR --output DIR [--keep-existing]
+    python -m linewise run JOB --tables DIR --output DIR [--keep-existing] [--parquet]
     python -m linewise word-count --input TEXT_DIR --output DIR
 
 ``run`` writes each row as TAB-separated fields (arrays joined by commas),
@@ -32,6 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet line tables")
     run.add_argument("--output", required=True)
     run.add_argument("--keep-existing", action="store_true", help="fail instead of replacing output")
+    run.add_argument("--parquet", action="store_true", help="write a typed Parquet table instead of text")
     wc = sub.add_parser("word-count", help="count words of every text file in a folder")
     wc.add_argument("--input", required=True)
     wc.add_argument("--output", required=True)
@@ -55,11 +56,15 @@ def main(argv: list[str] | None = None) -> int:
         run_word_count(spark, args.input, args.output)
         return 0
     result = JOBS[args.job](spark, args.tables)
+    mode = "errorifexists" if args.keep_existing else "overwrite"
+    if args.parquet:
+        result.write.mode(mode).parquet(args.output)
+        return 0
     columns = [
         F.array_join(F.col(f.name), ",") if isinstance(f.dataType, ArrayType) else F.col(f.name)
         for f in result.schema.fields
     ]
-    write_tsv(result, args.output, columns, mode="errorifexists" if args.keep_existing else "overwrite")
+    write_tsv(result, args.output, columns, mode=mode)
     return 0
 
 

@@ -130,6 +130,17 @@ def late_weather_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_typed_weather_readings(spark: SparkSession, tables_dir: str, output_path: str) -> None:
+    """Write the typed readings as a Parquet table, replacing earlier output.
+
+    Each file is sorted by year and station, so row-group statistics let
+    later readers skip the years and stations they do not need; column types
+    (``year`` stays text) are kept exactly.
+    """
+    readings = typed_weather_readings(spark, tables_dir)
+    readings.sortWithinPartitions("year", "station").write.mode("overwrite").parquet(output_path)
+
+
 def run_yearly_max_temperature(
     spark: SparkSession, tables_dir: str, output_path: str, quarantine_path: str | None = None
 ) -> None:

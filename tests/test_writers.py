@@ -66,3 +66,14 @@ def test_deduplicate_and_sorted_lines_writers(spark, tmp_path):
     ordered = str(tmp_path / "sorted")
     lines.run_sorted_distinct_lines(spark, folder, ordered)
     assert _read_in_name_order(ordered) == ["", "B", "a", "b"]
+
+
+def test_typed_readings_table(spark, tmp_path):
+    folder = str(tmp_path / "t")
+    write_table(spark, folder, "weather_lines", {"w.txt": [
+        weather_line(1901, "+0010", "1"), weather_line(1902, "+9999", "9"), "short"]}, received={"w.txt": ts(1)})
+    out = str(tmp_path / "typed")
+    weather.run_typed_weather_readings(spark, folder, out)
+    table = spark.read.parquet(out)
+    assert sorted((r.year, r.temperature, r.quality) for r in table.collect()) == [("1901", 10, "1"), ("1902", 9999, "9")]
+    assert table.schema == weather.typed_weather_readings(spark, folder).schema
