@@ -167,25 +167,28 @@ def station_daily_max_result(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def start_factory_addresses(
     spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
-    wait: str = "1 hour", files_per_batch: int | None = None, available_now: bool = True,
+    wait: str = "2 days", files_per_batch: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Join factory records to address records as plant files land.
 
-    Both record kinds are stamped with the time their micro-batch ran.  A
-    factory joins every address with its id that arrives within ``wait`` of
-    it, either way; once the watermark shows that no such address can still
-    arrive, a factory without one is emitted with an empty address.
+    Event time is the file's arrival time (``received_at``).  A factory joins
+    every address with its id that arrives within ``wait`` of it, either
+    way; once the watermark shows that no such address can still arrive, a
+    factory without one is emitted with an empty address.  The watermark is
+    taken on the raw lines, so any landed line (even one that is no record)
+    moves time forward.
     """
-    stamped = line_stream(spark, source_dir, schema=LINE_SCHEMA, files_per_batch=files_per_batch).withColumn(
-        "arrived", F.current_timestamp()
-    )
-    addresses, factories = plant_records(stamped.select("line", "arrived"), keep_cols=["arrived"])
+    lines = line_stream(spark, source_dir, files_per_batch=files_per_batch).select(
+        "line", F.col("received_at").cast("timestamp").alias("arrived")
+    ).where(F.col("arrived").isNotNull())
+    timed = lines.withWatermark("arrived", wait)
+    addresses, factories = plant_records(timed, keep_cols=["arrived"])
     left = factories.select(F.col("id").alias("fid"), F.col("name").alias("factoryname"), F.col("arrived").alias("f_at"))
     right = addresses.select(F.col("id").alias("aid"), F.col("name").alias("addressname"), F.col("arrived").alias("a_at"))
     window = F.expr(f"a_at BETWEEN f_at - INTERVAL {wait} AND f_at + INTERVAL {wait}")
-    joined = left.withWatermark("f_at", wait).join(
-        right.withWatermark("a_at", wait), (F.col("fid") == F.col("aid")) & window, "leftOuter"
-    ).select(F.col("fid").alias("id"), "factoryname", F.coalesce("addressname", F.lit("")).alias("addressname"))
+    joined = left.join(right, (F.col("fid") == F.col("aid")) & window, "leftOuter").select(
+        F.col("fid").alias("id"), "factoryname", F.coalesce("addressname", F.lit("")).alias("addressname")
+    )
     writer = joined.writeStream.outputMode("append").format("parquet").option("path", output_dir)
     return _start(writer, checkpoint_dir, available_now)
 

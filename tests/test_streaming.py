@@ -65,3 +65,17 @@ def test_station_daily_max_finalises_after_the_watermark(spark, tmp_path):
     got = {(str(r.day), r.max_temperature) for r in jobs.station_daily_max_result(spark, out).collect()}
     # The watermark had passed 1 January when its 18:00 reading arrived, so that reading is dropped.
     assert got == {("1901-01-01", 30), ("1901-01-02", 20), ("1901-03-01", 90)}
+
+
+def test_factory_addresses_stream_emits_empty_address_after_the_watermark(spark, tmp_path):
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "out", "ck"))
+    _land(spark, landing, {"f.txt": ["factoryname addressed", "Acme 1", "Bolt 2", "Cog 3"]}, 1)
+    _land(spark, landing, {"a.txt": ["addressID addressname", "1 Oslo", "1 Rome"]}, 2)
+    _run(jobs.start_factory_addresses(spark, landing, out, ck, wait="2 days"))
+    # Address 3 lands far too late to match, and moves the watermark past every factory.
+    _land(spark, landing, {"late.txt": ["3 Kiev", ""]}, 20)
+    _run(jobs.start_factory_addresses(spark, landing, out, ck, wait="2 days"))
+    _run(jobs.start_factory_addresses(spark, landing, out, ck, wait="2 days"))
+    got = collections.Counter(tuple(r) for r in jobs.factory_addresses_result(spark, out).collect())
+    assert got == collections.Counter({("1", "Acme", "Oslo"): 1, ("1", "Acme", "Rome"): 1,
+                                       ("2", "Bolt", ""): 1, ("3", "Cog", ""): 1})
