@@ -23,7 +23,7 @@ from linewise.operators.ordering import sample_cuts, with_range_bucket
 from linewise.plans.text import count_words
 from linewise.session import checkpointed, fresh_folder
 from linewise.sources.lines import read_line_table
-from linewise.sources.store import Commit, commit_parts, latest_commit, read_appended, read_part
+from linewise.sources.store import Commit, commit_parts, commits, latest_commit, read_appended, read_part
 
 FILES_SCHEMA = "path string"
 WORDS_SCHEMA = "word string, n bigint"
@@ -32,17 +32,17 @@ LINES_SCHEMA = "line string"
 QUARANTINE_SCHEMA = "path string, byte_offset bigint, line string, reason string"
 
 
-def _unprocessed(spark: SparkSession, root: str, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of files no committed run has processed, and those files."""
-    done = read_appended(spark, root, "files", FILES_SCHEMA)
+def _state(spark: SparkSession, root: str, batch: DataFrame) -> tuple[Commit | None, list[Commit], DataFrame, DataFrame]:
+    """The latest commit, all commits, rows of files no commit has processed, and those files."""
+    found = commits(spark, root)
+    done = read_appended(spark, root, "files", FILES_SCHEMA, found)
     fresh = batch.join(done, "path", "left_anti")
-    return fresh, fresh.select("path").distinct()
+    return (found[-1] if found else None), found, fresh, fresh.select("path").distinct()
 
 
 def upsert_word_counts(spark: SparkSession, batch: DataFrame, root: str) -> Commit | None:
     """Add the token counts of the batch's unprocessed files to the stored ``word, n``."""
-    commit = latest_commit(spark, root)
-    fresh, new_files = _unprocessed(spark, root, batch.select("path", "line"))
+    commit, _, fresh, new_files = _state(spark, root, batch.select("path", "line"))
     if new_files.isEmpty():
         return commit
     stored = read_part(spark, root, commit, "table", WORDS_SCHEMA)
@@ -55,8 +55,7 @@ def upsert_yearly_max(spark: SparkSession, batch: DataFrame, root: str) -> Commi
 
     Malformed lines of those files are appended to the store's quarantine.
     """
-    commit = latest_commit(spark, root)
-    fresh, new_files = _unprocessed(spark, root, batch.select("path", "byte_offset", "line"))
+    commit, _, fresh, new_files = _state(spark, root, batch.select("path", "byte_offset", "line"))
     if new_files.isEmpty():
         return commit
     w = weather_fields("line")
@@ -69,11 +68,10 @@ def upsert_yearly_max(spark: SparkSession, batch: DataFrame, root: str) -> Commi
 
 def append_distinct_lines(spark: SparkSession, batch: DataFrame, root: str) -> Commit | None:
     """Append to the stored ``line`` set the batch's lines it does not hold yet."""
-    commit = latest_commit(spark, root)
-    fresh, new_files = _unprocessed(spark, root, batch.select("path", "line"))
+    commit, found, fresh, new_files = _state(spark, root, batch.select("path", "line"))
     if new_files.isEmpty():
         return commit
-    stored = read_appended(spark, root, "lines", LINES_SCHEMA)
+    stored = read_appended(spark, root, "lines", LINES_SCHEMA, found)
     additions = fresh.select("line").distinct().join(stored, "line", "left_anti")
     return commit_parts(spark, root, commit, {"lines": additions, "files": new_files})
 

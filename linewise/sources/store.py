@@ -42,9 +42,11 @@ def latest_commit(spark: SparkSession, root: str) -> Commit | None:
     return found[-1] if found else None
 
 
-def read_appended(spark: SparkSession, root: str, part: str, schema: str) -> DataFrame:
-    """Union of an append-only part over every committed version."""
-    paths = [part_path(root, c, part) for c in commits(spark, root)]
+def read_appended(
+    spark: SparkSession, root: str, part: str, schema: str, found: list[Commit] | None = None
+) -> DataFrame:
+    """Union of an append-only part over every committed version (``found``, or listed now)."""
+    paths = [part_path(root, c, part) for c in (commits(spark, root) if found is None else found)]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
