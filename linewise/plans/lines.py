@@ -58,8 +58,8 @@ def numbered_distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dense_number(_lines(spark, tables_dir).select("line"), "line")
 
 
-def approx_distinct_lines(spark: SparkSession, tables_dir: str, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct lines (HyperLogLog++, ~1% standard error)."""
+def approx_distinct_lines(spark: SparkSession, tables_dir: str, relative_sd: float = 0.0125) -> DataFrame:
+    """Estimated number of distinct lines (HyperLogLog++, about 1.2% standard error; 5% is about four of them)."""
     lines = _lines(spark, tables_dir).select("line")
     return lines.agg(F.approx_count_distinct("line", rsd=relative_sd).cast("long").alias("distinct_lines"))
 

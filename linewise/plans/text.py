@@ -59,8 +59,8 @@ def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokenize(lines, keep=["path", "byte_offset"])
 
 
-def approx_distinct_words(spark: SparkSession, tables_dir: str, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct tokens (HyperLogLog++, ~1% standard error)."""
+def approx_distinct_words(spark: SparkSession, tables_dir: str, relative_sd: float = 0.0125) -> DataFrame:
+    """Estimated number of distinct tokens (HyperLogLog++, about 1.2% standard error; 5% is about four of them)."""
     tokens = words(_lines(spark, tables_dir).select("line"))
     return tokens.agg(F.approx_count_distinct("word", rsd=relative_sd).cast("long").alias("distinct_words"))
 
