@@ -167,7 +167,7 @@ def number_distinct(
         # one row per bucket: a proven bound for the broadcast
         .join(F.broadcast(offsets), "_bucket")
     )
-    others = [c for c in distinct.columns]
+    others = list(distinct.columns)
     return numbered.select((F.col("_offset") + F.col("_rn")).alias(name), *others)
 
 

@@ -3,6 +3,7 @@
 import collections
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -179,3 +180,12 @@ def test_salting_spreads_identical_copies(spark):
         for k, v in saved.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert sum(per_task) == 400 and max(per_task) < 200
+
+
+@pytest.mark.parametrize("job", [numbers.numbered_sort, lines.numbered_distinct_lines, weather.late_weather_files])
+def test_single_partition_steps_see_one_row_per_range(spark, sf001, job):
+    plan = _plan(job(spark, sf001)).splitlines()
+    for i, line in enumerate(plan):
+        if "Exchange SinglePartition" in line:
+            below = next(x for x in plan[i + 1:] if "Aggregate" in x or "Scan" in x or "Exchange" in x)
+            assert re.search(r"Aggregate\(keys?=\[_bucket", below), below
