@@ -18,6 +18,7 @@ JOBS: dict[str, Job] = {
     "merged_word_counts": text.merged_word_counts,
     "line_tokens": text.line_tokens,
     "word_file_frequency": text.word_file_frequency,
+    "top_words": text.top_words,
     "approx_distinct_words": text.approx_distinct_words,
     "deduplicate_lines": lines.deduplicate_lines,
     "line_frequencies": lines.line_frequencies,

@@ -75,6 +75,14 @@ def word_file_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"), F.sum("n").alias("n"))
 
 
+def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent tokens: ``word, n``, most frequent first, ties in byte order.
+
+    Each task keeps only its best ``k`` rows before one bounded merge.
+    """
+    return word_count(spark, tables_dir).orderBy(F.desc("n"), F.asc("word")).limit(k)
+
+
 def run_word_count(spark: SparkSession, input_dir: str, output_path: str, replace: bool = True) -> None:
     """Count the words of every text file under ``input_dir``; write ``word<TAB>n`` lines.
 
@@ -133,6 +141,8 @@ FROM (SELECT path, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FRO
 GROUP BY word
 """
 
+TOP_WORDS_SQL = "SELECT word, n FROM (" + WORD_COUNT_SQL + ") ORDER BY n DESC, word LIMIT 100\n"
+
 LINE_TOKENS_SQL = r"""
 SELECT path, byte_offset, CAST(unnest(range(len(toks))) AS INTEGER) AS token_index, unnest(toks) AS word
 FROM (SELECT path, byte_offset, regexp_extract_all(line, '[^ \t\n\r\f]+') AS toks FROM text_lines)
