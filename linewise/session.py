@@ -9,6 +9,8 @@ local runs and tests.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,21 +51,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Iterative jobs cut their lineage there and jobs that need scratch output
     (round trips, stores built by the examples) create fresh sub-folders in it.
-    The setting is read from the session; it is never invented here, because a
-    machine-local folder would not be visible to other executors.
+    A session on one machine (master ``local``) that names no folder gets a temporary
+    one; on a cluster a machine-local folder would not be visible to other executors,
+    so the missing setting is an error there.
     """
-    directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
         directory = spark.conf.get("spark.checkpoint.dir", None)
-        if directory:
-            spark.sparkContext.setCheckpointDir(directory)
-            directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: configure a shared folder "
-            "(for example on HDFS or object storage) before running this job"
-        )
-    return directory
+        if not directory:
+            if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set: configure a shared folder "
+                    "(for example on HDFS or object storage) before running this job"
+                )
+            directory = tempfile.mkdtemp(prefix="linewise-checkpoints-")
+        context.setCheckpointDir(directory)
+    return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
