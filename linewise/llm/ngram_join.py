@@ -77,7 +77,7 @@ def shingle_sets(documents: DataFrame, size: int, percent: int = SIMILAR_PERCENT
     """
     dealt = blocks.in_blocks(documents, size)
     buckets = size // (6 * blocks.BUCKET_KEYS) + 1
-    counts = blocks.key_counts(dealt.select("block", "text"), lambda table: shingles(table["text"])[0], buckets)
+    counts = blocks.key_counts(dealt.select("block", "text"), lambda table: (shingles(table["text"])[0], None), buckets)
 
     def sets(table: pa.Table, answers: pa.Table) -> pa.Table:
         items, bounds = shingles(table["text"])
