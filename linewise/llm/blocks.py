@@ -52,6 +52,16 @@ def packed(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) % np.uint64(buckets)) << np.uint64(32) | (keys & np.uint64(0xFFFFFFFF))
 
 
+def planes(values: np.ndarray) -> bytes:
+    """Integers as bytes, all first bytes before all second ones, so that those which hardly vary compress."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes | pa.Buffer, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
 def nested(rows: pa.Table, bucket: np.ndarray, block: int) -> pa.Table:
     """One row per bucket, with the block and a list of each column's values in the bucket."""
     order = np.argsort(bucket, kind="stable")
