@@ -7,11 +7,13 @@ each, so only those are joined.  Shingles that a single document holds take part
 the order but are never sent.  Length, positional and suffix filters drop pairs
 before each remaining pair is verified once on the whole sets.
 
-Equal sets are one node.  In the group of a shingle every set is first compared with
-one centre, the set with the fewest rare shingles, which is usually what the others
-were copied from.  Only sets that are still in different components afterwards are
-compared with each other, so a group of near copies costs as many comparisons as it has
-members, not their square, and no link that joins components is lost.
+Equal sets are one node.  In the group of a prefix shingle every set is first compared
+with one centre, the set with the fewest rare shingles, which is usually what the others
+were copied from.  Sets that are in different components afterwards can only be alike if
+they share a shingle that the centre lacks (or are smaller than it), so they are joined on
+those, behind length, positional and suffix filters, and each pair is verified once on the
+whole sets.  A group of near copies so costs about as many comparisons as it has members,
+not their square, and no link that joins components is lost.
 
 A document with fewer words than a shingle has its whole sequence of words as its only
 shingle.  A null or wordless text has an empty set and links with nothing.
@@ -62,11 +64,6 @@ def shingles(column: pa.ChunkedArray, length: int = SHINGLE_WORDS) -> tuple[np.n
     return np.concatenate(found), np.cumsum(np.concatenate(sizes))
 
 
-def _needed(one: Column | np.ndarray, other: Column | np.ndarray, percent: int):
-    """The least intersection of two sets that are alike, times 100 + percent."""
-    return percent * (one + other)
-
-
 def shingle_sets(documents: DataFrame, size: int, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """One row per document: its set's fingerprint and, where it may have a partner, the set itself.
 
@@ -75,9 +72,9 @@ def shingle_sets(documents: DataFrame, size: int, percent: int = SIMILAR_PERCENT
     shingle of those to join on) and items (the whole set).  The last four are null for
     documents without a shared shingle in their prefix, and for repeated sets of a block.
     """
-    dealt = blocks.in_blocks(documents, size)
+    dealt = blocks.in_blocks(documents.select("doc_id", "text"), size)
     buckets = size // (6 * blocks.BUCKET_KEYS) + 1
-    counts = blocks.key_counts(dealt.select("block", "text"), lambda table: (shingles(table["text"])[0], None), buckets)
+    counts = blocks.key_counts(dealt, lambda table: (shingles(table["text"])[0], None), buckets)
 
     def sets(table: pa.Table, answers: pa.Table) -> pa.Table:
         items, bounds = shingles(table["text"])
@@ -112,42 +109,55 @@ def shingle_sets(documents: DataFrame, size: int, percent: int = SIMILAR_PERCENT
         sets, "doc_id long, node long, n long, rare int, ranges array<int>, prefix array<struct<at: int, shingle: long>>, items array<long>")
 
 
-def _possible(a: str, b: str, percent: int) -> Column:
-    """Whether the length, positional and suffix filters let a pair pass."""
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    left = F.least(n - F.col(f"{a}.at"), m - F.col(f"{b}.at"))
-    differ = F.aggregate(F.zip_with(f"{a}.ranges", f"{b}.ranges", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-    return ((100 * F.least(n, m) >= percent * F.greatest(n, m))
-            & ((100 + percent) * (left + F.least(f"{a}.at", f"{b}.at")) >= _needed(n, m, percent))
-            & ((100 + percent) * (n + m - differ) >= 2 * _needed(n, m, percent)))
+def _alike(common: Column, n: Column, m: Column, percent: int) -> Column:
+    """Whether sets of n and m shingles with so many (or at most so many) in common are (or can be) alike."""
+    return (100 + percent) * common >= percent * (n + m)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the distinct pairs (a, b) whose whole sets are alike."""
+def _compared(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of nodes (a, b) with their sizes, ranges of a, common shingles, and those of a outside b."""
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("items").alias(f"items_{side}")), side)
-    common = F.size(F.array_intersect("items_a", "items_b"))
-    return pairs.where(100 * common >= percent * (F.size("items_a") + F.size("items_b") - common)).select("a", "b")
+        pairs = pairs.join(items.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("ranges").alias(f"ranges_{side}"), F.col("items").alias(f"items_{side}")), side)
+    return pairs.select("a", "b", "n_a", "n_b", "ranges_a", F.size(F.array_intersect("items_a", "items_b")).alias("common"), F.array_except("items_a", "items_b").alias("outside"))
+
+
+def _apart(stars: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes that were compared with the same centre, are in different components and may be alike.
+
+    Without a common shingle outside the centre, two sets share no more than either does
+    with the centre.  So a pair needs such a shingle, or a set that the centre is too large for.
+    """
+    member = stars.join(labels.select(F.col("node").alias("a"), "component"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+    groups = member.groupBy("b").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n_a").alias("least")).where("low < high").select("b", "least")
+    member = checkpointed(member.join(groups, "b"))
+
+    held = member.select("b", "a", "n_a", "ranges_a", "common", "component", F.size("outside").alias("more"), F.posexplode("outside").alias("at", "shingle"))
+    shared = held.groupBy("b", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("b", "shingle")
+    held = held.join(shared, ["b", "shingle"])
+    x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
+    differ = F.aggregate(F.zip_with(x("ranges_a"), y("ranges_a"), lambda i, j: F.abs(i - j)), F.lit(0), lambda s, i: s + i)
+    positional = F.least(x("common"), y("common")) + F.least(x("more") - x("at"), y("more") - y("at"))
+    by_shingle = held.alias("x").join(held.alias("y"), ["b", "shingle"]).where(
+        (x("a") < y("a")) & (x("component") != y("component")) & (100 * F.least(x("n_a"), y("n_a")) >= percent * F.greatest(x("n_a"), y("n_a")))
+        & _alike(positional, x("n_a"), y("n_a"), percent) & _alike((x("n_a") + y("n_a") - differ) / 2, x("n_a"), y("n_a"), percent))
+
+    loose = member.where(~_alike(F.col("common"), F.col("n_a"), F.col("n_b"), percent) & _alike(F.col("common"), F.col("n_a"), F.col("least"), percent))
+    by_size = loose.alias("x").join(member.alias("y"), "b").where((x("component") != y("component")) & _alike(F.least(x("common"), y("common")), x("n_a"), y("n_a"), percent))
+    found = [pairs.select(F.least(x("a"), y("a")).alias("a"), F.greatest(x("a"), y("a")).alias("b")) for pairs in (by_shingle, by_size)]
+    return found[0].union(found[1]).distinct()
 
 
 def similar_components(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """(node, component) of the nodes in the rows of ``shingle_sets`` that link with another node."""
-    items = sets.where("items is not null").dropDuplicates(["node"])
-    held = items.select("node", "n", "rare", "ranges", F.explode("prefix").alias("p")).select("node", "n", "rare", "ranges", "p.at", "p.shingle")
-    centre = held.groupBy("shingle").agg(F.min(F.struct("rare", "n", "node", "at", "ranges")).alias("c"), F.count("*").alias("members")).where("members > 1").select("shingle", "c.*")
-    near = held.alias("x").join(centre.alias("y"), "shingle").where(F.col("x.node") != F.col("y.node")).where(_possible("x", "y", percent))
-    pairs = near.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    links = checkpointed(_verified(pairs, items, percent))
-    joined = components(links)
-
-    label = held.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    label = checkpointed(label)
-    open_groups = label.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    rest = label.join(open_groups, "shingle")
-    apart = (rest.alias("x").join(rest.alias("y"), "shingle")
-             .where((F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))).where(_possible("x", "y", percent)))
-    pairs = apart.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    return components(links.union(_verified(pairs, items, percent)))
+    items = checkpointed(sets.where("items is not null").dropDuplicates(["node"]))
+    held = items.select("node", "n", "rare", F.explode("prefix.shingle").alias("shingle"))
+    centre = held.groupBy("shingle").agg(F.min(F.struct("rare", "n", "node")).alias("c"), F.count("*").alias("members")).where("members > 1").select("shingle", F.col("c.node").alias("b"))
+    pairs = held.join(centre, "shingle").where("node != b").select(F.col("node").alias("a"), "b").distinct()
+    alike = _alike(F.col("common"), F.col("n_a"), F.col("n_b"), percent)
+    stars = checkpointed(_compared(pairs, items))
+    links = stars.where(alike).select("a", "b")
+    more = checkpointed(_compared(_apart(stars, components(links), percent), items).where(alike).select("a", "b"))
+    return components(links.union(more))
 
 
 def similar_documents(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -161,6 +171,15 @@ def similar_documents(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> D
     return classes.join(first, "component", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def without_similar(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """``documents`` without those that a chain of links joins to one with a smaller id.
+
+    Documents without words stay, and so do rows without id.  Repeated rows of a kept id stay.
+    """
+    dropped = similar_documents(documents, percent).where("component_id < doc_id").select("doc_id").distinct()
+    return documents.join(dropped, "doc_id", "left_anti").select([F.col(f"`{c}`") for c in documents.columns])
+
+
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The component of similar documents that each document belongs to."""
     return similar_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
