@@ -120,7 +120,7 @@ def main_text(html: str | None) -> str:
     for i in range(len(lines) + 1):
         block = sum(weights[i:i + WINDOW_LINES])
         if block and start is None:
-            start, peak = i, 0
+            start, peak = next(k for k in range(i, len(lines)) if weights[k]), 0
         peak = max(peak, block)
         if not block and start is not None:
             kept.append((peak, start, i))

@@ -164,7 +164,9 @@ def judge_documents(documents: DataFrame, model: boosting.Trees | None) -> DataF
 
 def keep_good_documents(documents: DataFrame, model: boosting.Trees | None) -> DataFrame:
     """The rows of ``documents`` that pass, with all their columns unchanged."""
-    return _map_texts(documents, lambda batch, c: batch.filter(pa.array(_judge(c, model)[2])), documents.schema)
+    names = ["text" if name == "text" else f"column_{i}" for i, name in enumerate(documents.columns)]  # any name passes the tasks so
+    plain = documents.toDF(*names)
+    return _map_texts(plain, lambda batch, c: batch.filter(pa.array(_judge(c, model)[2])), plain.schema).toDF(*documents.columns)
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -201,15 +201,15 @@ def repeated_bytes(dealt: DataFrame, size: int) -> DataFrame:
 def _removed(table: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes and bounds of a block's texts, and which bytes go."""
     data, offsets = texts(table["text"])
-    if not len(answers):
-        return data, offsets, np.zeros(len(data), bool)
     found = contexts(data, offsets)
-    content = answers["content"].combine_chunks().flatten().to_numpy().view(np.uint64)
-    mask = answers["mask"].combine_chunks().flatten().to_numpy().view(np.uint64)
-    by = np.argsort(content)
-    content, mask = content[by], mask[by]
-    at = np.minimum(np.searchsorted(content, found.content), len(content) - 1)
-    own = np.where(content[at] == found.content, mask[at], np.uint64(0))
+    own = np.zeros(len(found.content), np.uint64)
+    if len(answers):
+        content = answers["content"].combine_chunks().flatten().to_numpy().view(np.uint64)
+        mask = answers["mask"].combine_chunks().flatten().to_numpy().view(np.uint64)
+        by = np.argsort(content)
+        content, mask = content[by], mask[by]
+        at = np.minimum(np.searchsorted(content, found.content), len(content) - 1)
+        own = np.where(content[at] == found.content, mask[at], own)
     ids, tie = _row_order(table)
     row = np.searchsorted(offsets, found.start, side="right") - 1
     order = np.lexsort((found.start - offsets[row], tie[row], ids[row]))

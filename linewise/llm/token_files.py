@@ -13,6 +13,7 @@ empty has no documents, and bytes at its end that don't fill an id are left out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,9 @@ BLOCK_IDS = 2 << 20
 
 def open_path(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a URI, also of one like ``file:/folder``."""
-    scheme, colon, rest = uri.partition(":/")
-    return fs.FileSystem.from_uri(f"{scheme}:///{rest.lstrip('/')}" if colon and scheme == "file" else uri)
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(quote(uri, safe="/:@%"))
 
 
 def _ends(blocks: DataFrame, end: int, kind: str) -> DataFrame:
