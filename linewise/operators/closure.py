@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linewise.operators.joins import hot_keys, salted_join
 from linewise.session import checkpointed
 
 
@@ -15,7 +16,8 @@ def ancestors(edges: DataFrame, src: str = "child", dst: str = "parent", max_dep
     edge and keeps only pairs not found before, so cycles end.  Each level is
     checkpointed to the shared checkpoint folder, which cuts the lineage and
     lets a lost executor recompute from the last level instead of from the
-    start.  The loop runs once per generation, never per row.
+    start.  The loop runs once per generation, never per row.  Ancestors that very many
+    people reach are spread over several tasks.
     """
     # Read at every level, so written once.
     step = checkpointed(edges.select(F.col(src).alias("_via"), F.col(dst).alias("ancestor")).distinct())
@@ -25,12 +27,8 @@ def ancestors(edges: DataFrame, src: str = "child", dst: str = "parent", max_dep
     depth = 1
     while max_depth is None or depth < max_depth:
         depth += 1
-        extended = (
-            level.select("person", F.col("ancestor").alias("_via"))
-            .join(step, "_via")
-            .select("person", "ancestor")
-            .distinct()
-        )
+        reached = level.select("person", F.col("ancestor").alias("_at"))
+        extended = salted_join(reached, step, "_at", "_via", hot_keys(reached, "_at")).select("person", "ancestor").distinct()
         fresh = checkpointed(extended.join(found, ["person", "ancestor"], "left_anti").withColumn("depth", F.lit(depth)))
         if fresh.isEmpty():
             break

@@ -10,66 +10,45 @@ several tasks explicitly.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewise.session import shuffle_partitions
+#: Rows of one key that a single task should join at most.
+TASK_ROWS = 1_000_000
 
-SALT_SEED = 17
 
+def hot_keys(df: DataFrame, key: str, task_rows: int = TASK_ROWS) -> dict:
+    """Keys with more than ``task_rows`` rows, and over how many tasks each is worth spreading.
 
-def hot_keys(df: DataFrame, key: str, min_share: float | None = None) -> list:
-    """Keys that may hold at least ``min_share`` of the rows of ``df``.
-
-    One pass of Spark's frequent-items sketch (each task keeps at most
-    ``1 / min_share`` counters).  The result holds every key above the share
-    and possibly a few below it, never more than ``1 / min_share`` keys; a
-    key listed by mistake is only salted needlessly.  The default share is
-    half of what one shuffle partition should hold.
+    Counts are exact: tasks count their own rows first, so the pass ships one row per
+    key and task.  At most one key per ``task_rows`` rows of ``df`` reaches the driver.
     """
-    spark = df.sparkSession
-    share = min_share if min_share is not None else 1.0 / (2 * shuffle_partitions(spark))
-    share = min(1.0, max(share, 1e-4))
-    row = df.select(key).where(F.col(key).isNotNull()).stat.freqItems([key], support=share).collect()
-    items = row[0][0] if row else []
-    return sorted(set(items or []))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > task_rows)
+    return {row[0]: -(-row[1] // task_rows) for row in counts.collect()}
 
 
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    hot: Sequence,
-    salts: int | None = None,
-    how: str = "inner",
-) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, hot: Mapping, how: str = "inner") -> DataFrame:
     """Equi-join ``left[left_key] == right[right_key]`` with hot keys spread out.
 
-    Rows of ``left`` whose key is hot get one of ``salts`` salt values at
-    random, so even repeated copies of one row spread out; the matching
-    ``right`` rows are copied once per salt.  Other keys join with salt 0.  ``how`` is
-    ``inner`` or ``left``; the result has the columns of both sides.
+    ``hot`` maps keys of ``left`` to a number of salts.  Their rows are dealt by a hash of
+    all columns, so a retried task deals them the same way; columns that tell copies of
+    a record apart (such as its place in a file) let even copies spread.  The matching
+    ``right`` rows are copied once per salt.  Without hot keys this is a plain join.  ``how``
+    is ``inner`` or ``left``; the result has the columns of both sides.
     """
     if not hot:
         return left.join(right, left[left_key] == right[right_key], how)
     spark = left.sparkSession
-    n = salts or shuffle_partitions(spark)
-    is_hot_left = F.col(left_key).isin(list(hot))
-    is_hot_right = F.col(right_key).isin(list(hot))
-    # A random salt spreads even identical copies of a hot row; Spark treats
-    # the stage as nondeterministic and reruns it whole if it must retry.
-    salted_left = left.withColumn(
-        "_salt", F.when(is_hot_left, F.floor(F.rand(SALT_SEED) * n).cast("int")).otherwise(F.lit(0))
-    )
-    salted_right = right.withColumn(
-        "_salt", F.explode(F.when(is_hot_right, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0))))
-    )
-    cond = (salted_left[left_key] == salted_right[right_key]) & (salted_left["_salt"] == salted_right["_salt"])
-    joined = salted_left.join(salted_right, cond, how)
-    return joined.select(*[salted_left[c] for c in left.columns], *[salted_right[c] for c in right.columns])
+    # one row per hot key, see ``hot_keys``: a proven bound for the broadcast
+    salts = F.broadcast(spark.createDataFrame([*hot.items()], [("_hot"), "_salts"]))
+    count = F.coalesce("_salts", F.lit(1))
+    salted_left = left.join(salts, left[left_key] == salts["_hot"], "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), count))
+    salted_right = right.join(salts, right[right_key] == salts["_hot"], "left").withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
+    salted_left, salted_right = salted_left.select(*left.columns, "_salt"), salted_right.select(*right.columns, F.col("_salt").alias("_right_salt"))
+    joined = salted_left.join(salted_right, (F.col(left_key) == F.col(right_key)) & (F.col("_salt") == F.col("_right_salt")), how)
+    return joined.drop("_salt", "_right_salt")
 
 
 def lookup_join(
@@ -78,41 +57,36 @@ def lookup_join(
     key: str,
     values: Sequence[str],
     default: str = "",
-    hot: Sequence = (),
+    hot: Mapping | None = None,
 ) -> DataFrame:
     """Many-to-one LEFT OUTER join: every fact row once, with its looked-up values.
 
     ``lookup`` must hold at most one row per key.  Facts without a match get
     ``default``.  Facts whose key is in ``hot`` are spread over several tasks
-    by salting; the lookup row of such a key is copied once per salt, so the
-    copies add at most ``len(hot) * salts`` rows.
+    by salting; the lookup row of such a key is copied once per salt.
     """
     filled = [F.coalesce(F.col(v), F.lit(default)).alias(v) for v in values]
     right = lookup.select(F.col(key).alias("_lookup_key"), *values)
-    joined = salted_join(facts, right, key, "_lookup_key", hot, how="left")
+    joined = salted_join(facts, right, key, "_lookup_key", hot or {}, how="left")
     return joined.select(*facts.columns, *filled)
 
 
-def equi_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Many-to-many equi-join: the product of both sides within each key."""
-    return left.join(right, on, how)
-
-
 def two_hop_join(
     edges: DataFrame,
     src: str = "child",
     dst: str = "parent",
     names: tuple[str, str] = ("grandchild", "grandparent"),
-    hot: Sequence = (),
+    hot: Mapping | None = None,
 ) -> DataFrame:
     """One row per path of exactly two edges: (a.src, b.dst) where a.dst == b.src.
 
-    Repeated edges, cycles and self-loops are kept.  ``hot`` lists middle
-    nodes with very many incoming edges; their paths are salted.
+    Repeated edges, cycles and self-loops are kept.  ``hot`` has the middle
+    nodes with very many incoming edges; their paths are salted, by all columns of
+    ``edges``.
     """
-    first = edges.select(F.col(src).alias("_from"), F.col(dst).alias("_via"))
+    first = edges.withColumnsRenamed({src: "_from", dst: "_via"})
     second = edges.select(F.col(src).alias("_mid"), F.col(dst).alias("_to"))
-    joined = salted_join(first, second, "_via", "_mid", hot)
+    joined = salted_join(first, second, "_via", "_mid", hot or {})
     return joined.select(F.col("_from").alias(names[0]), F.col("_to").alias(names[1]))
 
 

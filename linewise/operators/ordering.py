@@ -1,15 +1,13 @@
 """Total orders and global numbering without a single-partition step.
 
 ``Window.orderBy(...)`` with no partitioning moves every row into one task.
-These operators number rows instead by *value ranges*:
+These operators number rows by *value ranges* instead:
 
-1. cut points split the value domain into ranges of roughly equal row
-   counts (``approxQuantile`` for numbers, a bounded random sample for text);
-2. each row's range (bucket) is a pure function of its value, found by a
-   binary search over the frozen cut points, so every pass over the data
-   agrees on it whatever the partitioning or retries;
-3. per-bucket row counts (one row per bucket) become offsets;
-4. rows are numbered within their bucket and shifted by the bucket offset.
+1. rows are range-partitioned, so that each partition holds one range of values, and
+   written once with their partition's number; Spark picks the cut points from a sample
+   of whole values, so long common prefixes don't put them out of balance;
+2. per-range row counts (one row per range) become offsets;
+3. rows are numbered within their range and shifted by the range's offset.
 
 Ties are collapsed before numbering (one run per distinct value with its
 count), so a value held by a third of all rows is a single row until the
@@ -18,126 +16,24 @@ final, evenly spread expansion of runs into positions.
 
 from __future__ import annotations
 
-import datetime
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from linewise.session import shuffle_partitions
+from linewise.session import checkpointed
 
 # Rows per expansion cell when runs are turned back into numbered rows.
 CELL_ROWS = 1 << 16
 
 
-def _literal(value) -> Column:
-    # Date-times travel as text and are cast in the JVM, so no Python-side
-    # time zone can shift them.
-    if isinstance(value, datetime.datetime) and value.tzinfo is None:
-        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
-    return F.lit(value)
-
-
-# Up to this many cut points a bucket is one balanced CASE expression (fully
-# compiled); beyond it that expression would outgrow the JVM's method size
-# limit, so a binary search over one array literal is used instead.
-TREE_CUTS = 32
-
-
-def _case_tree(value: Column, cuts: Sequence) -> Column:
-    def node(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value >= _literal(cuts[mid]), node(mid + 1, hi)).otherwise(node(lo, mid))
-
-    return node(0, len(cuts))
-
-
-def _binary_search(value: Column, cuts: Sequence) -> Column:
-    # Power-of-two steps: the running position moves ahead by a step when the
-    # cut point there is <= value.  The position is the accumulator of one
-    # ``aggregate`` expression, so the plan size does not depend on len(cuts).
-    table = F.array(*[_literal(c) for c in cuts])
-    size = len(cuts)
-    steps = [1 << i for i in reversed(range(size.bit_length()))]
-
-    # The value rides in the accumulator, so the lambda refers to nothing
-    # outside itself and stays valid wherever the optimizer moves it.
-    def advance(state: Column, step: Column) -> Column:
-        ahead = state["p"] + step
-        move = (ahead <= F.lit(size)) & (state["v"] >= F.element_at(table, ahead))
-        return F.struct(state["v"].alias("v"), F.when(move, ahead).otherwise(state["p"]).alias("p"))
-
-    start = F.struct(value.alias("v"), F.lit(0).alias("p"))
-    return F.aggregate(F.array(*[F.lit(s) for s in steps]), start, advance, lambda state: state["p"])
-
-
-def range_bucket(value: Column, cuts: Sequence) -> Column:
-    """Number of cut points <= value (0..len(cuts)).
-
-    ``cuts`` must be sorted ascending and distinct.  Each row costs about
-    log2(len(cuts)) comparisons, and the expression stays small however many
-    ranges the data is split into.
-    """
-    return _case_tree(value, cuts) if len(cuts) <= TREE_CUTS else _binary_search(value, cuts)
-
-
-def with_range_bucket(df: DataFrame, value: str, cuts: Sequence, name: str = "_bucket") -> DataFrame:
-    """``df`` with ``name`` = number of cut points <= ``value``."""
-    return df.withColumn(name, range_bucket(F.col(value), cuts))
-
-
-def quantile_cuts(df: DataFrame, col: str, buckets: int, relative_error: float | None = None) -> list:
-    """Distinct approximate quantile cut points of a numeric column.
+def in_ranges(df: DataFrame, col: str, ranges: int | None = None, name: str = "_bucket") -> DataFrame:
+    """``df`` with the number of the value range of ``col`` that each row is in, in ascending order.
 
-    Only ``buckets - 1`` numbers reach the driver.
+    Written once to the checkpoint folder, so every later pass and every retry agrees on
+    the ranges.  Equal values share a range.  There are ``ranges`` of them, or as many as
+    the session has shuffle partitions, and some may be empty.
     """
-    if buckets <= 1:
-        return []
-    probabilities = [i / buckets for i in range(1, buckets)]
-    error = relative_error if relative_error is not None else 1.0 / (4 * buckets)
-    cuts = df.approxQuantile(col, probabilities, error)
-    return sorted(set(cuts))
-
-
-def sample_cuts(
-    df: DataFrame,
-    col: str,
-    buckets: int,
-    sample_rows: int | None = None,
-    max_chars: int = 64,
-    seed: int = 7,
-) -> list[str]:
-    """Cut points of a column from a bounded random sample.
-
-    At most ``4 * sample_rows`` values, each cut to ``max_chars``
-    characters, reach the driver.  A shortened cut point is still a valid
-    boundary: it only moves where a range ends.
-    """
-    if buckets <= 1:
-        return []
-    target = sample_rows or min(100_000, 32 * buckets)
-    total = df.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, target / total)
-    is_text = isinstance(df.schema[col].dataType, StringType)
-    value = F.substring(F.col(col), 1, max_chars) if is_text else F.col(col)
-    rows = (
-        df.sample(withReplacement=False, fraction=fraction, seed=seed)
-        .select(value.alias("v"))
-        .where(F.col("v").isNotNull())
-        .limit(4 * target)
-        .collect()
-    )
-    order = (lambda s: s.encode("utf-8")) if is_text else None
-    values = sorted({r["v"] for r in rows}, key=order)
-    if not values:
-        return []
-    picked = {values[(i * len(values)) // buckets] for i in range(1, buckets)}
-    return sorted(picked, key=order)
+    dealt = df.repartitionByRange(ranges, col) if ranges else df.repartitionByRange(col)
+    return checkpointed(dealt.withColumn(name, F.spark_partition_id()))
 
 
 def _bucket_offsets(bucketed: DataFrame, weight: Column) -> DataFrame:
@@ -147,36 +43,13 @@ def _bucket_offsets(bucketed: DataFrame, weight: Column) -> DataFrame:
     return sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).cast("long").alias("_offset"))
 
 
-def number_distinct(
-    distinct: DataFrame,
-    col: str,
-    cuts: Sequence,
-    name: str = "position",
-) -> DataFrame:
-    """Number the rows of ``distinct`` (unique in ``col``) 1..D in ``col`` order.
-
-    The result comes out range-partitioned and sorted, so it is already in
-    position order across partitions.
-    """
-    bucketed = with_range_bucket(distinct, col, cuts)
-    offsets = _bucket_offsets(bucketed, F.lit(1))
-    within = Window.partitionBy("_bucket").orderBy(col)
-    numbered = (
-        bucketed.repartitionByRange("_bucket")
-        .withColumn("_rn", F.row_number().over(within))
-        # one row per bucket: a proven bound for the broadcast
-        .join(F.broadcast(offsets), "_bucket")
-    )
-    others = list(distinct.columns)
-    return numbered.select((F.col("_offset") + F.col("_rn")).alias(name), *others)
-
-
 def dense_number(df: DataFrame, col: str, buckets: int | None = None, name: str = "position") -> DataFrame:
-    """Dense rank 1..D of the distinct values of a string column, byte order."""
-    spark = df.sparkSession
-    k = buckets or shuffle_partitions(spark)
-    cuts = sample_cuts(df, col, k)
-    return number_distinct(df.select(col).distinct(), col, cuts, name)
+    """Dense rank 1..D of the distinct values of a column; strings in byte order."""
+    ranged = in_ranges(df.select(col).distinct(), col, buckets)
+    within = Window.partitionBy("_bucket").orderBy(col)
+    # one row per range: a proven bound for the broadcast
+    numbered = ranged.withColumn("_rn", F.row_number().over(within)).join(F.broadcast(_bucket_offsets(ranged, F.lit(1))), "_bucket")
+    return numbered.select((F.col("_offset") + F.col("_rn")).alias(name), col)
 
 
 def number_rows(
@@ -188,26 +61,18 @@ def number_rows(
 ) -> DataFrame:
     """Number all rows 1..N in ascending ``col`` order; ties take consecutive numbers.
 
-    Returns ``position, col``.  The column must be numeric.  Rows are first
-    collapsed into runs (one per distinct value, with its count) and the
-    runs are numbered by value range; each run is then cut along a fixed
+    Returns ``position, col``; rows without a value are left out.  Rows are first
+    collapsed into runs (one per distinct value, with its count), in one pass over the
+    input, and the runs are numbered by value range; each run is then cut along a fixed
     grid of ``cell_rows`` positions and the cells are spread over tasks
     before being expanded, so no task expands more than a few cells.
     """
-    spark = df.sparkSession
-    k = buckets or shuffle_partitions(spark)
-    values = df.select(col).where(F.col(col).isNotNull())
-    cuts = quantile_cuts(values, col, k)
-    runs = values.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    bucketed = with_range_bucket(runs, col, cuts)
-    # The bucket depends only on the value, so bucket sizes come straight from
-    # the rows: each task ships at most one partial count per bucket.
-    offsets = _bucket_offsets(with_range_bucket(values, col, cuts), F.lit(1))
+    runs = df.select(col).where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = in_ranges(runs, col, buckets)
     upto = Window.partitionBy("_bucket").orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = (
-        bucketed.repartitionByRange("_bucket")
-        .withColumn("_end", F.sum("_n").over(upto))
-        .join(F.broadcast(offsets), "_bucket")
+        ranged.withColumn("_end", F.sum("_n").over(upto))
+        .join(F.broadcast(_bucket_offsets(ranged, F.col("_n"))), "_bucket")
         .select(
             col,
             (F.col("_offset") + F.col("_end") - F.col("_n") + 1).alias("_first"),
@@ -234,6 +99,13 @@ def _cell_of(position: Column, cell: Column) -> Column:
     return F.floor((position - 1) / cell).cast("long")
 
 
+def repeat_rows(df: DataFrame, times: str, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """Each row as often as its column ``times`` says, without that column; in steps of at most ``cell_rows``."""
+    cells = df.where(F.col(times) > 0).withColumn("_cell", F.explode(F.sequence(F.lit(0).cast("long"), _cell_of(F.col(times), F.lit(cell_rows)))))
+    inside = F.least(F.lit(cell_rows).cast("long"), F.col(times) - F.col("_cell") * cell_rows)
+    return cells.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), inside))).drop("_cell", "_copy", times)
+
+
 def sort_by_key(df: DataFrame, *keys: str) -> DataFrame:
     """Total ascending order, NULL last; strings compare by UTF-8 bytes."""
     return df.orderBy(*[F.asc_nulls_last(k) for k in keys])

@@ -153,15 +153,6 @@ def valid_readings(df: DataFrame, line: str = "line", keep: Sequence[str] = LOCA
     )
 
 
-def filter_valid_readings(readings: DataFrame) -> DataFrame:
-    """Keep parsed readings whose value is present and quality accepted."""
-    from linewise.functions.parsing import ACCEPTED_QUALITY_CODES, MISSING_TEMPERATURE
-
-    return readings.where(
-        (F.col("temperature") != MISSING_TEMPERATURE) & F.col("quality").isin(*ACCEPTED_QUALITY_CODES)
-    )
-
-
 def quarantine_weather(df: DataFrame, line: str = "line") -> DataFrame:
     """Malformed weather lines with the reason: ``path, byte_offset, line, reason``."""
     w = weather_fields(line)
@@ -196,7 +187,7 @@ def _apply_errors(df: DataFrame, well_formed: Column, on_error: str, what: str,
 
 
 def parse_delimited(
-    df: DataFrame, line: str, names: Sequence[str], sep: str = " ", on_error: str = "drop", keep: Sequence[str] = ()
+    df: DataFrame, line: str, names: Sequence[str], sep: str = " ", on_error: str = "fail", keep: Sequence[str] = ()
 ) -> DataFrame:
     """Split at every single ``sep`` after removing trailing separators; keep the first ``len(names)`` fields.
 
@@ -212,7 +203,7 @@ def parse_delimited(
 
 
 def parse_fixed_width(
-    df: DataFrame, line: str, fields: Sequence[tuple[str, int, int, str]], on_error: str = "drop",
+    df: DataFrame, line: str, fields: Sequence[tuple[str, int, int, str]], on_error: str = "fail",
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Cut fields at fixed character positions.
@@ -240,7 +231,7 @@ def parse_fixed_width(
 
 
 def parse_keyed_names(
-    df: DataFrame, line: str, id_at: str = "start", on_error: str = "drop", keep: Sequence[str] = ()
+    df: DataFrame, line: str, id_at: str = "start", on_error: str = "fail", keep: Sequence[str] = ()
 ) -> DataFrame:
     """``id, name`` from ``<id> <name>`` (``id_at="start"``) or ``<name> <id>`` (``"end"``).
 

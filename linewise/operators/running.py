@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewise.operators.ordering import with_range_bucket
+from linewise.operators.ordering import in_ranges
 
 
-def max_before(df: DataFrame, order: str, value: str, cuts: Sequence, name: str = "max_before") -> DataFrame:
+def max_before(df: DataFrame, order: str, value: str, name: str = "max_before") -> DataFrame:
     """For each distinct ``order`` value, the largest ``value`` among rows with a strictly smaller ``order``.
 
-    Returns ``order, name``.  The order domain is split into ranges by
-    ``cuts``; each range computes its own running maximum, and the maxima of
+    Returns ``order, name``.  The order domain is split into ranges
+    of about equal size; each range computes its own running maximum, and the maxima of
     earlier ranges (one row per range) are carried in by a broadcast.
     """
     per_point = df.groupBy(order).agg(F.max(value).alias("_vmax"))
-    bucketed = with_range_bucket(per_point, order, cuts)
+    bucketed = in_ranges(per_point, order)
     earlier_ranges = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prior = (
         bucketed.groupBy("_bucket")

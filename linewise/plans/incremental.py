@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.parsing import weather_fields
-from linewise.operators.ordering import sample_cuts, with_range_bucket
+from linewise.operators.ordering import in_ranges
 from linewise.plans.text import count_words
 from linewise.session import checkpointed, fresh_folder
 from linewise.sources.lines import read_line_table
@@ -99,15 +99,15 @@ def file_arrivals(lines: DataFrame, runs: int) -> DataFrame:
     arrival time.  One row per file, written once to the checkpoint folder.
     """
     files = checkpointed(lines.groupBy("path").agg(F.min("received_at").alias("arrival")))
-    cuts = sample_cuts(files.where(F.col("arrival").isNotNull()), "arrival", runs)
-    ranged = with_range_bucket(files, "arrival", cuts, "_range")
-    batch = F.when(F.col("arrival").isNull(), F.lit(len(cuts) + 1)).otherwise(F.col("_range"))
-    return ranged.select("path", batch.alias("batch"))
+    dated = in_ranges(files.where(F.col("arrival").isNotNull()), "arrival", runs, "batch")
+    return dated.select("path", "batch").union(files.where(F.col("arrival").isNull()).select("path", F.lit(runs).alias("batch")))
 
 
-def batch_lines(lines: DataFrame, arrivals: DataFrame, batch: int) -> DataFrame:
-    """All rows of the files assigned to run ``batch``."""
-    return lines.join(arrivals.where(F.col("batch") == batch).select("path"), "path", "left_semi")
+def split_by_run(lines: DataFrame, arrivals: DataFrame) -> str:
+    """Write ``lines`` once, a folder ``batch=N`` for each run, so that a run reads its own files only."""
+    folder = fresh_folder(lines.sparkSession, "arrivals")
+    lines.join(arrivals, "path").write.partitionBy("batch").parquet(folder)
+    return folder
 
 
 def backfill(
@@ -116,21 +116,23 @@ def backfill(
     root: str,
     job: Callable[[SparkSession, DataFrame, str], Commit | None],
     runs: int = 4,
-) -> DataFrame:
-    """Run ``job`` once per arrival batch of whole files, in arrival order; returns the batches."""
+) -> list[DataFrame]:
+    """Run ``job`` once per arrival batch of whole files, in arrival order; returns those batches' rows in order."""
     arrivals = file_arrivals(lines, runs)
-    last = arrivals.agg(F.max("batch")).collect()[0][0]
-    for batch in range(0 if last is None else last + 1):
-        job(spark, batch_lines(lines, arrivals, batch), root)
-    return arrivals
+    folder = split_by_run(lines, arrivals)
+    batches = [row[0] for row in arrivals.select("batch").distinct().orderBy("batch").collect()]
+    parts = [spark.read.schema(lines.schema).parquet(f"{folder}/batch={batch}") for batch in batches]
+    for part in parts:
+        job(spark, part, root)
+    return parts
 
 
 def word_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts kept by merging file batches into a store, then a repeated batch; ``word, n``."""
     lines = read_line_table(spark, tables_dir, "text_lines")
     root = fresh_folder(spark, "word-count-store")
-    arrivals = backfill(spark, lines, root, upsert_word_counts)
-    upsert_word_counts(spark, batch_lines(lines, arrivals, 0), root)
+    for part in backfill(spark, lines, root, upsert_word_counts)[:1]:
+        upsert_word_counts(spark, part, root)
     return stored_table(spark, root, WORDS_SCHEMA)
 
 
@@ -138,8 +140,8 @@ def yearly_max_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly maxima kept by merging file batches into a store: ``year, max_temperature``."""
     lines = read_line_table(spark, tables_dir, "weather_lines")
     root = fresh_folder(spark, "yearly-max-store")
-    arrivals = backfill(spark, lines, root, upsert_yearly_max)
-    upsert_yearly_max(spark, batch_lines(lines, arrivals, 0), root)
+    for part in backfill(spark, lines, root, upsert_yearly_max)[:1]:
+        upsert_yearly_max(spark, part, root)
     return stored_table(spark, root, YEARS_SCHEMA)
 
 

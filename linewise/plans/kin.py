@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linewise.operators.aggregates import count_by_key
 from linewise.operators.closure import ancestors
 from linewise.operators.joins import hot_keys, salted_join, two_hop_join
+from linewise.operators.ordering import repeat_rows
 from linewise.operators.parsing import parse_edges, quarantine_edges
 from linewise.operators.sets import mirror_edges
 from linewise.session import checkpointed
@@ -45,16 +46,21 @@ def kin_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mirror_edges(_edges(spark, tables_dir))
 
 
-def grandparents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per two-edge path: ``grandchild, grandparent``.
+def grandparent_paths(lines: DataFrame) -> DataFrame:
+    """One row per two-edge path in any DataFrame of ``child parent`` lines: ``grandchild, grandparent``.
 
-    Parents with a very large share of all child edges are detected from a
-    sample and their paths salted over several tasks.
+    The paths of parents with very many children are spread over several tasks, by all
+    columns that ``lines`` has.
     """
-    edges = _edges(spark, tables_dir)
+    edges = parse_edges(lines, keep=[c for c in lines.columns if c != "line"])
     return two_hop_join(edges, hot=hot_keys(edges, "parent"))
 
 
+def grandparents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per two-edge path: ``grandchild, grandparent``."""
+    return grandparent_paths(_lines(spark, tables_dir).select("path", "byte_offset", "line"))
+
+
 def _edge_runs(edges: DataFrame) -> DataFrame:
     """Repeated edges collapsed: ``child, parent, n``."""
     return count_by_key(edges, ["child", "parent"])
@@ -96,11 +102,7 @@ def great_grandparents(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = _edge_runs(edges).select(F.col("child").alias("_mid"), F.col("parent").alias("_to"), F.col("n").alias("_n3"))
     joined = salted_join(pairs, runs, "grandparent", "_mid", hot_keys(pairs, "grandparent"))
     triples = joined.groupBy("grandchild", "_to").agg(F.sum(F.col("paths") * F.col("_n3")).alias("_paths"))
-    return triples.select(
-        F.col("grandchild").alias("great_grandchild"),
-        F.col("_to").alias("great_grandparent"),
-        F.explode(F.sequence(F.lit(1), F.col("_paths"))).alias("_copy"),
-    ).drop("_copy")
+    return repeat_rows(triples.select(F.col("grandchild").alias("great_grandchild"), F.col("_to").alias("great_grandparent"), "_paths"), "_paths")
 
 
 def all_ancestors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,8 +114,8 @@ def run_grandparents(spark: SparkSession, tables_dir: str, output_path: str, qua
     """Write ``grandchild<TAB>grandparent`` lines; malformed edge lines go to a quarantine."""
     if quarantine_path:
         write_tsv(kin_edge_quarantine(spark, tables_dir), quarantine_path,
-                  ["path", "byte_offset", "line"], mode="overwrite")
-    write_tsv(grandparents(spark, tables_dir), output_path, ["grandchild", "grandparent"], mode="overwrite")
+                  ["path", "byte_offset", "line"], "overwrite", [tables_dir])
+    write_tsv(grandparents(spark, tables_dir), output_path, ["grandchild", "grandparent"], "overwrite", [tables_dir])
 
 
 # ------------------------------------------------------------ reference SQL

@@ -28,7 +28,12 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    addresses, factories = plant_records(_lines(spark, tables_dir).select("line"))
+    return _records_of(_lines(spark, tables_dir).select("path", "byte_offset", "line"))
+
+
+def _records_of(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Address and factory records with all other columns of ``lines``, which tell copies apart."""
+    addresses, factories = plant_records(lines, keep_cols=[c for c in lines.columns if c != "line"])
     return (
         addresses.withColumnRenamed("name", "addressname"),
         factories.withColumnRenamed("name", "factoryname"),
@@ -61,10 +66,15 @@ def join_factory_addresses(addresses: DataFrame, factories: DataFrame) -> DataFr
     return lookup_join(factories, resolve_addresses(addresses), "id", ["addressname"], "", hot=hot_keys(factories, "id"))
 
 
+def factory_address_records(lines: DataFrame) -> DataFrame:
+    """``id, factoryname, addressname``: one row per factory record in any DataFrame of plant lines."""
+    addresses, factories = _records_of(lines)
+    return join_factory_addresses(addresses, factories).select("id", "factoryname", "addressname")
+
+
 def factory_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``id, factoryname, addressname``: one row per factory record."""
-    addresses, factories = _records(spark, tables_dir)
-    return join_factory_addresses(addresses, factories)
+    return factory_address_records(_lines(spark, tables_dir).select("path", "byte_offset", "line"))
 
 
 def factory_address_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,13 +132,13 @@ def factories_per_address(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_factory_addresses(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Write ``id<TAB>factoryname<TAB>addressname`` lines, replacing earlier output."""
-    write_tsv(factory_addresses(spark, tables_dir), output_path, ["id", "factoryname", "addressname"], mode="overwrite")
+    write_tsv(factory_addresses(spark, tables_dir), output_path, ["id", "factoryname", "addressname"], "overwrite", [tables_dir])
 
 
 def run_factory_address_report(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Write the grouped report as text lines in report order, replacing earlier output."""
     report = factory_address_report(spark, tables_dir)
-    write_lines(report.select("line"), output_path, mode="overwrite")
+    write_lines(report.select("line"), output_path, "overwrite", [tables_dir])
 
 
 # ------------------------------------------------------------ reference SQL

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from linewise.functions.parsing import MISSING_TEMPERATURE, weather_fields
 from linewise.operators.aggregates import max_by_key
-from linewise.operators.ordering import sample_cuts
 from linewise.operators.parsing import parse_weather, quarantine_weather, strict_valid_readings, valid_readings
 from linewise.operators.running import max_before
-from linewise.session import checkpointed, shuffle_partitions
-from linewise.sources.lines import read_line_table, write_tsv
+from linewise.session import checkpointed
+from linewise.sources.lines import read_line_table, replace_output, write_tsv
 
 TABLE = "weather_lines"
 
@@ -47,9 +46,14 @@ def yearly_maxima(readings: DataFrame) -> DataFrame:
     return max_by_key(readings, "year", "temperature", "max_temperature")
 
 
+def yearly_maxima_of_lines(lines: DataFrame) -> DataFrame:
+    """Highest valid temperature per year in any DataFrame of weather lines: ``year, max_temperature``."""
+    return yearly_maxima(valid_readings(lines, keep=()))
+
+
 def yearly_max_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest valid temperature per year: ``year, max_temperature``."""
-    return yearly_maxima(valid_readings(_lines(spark, tables_dir).select("line"), keep=()))
+    return yearly_maxima_of_lines(_lines(spark, tables_dir).select("line"))
 
 
 def yearly_max_temperature_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,14 +119,13 @@ def late_weather_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     # distinct (file, year) pairs with a hash aggregate first leaves only a
     # few rows per file to sort.
     file_years = lines.groupBy("path", w.year.alias("year")).agg(F.min("received_at").alias("received_at"))
-    # One row per file: checkpointed once, so the cut-point sample and both
-    # branches below read this small table instead of rescanning every line.
+    # One row per file: checkpointed once, so both branches below
+    # read this small table instead of rescanning every line.
     files = file_years.groupBy("path").agg(
         F.min("received_at").alias("received_at"), F.min("year").alias("file_year")
     )
     files = checkpointed(files)
-    cuts = sample_cuts(files, "received_at", shuffle_partitions(spark))
-    before = max_before(files, "received_at", "file_year", cuts, "max_year_before")
+    before = max_before(files, "received_at", "file_year", "max_year_before")
     return (
         files.join(before, "received_at")
         .where(F.col("max_year_before") > F.col("file_year"))
@@ -138,7 +141,7 @@ def run_typed_weather_readings(spark: SparkSession, tables_dir: str, output_path
     (``year`` stays text) are kept exactly.
     """
     readings = typed_weather_readings(spark, tables_dir)
-    readings.sortWithinPartitions("year", "station").write.mode("overwrite").parquet(output_path)
+    replace_output(readings.sortWithinPartitions("year", "station"), output_path, "parquet", [tables_dir])
 
 
 def run_yearly_max_temperature(
@@ -147,8 +150,8 @@ def run_yearly_max_temperature(
     """Write ``year<TAB>max_temperature`` lines; malformed lines go to a quarantine."""
     if quarantine_path:
         write_tsv(weather_line_quarantine(spark, tables_dir), quarantine_path,
-                  ["path", "byte_offset", "reason", "line"], mode="overwrite")
-    write_tsv(yearly_max_temperature(spark, tables_dir), output_path, ["year", "max_temperature"], mode="overwrite")
+                  ["path", "byte_offset", "reason", "line"], "overwrite", [tables_dir])
+    write_tsv(yearly_max_temperature(spark, tables_dir), output_path, ["year", "max_temperature"], "overwrite", [tables_dir])
 
 
 # ------------------------------------------------------------ reference SQL

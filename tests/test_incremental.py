@@ -74,3 +74,24 @@ def test_backfill_keeps_files_whole_when_rows_disagree_on_arrival(spark, tmp_pat
     incremental.backfill(spark, lines, root, incremental.upsert_word_counts, runs=3)
     got = {(r.word, r.n) for r in incremental.stored_table(spark, root, incremental.WORDS_SCHEMA).collect()}
     assert got == {("x", 4), ("y", 2), ("z", 1), ("w", 1)}
+
+
+def test_stopped_and_racing_runs(spark, tmp_path):
+    import pytest
+
+    from linewise.sources.store import Commit, commits, publish
+
+    root = str(tmp_path / "store")
+    batch = lambda path, line: spark.createDataFrame([(path, line)], "path string, line string")
+    incremental.upsert_word_counts(spark, batch("a", "x"), root)
+    # stopped while writing its data, and while writing its marker
+    spark.createDataFrame([("x", 99)], incremental.WORDS_SCHEMA).write.parquet(f"{root}/data/stopped/table")
+    (tmp_path / "store" / "_commits" / ".stopped").write_text("1\tstop")
+    incremental.upsert_word_counts(spark, batch("b", "x y"), root)
+    # two runs that both started from the last version
+    last = latest_commit(spark, root)
+    with pytest.raises(RuntimeError):
+        publish(spark, root, Commit(last.version, "slower"))
+    assert commits(spark, root)[-1] == last
+    got = {(r.word, r.n) for r in incremental.stored_table(spark, root, incremental.WORDS_SCHEMA).collect()}
+    assert got == {("x", 2), ("y", 1)}

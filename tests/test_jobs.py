@@ -1,4 +1,4 @@
-"""The jobs on small tables built here, including the classic sample inputs and odd rows."""
+"""The jobs on small tables built here, including odd rows."""
 
 import collections
 import os
@@ -18,9 +18,9 @@ def folder(tmp_path):
 
 def test_word_count_sample(spark, folder):
     write_table(spark, folder, "text_lines",
-                {"a.txt": ["hello world ", "hello there", "hello hello", "", "there"]}, received={})
+                {"a.txt": ["oak elm ", " oak", "", "fir\toak  elm"], "b.txt": ["Oak", "elm."]}, received={})
     got = {(r.word, r.n) for r in text.word_count(spark, folder).collect()}
-    assert got == {("there", 2), ("hello", 4), ("world", 1)}
+    assert got == {("oak", 3), ("elm", 2), ("fir", 1), ("Oak", 1), ("elm.", 1)}
     assert {(r.word, r.n) for r in text.merged_word_counts(spark, folder).collect()} == got
 
 
@@ -30,16 +30,15 @@ def test_sorted_word_count_is_byte_order(spark, folder):
 
 
 def test_deduplicate_sample_and_exactness(spark, folder):
-    days = ["04-26 a", "04-26 a", "04-26 c", "04-27 b", "04-27 c", "04-27 c", "04-28 a", "04-28 a", "04-28 c"]
-    one = [f"{y}-{d}" for y in (2017, 2018) for d in days]
-    write_table(spark, folder, "log_lines", {"test.txt": one, "test1.txt": one, "odd.txt": ["x", "x ", "", "X", "x"]},
+    one = [f"door {n % 7} open" for n in range(20)]
+    write_table(spark, folder, "log_lines", {"north.txt": one, "south.txt": one[::-1], "odd.txt": ["x", "x ", "", "X", "x"]},
                 received={})
     got = [r.line for r in lines.deduplicate_lines(spark, folder).collect()]
-    assert len(got) == 12 + 4 and len(set(got)) == len(got)
+    assert len(got) == 7 + 4 and len(set(got)) == len(got)
     ordered = [r.line for r in lines.sorted_distinct_lines(spark, folder).collect()]
     assert ordered[0] == "" and ordered == sorted(got, key=lambda s: s.encode())
     numbered = lines.numbered_distinct_lines(spark, folder).orderBy("position").collect()
-    assert [r.position for r in numbered] == list(range(1, 17))
+    assert [r.position for r in numbered] == list(range(1, 12))
     assert [r.line for r in numbered] == ordered
 
 
@@ -129,20 +128,17 @@ def test_all_ancestors_on_generated_tree(spark, data_root):
     assert got == _brute_ancestors(pairs)
 
 
-PLANT_FACTORIES = ["factoryname addressed", "Beijing Red Star 1", "Shenzhen Thunder 3", "Guangzhou Honda 2",
-                   "Beijing Rising 1", "Guangzhou Development Bank 2", "Tencent 3", "Bank of Beijing 1"]
-PLANT_ADDRESSES = ["addressID addressname", "1 Beijing", "2 Guangzhou", "3 Shenzhen", "4 Xian"]
-
-
-def test_factory_addresses_sample_and_report(spark, folder):
-    write_table(spark, folder, "plant_lines", {"f.txt": PLANT_FACTORIES, "a.txt": PLANT_ADDRESSES})
+def test_factory_addresses_and_report(spark, folder):
+    write_table(spark, folder, "plant_lines", {
+        "f.txt": ["factoryname addressed", "Mill 20", "North Yard 7", "Ash and Sons 7", "Kiln 5"],
+        "a.txt": ["addressID addressname", "7 Harbour Road", "20 Hill", "31 Quay"]})
     got = sorted(tuple(r) for r in plants.factory_addresses(spark, folder).collect())
-    assert len(got) == 7 and ("3", "Tencent", "Shenzhen") in got
-    report = [(r.id, r.is_header, r.line) for r in plants.factory_address_report(spark, folder).collect()]
-    assert len(report) == 11
-    assert report[0] == ("1", True, "factoryname\taddressname")
-    assert report[1] == ("1", False, "Bank of Beijing\tBeijing")
-    assert report[-1] == ("4", True, "factoryname\taddressname")
+    assert got == [("20", "Mill", "Hill"), ("5", "Kiln", ""), ("7", "Ash and Sons", "Harbour Road"), ("7", "North Yard", "Harbour Road")]
+    report = [tuple(r) for r in plants.factory_address_report(spark, folder).collect()]
+    header = "factoryname\taddressname"
+    assert report == [
+        ("20", True, header), ("20", False, "Mill\tHill"), ("31", True, header), ("5", True, header), ("5", False, "Kiln\t"),
+        ("7", True, header), ("7", False, "Ash and Sons\tHarbour Road"), ("7", False, "North Yard\tHarbour Road")]
 
 
 def test_lookup_rules(spark, folder):
@@ -198,7 +194,7 @@ def test_late_weather_files(spark, folder):
     assert got == {"w/1901.txt": ("1901", "1903"), "w/1902.txt": ("1902", "1903")}
 
 
-def test_grandparents_with_a_hub_holding_a_third_of_edges(spark, folder):
+def test_grandparents_with_a_hub_holding_a_third_of_edges(spark, folder, monkeypatch):
     from linewise.operators.joins import hot_keys
 
     hub_children = [f"c{i} Hub" for i in range(400)]
@@ -206,7 +202,8 @@ def test_grandparents_with_a_hub_holding_a_third_of_edges(spark, folder):
     lines_ = hub_children + ["Hub Gp1", "Hub Gp2", "Hub Gp1"] + others + [f"q{i} r{i % 5}" for i in range(37)]
     write_table(spark, folder, "kin_edges", {"t.txt": lines_})
     edges = [tuple(line.split(" ")) for line in lines_]
-    assert "Hub" in hot_keys(kin._edges(spark, folder), "parent")
+    assert hot_keys(kin._edges(spark, folder), "parent", task_rows=100) == {"Hub": 4}
+    monkeypatch.setattr("linewise.plans.kin.hot_keys", lambda df, key: hot_keys(df, key, task_rows=100))
     got = collections.Counter((r.grandchild, r.grandparent) for r in kin.grandparents(spark, folder).collect())
     expected = collections.Counter((a, d) for a, b in edges for c, d in edges if b == c)
     assert got == expected and got[("c7", "Gp1")] == 2
@@ -219,12 +216,12 @@ def test_grandparents_with_a_hub_holding_a_third_of_edges(spark, folder):
 def test_word_count_job_on_text_folders(spark, tmp_path):
     corpus = tmp_path / "corpus" / "nested"
     corpus.mkdir(parents=True)
-    (corpus / "a.txt").write_text("hello world \nhello there\n\nhello\x0bhello\n", encoding="utf-8")
-    (tmp_path / "corpus" / "b.txt").write_text("there", encoding="utf-8")
+    (corpus / "a.txt").write_text("reed moss \nreed fern\n\nreed\x0breed\n", encoding="utf-8")
+    (tmp_path / "corpus" / "b.txt").write_text("fern", encoding="utf-8")
     out = str(tmp_path / "out")
     text.run_word_count(spark, str(tmp_path / "corpus"), out)
     got = {(r.word, r.n) for r in text.read_word_counts(spark, out).collect()}
-    assert got == {("hello", 2), ("world", 1), ("there", 2), ("hello\x0bhello", 1)}
+    assert got == {("reed", 2), ("moss", 1), ("fern", 2), ("reed\x0breed", 1)}
     text.run_word_count(spark, str(tmp_path / "corpus"), out)
     assert {(r.word, r.n) for r in text.read_word_counts(spark, out).collect()} == got
     with pytest.raises(ValueError):
@@ -241,3 +238,27 @@ def test_strict_write_never_replaces(spark, folder, tmp_path):
         text.run_word_count_strict_write(spark, folder, out)
     assert sorted(os.listdir(out)) == before
     assert {(r.word, r.n) for r in text.read_word_counts(spark, out).collect()} == {("a", 2), ("b", 1)}
+
+
+def test_jobs_read_text_folders(spark, tmp_path):
+    from linewise.__main__ import main
+
+    texts = {
+        "word_count": (["b a", "a"], ["a\t2", "b\t1"]), "deduplicate_lines": (["x", "x ", "x"], ["x", "x "]),
+        "numbered_sort": (["7", "-1", "no", "7"], ["1\t-1", "2\t7", "3\t7"]), "grandparents": (["a b", "b c"], ["a\tc"]),
+        "factory_addresses": (["Mill 3", "3 Hill", "Kiln 4"], ["3\tMill\tHill", "4\tKiln\t"]),
+        "yearly_max_temperature": ([weather_line(1901, "+0100", "1"), weather_line(1901, "+0050", "1")], ["1901\t100"]),
+    }
+    for job, (given, expected) in texts.items():
+        source, out = tmp_path / job / "nested", tmp_path / f"{job}-out"
+        source.mkdir(parents=True)
+        (source / "a.txt").write_text("\n".join(given[:1]) + "\n", encoding="utf-8")
+        (tmp_path / job / "b.txt").write_text("\n".join(given[1:]), encoding="utf-8")
+        main(["text", job, "--input", str(tmp_path / job), "--output", str(out)])
+        written = [line for part in sorted(out.glob("part-*")) for line in part.read_text(encoding="utf-8").splitlines()]
+        assert sorted(written) == expected
+
+
+def test_round_trip_keeps_carriage_returns(spark, folder):
+    write_table(spark, folder, "log_lines", {"a.log": ["x\ry", "z\r", "", "w"]}, received={})
+    assert sorted(r.line for r in lines.lines_round_trip(spark, folder).collect()) == ["", "w", "x\ry", "z\r"]

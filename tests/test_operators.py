@@ -9,19 +9,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from linewise.operators.joins import hot_keys, lookup_join, salted_join
-from linewise.operators.ordering import dense_number, number_rows, range_bucket
+from linewise.operators.ordering import dense_number, number_rows, repeat_rows
 from linewise.catalog import JOBS
 from linewise.plans import lines, numbers, text, weather
-from linewise.sources.lines import read_directory, write_lines, write_tsv
+from linewise.sources.lines import read_directory, replace_output, write_lines, write_tsv
 
 
-def test_range_bucket_is_bisect_right(spark):
-    import bisect
+def test_ranges_stay_even_behind_a_long_common_prefix(spark):
+    from linewise.operators.ordering import in_ranges
 
-    cuts = [-5, 0, 3, 10, 11, 50]
-    df = spark.createDataFrame([(v,) for v in range(-10, 60)], "v int")
-    got = [(r.v, r.b) for r in df.select("v", range_bucket(F.col("v"), cuts).alias("b")).collect()]
-    assert all(b == bisect.bisect_right(cuts, v) for v, b in got)
+    rows = spark.range(40_000).select(F.concat(F.lit("p" * 100), F.col("id").cast("string")).alias("line")).repartition(5)
+    ranged = in_ranges(rows, "line", 8)
+    sizes = [r[0] for r in ranged.groupBy("_bucket").agg(F.count("*")).select("count(1)").collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * 40_000 / 8
+    bounds = ranged.groupBy("_bucket").agg(F.min("line").alias("low"), F.max("line").alias("high")).orderBy("_bucket").collect()
+    assert all(one.high < other.low for one, other in zip(bounds, bounds[1:]))
 
 
 @pytest.mark.parametrize("partitions", [1, 4, 17])
@@ -48,22 +50,22 @@ def test_dense_number_strings(spark):
 
 
 def test_salted_join_equals_plain_join(spark):
-    left = spark.createDataFrame([(k, i) for i in range(300) for k in (["hub"] if i % 3 else ["x", "y"])], "k string, i int")
-    right = spark.createDataFrame([("hub", "p1"), ("hub", "p2"), ("x", "q"), ("z", "r")], "k2 string, v string")
-    hot = hot_keys(left, "k", min_share=0.4)
-    assert "hub" in hot and len(hot) <= 2
-    salted = collections.Counter(tuple(r) for r in salted_join(left, right, "k", "k2", hot, salts=4).collect())
-    plain = collections.Counter(tuple(r) for r in left.join(right, left.k == right.k2).collect())
-    assert salted == plain
-    outer = collections.Counter(tuple(r) for r in salted_join(left, right, "k", "k2", hot, salts=4, how="left").collect())
-    assert outer == collections.Counter(tuple(r) for r in left.join(right, left.k == right.k2, "left").collect())
+    left = spark.createDataFrame([(k, i) for i in range(300) for k in (["hub"] if i % 3 else ["x", "y"])] + [(None, 1)], "k string, i int")
+    right = spark.createDataFrame([("hub", "p1"), ("hub", "p2"), ("x", "q"), ("z", "r"), (None, "s")], "k2 string, v string")
+    hot = hot_keys(left, "k", task_rows=110)
+    assert hot == {"hub": 2}
+    for how in ("inner", "left"):
+        salted = salted_join(left, right, "k", "k2", hot, how=how)
+        assert salted.columns == ["k", "i", "k2", "v"]
+        plain = collections.Counter(tuple(r) for r in left.join(right, left.k == right.k2, how).collect())
+        assert collections.Counter(tuple(r) for r in salted.collect()) == plain
 
 
 def test_lookup_join_with_hot_keys(spark):
     facts = spark.createDataFrame([("1", f"f{i}") for i in range(50)] + [("2", "g"), (None, "n"), ("9", "h")],
                                   "id string, factoryname string")
     dims = spark.createDataFrame([("1", "Oslo"), ("2", "Rome")], "id string, addressname string")
-    got = collections.Counter(tuple(r) for r in lookup_join(facts, dims, "id", ["addressname"], "", hot=["1"]).collect())
+    got = collections.Counter(tuple(r) for r in lookup_join(facts, dims, "id", ["addressname"], "", hot={"1": 4}).collect())
     assert got[("1", "f3", "Oslo")] == 1 and got[("2", "g", "Rome")] == 1
     assert got[(None, "n", "")] == 1 and got[("9", "h", "")] == 1 and sum(got.values()) == 53
 
@@ -110,10 +112,39 @@ def test_writers(spark, tmp_path):
     assert sorted(r.line for r in read_directory(spark, target).collect()) == ["a\t1", "b\t"]
     write_tsv(df.limit(1), target, ["w"], mode="overwrite")
     assert [r.line for r in read_directory(spark, target).collect()] == ["a"]
-    source = read_directory(spark, target)
+
+
+@pytest.mark.parametrize("form", ["{}", "file:{}", "file://{}/", "{}/./", "{}/../in put", "relative"])
+@pytest.mark.parametrize("kind", ["text", "parquet"])
+def test_output_never_replaces_input(spark, tmp_path, monkeypatch, form, kind):
+    source = tmp_path / "in put"
+    source.mkdir()
+    (source / "a.txt").write_text("x")
+    monkeypatch.chdir(tmp_path)
+    # Spark's own working folder is fixed, so a relative path is given from there.
+    own = os.path.relpath(source, spark.sparkContext._jvm.java.lang.System.getProperty("user.dir"))
+    target = own if form == "relative" else form.format(source)
+    lines = read_directory(spark, str(source)).checkpoint()
     with pytest.raises(ValueError):
-        write_lines(source, target, mode="overwrite")
-    assert [r.line for r in read_directory(spark, target).collect()] == ["a"]
+        replace_output(lines, target, kind, [str(source)])
+    with pytest.raises(ValueError):
+        replace_output(lines, str(tmp_path), kind, [str(source)])
+    assert (source / "a.txt").read_text() == "x" and os.listdir(tmp_path) == ["in put"]
+
+
+def test_failed_job_keeps_earlier_output(spark, tmp_path):
+    target = str(tmp_path / "out")
+    write_lines(spark.createDataFrame([("old",)], "line string"), target)
+    broken = spark.range(1).select(F.raise_error(F.lit("broken on purpose")).cast("string").alias("line"))
+    with pytest.raises(Exception):
+        write_lines(broken, target, mode="overwrite")
+    assert [r.line for r in read_directory(spark, target).collect()] == ["old"]
+
+
+def test_repeat_rows_in_small_steps(spark):
+    rows = spark.createDataFrame([("a", 7), ("b", 0), ("c", 1), ("d", 6)], "k string, n long")
+    got = collections.Counter(r.k for r in repeat_rows(rows, "n", cell_rows=3).collect())
+    assert got == {"a": 7, "c": 1, "d": 6}
 
 
 def test_sorted_output_files_keep_order(spark, sf001, tmp_path):
@@ -150,22 +181,8 @@ def test_scans_prune_columns(spark, sf001):
     assert "ReadSchema: struct<line:string>" in plan
 
 
-@pytest.mark.parametrize("count", [0, 1, 31, 33, 1000, 4097])
-def test_with_range_bucket_matches_bisect(spark, count):
-    import bisect
-
-    from linewise.operators.ordering import with_range_bucket
-
-    rng = random.Random(count)
-    cuts = sorted(rng.sample(range(-10**6, 10**6), count))
-    values = [rng.randint(-10**6 - 5, 10**6 + 5) for _ in range(3000)] + cuts[:50] + [-10**7, 10**7]
-    df = spark.createDataFrame([(v,) for v in values], "v int")
-    got = [(r.v, r.b) for r in with_range_bucket(df, "v", cuts, "b").collect()]
-    assert all(b == bisect.bisect_right(cuts, v) for v, b in got)
-
-
 def test_salting_spreads_identical_copies(spark):
-    left = spark.createDataFrame([("hub", "same")] * 400 + [("x", "other")], "k string, v string")
+    left = spark.createDataFrame([("hub", "same", i) for i in range(400)] + [("x", "other", 0)], "k string, v string, byte_offset int")
     right = spark.createDataFrame([("hub", "p")], "k2 string, w string")
     # Force a shuffle join and keep its partitions apart, as at scale.
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -174,7 +191,7 @@ def test_salting_spreads_identical_copies(spark):
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
-        joined = salted_join(left, right, "k", "k2", ["hub"], salts=8)
+        joined = salted_join(left, right, "k", "k2", {"hub": 8})
         per_task = [n for n in joined.rdd.glom().map(len).collect() if n]
     finally:
         for k, v in saved.items():

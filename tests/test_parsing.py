@@ -120,16 +120,16 @@ def test_generic_layouts(lines_df):
     )
 
     df = lines_df(["a,b,c", "a,,b,,", "a", "x,y"])
-    assert [tuple(r) for r in parse_delimited(df, "line", ["p", "q"], sep=",").collect()] == [
+    assert [tuple(r) for r in parse_delimited(df, "line", ["p", "q"], sep=",", on_error="drop").collect()] == [
         ("a", "b"), ("a", ""), ("x", "y")]
     with pytest.raises((CapturedException, PySparkException)):
-        parse_delimited(df, "line", ["p", "q"], sep=",", on_error="fail").collect()
+        parse_delimited(df, "line", ["p", "q"], sep=",").collect()
     fixed = lines_df(["ab+012", "cd-007x", "ef 012", "gh"])
-    got = [tuple(r) for r in parse_fixed_width(fixed, "line", [("k", 0, 2, "string"), ("v", 2, 4, "int")]).collect()]
+    got = [tuple(r) for r in parse_fixed_width(fixed, "line", [("k", 0, 2, "string"), ("v", 2, 4, "int")], on_error="drop").collect()]
     assert got == [("ab", 12), ("cd", -7)]
     keyed = lines_df(["12 Oslo ", "Acme 12", "3M Corp 1", "12"])
-    assert [tuple(r) for r in parse_keyed_names(keyed, "line", "start").collect()] == [("12", "Oslo")]
-    assert [tuple(r) for r in parse_keyed_names(keyed, "line", "end").collect()] == [("12", "Acme"), ("1", "3M Corp")]
+    assert [tuple(r) for r in parse_keyed_names(keyed, "line", "start", on_error="drop").collect()] == [("12", "Oslo")]
+    assert [tuple(r) for r in parse_keyed_names(keyed, "line", "end", on_error="drop").collect()] == [("12", "Acme"), ("1", "3M Corp")]
     routed = route_records(keyed, {"lead": F.col("line").rlike("^[0-9]"), "tail": F.col("line").rlike("[0-9]$")})
     assert sorted((r.line, r.route) for r in routed.collect()) == [
         ("12", "lead"), ("12", "tail"), ("12 Oslo ", "lead"), ("3M Corp 1", "lead"), ("3M Corp 1", "tail"),
