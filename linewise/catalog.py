@@ -65,3 +65,14 @@ JOBS: dict[str, Job] = {
     "yearly_max_upsert": incremental.yearly_max_upsert,
     "distinct_lines_incremental": incremental.distinct_lines_incremental,
 }
+
+
+#: Jobs that also take any DataFrame of lines, such as a folder of text files.
+LINE_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "word_count": text.count_words,
+    "deduplicate_lines": lines.distinct_lines,
+    "numbered_sort": numbers.number_values,
+    "grandparents": kin.grandparent_paths,
+    "factory_addresses": plants.factory_address_records,
+    "yearly_max_temperature": weather.yearly_maxima_of_lines,
+}

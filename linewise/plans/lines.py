@@ -13,7 +13,7 @@ from linewise.operators.aggregates import count_by_key, distinct_records, freque
 from linewise.operators.ordering import dense_number, sort_by_key
 from linewise.operators.sets import union_distinct
 from linewise.session import fresh_folder
-from linewise.sources.lines import read_directory, read_line_table, write_lines
+from linewise.sources.lines import read_directory, read_line_table, read_lines, write_lines
 
 TABLE = "log_lines"
 
@@ -22,9 +22,14 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_line_table(spark, tables_dir, TABLE)
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct line of any DataFrame of lines once: ``line``."""
+    return distinct_records(lines.select("line"))
+
+
 def deduplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct line once: ``line``."""
-    return distinct_records(_lines(spark, tables_dir).select("line"))
+    return distinct_lines(_lines(spark, tables_dir))
 
 
 def line_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,17 +85,17 @@ def lines_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the log lines as a fresh directory of text files and read it back: ``line``."""
     target = fresh_folder(spark, "round-trip")
     write_line_files(_lines(spark, tables_dir).select("path", "byte_offset", "line"), target)
-    return read_directory(spark, target)
+    return read_lines(spark, target, separator="\n")
 
 
 def run_deduplicate_lines(spark: SparkSession, input_dir: str, output_path: str) -> None:
     """Distinct lines of every text file under ``input_dir``, replacing earlier output."""
-    write_lines(distinct_records(read_directory(spark, input_dir)), output_path, mode="overwrite")
+    write_lines(distinct_records(read_directory(spark, input_dir)), output_path, "overwrite", [input_dir])
 
 
 def run_sorted_distinct_lines(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Write distinct lines in byte order; files in name order hold rows in order."""
-    write_lines(sorted_distinct_lines(spark, tables_dir), output_path, mode="overwrite")
+    write_lines(sorted_distinct_lines(spark, tables_dir), output_path, "overwrite", [tables_dir])
 
 
 # ------------------------------------------------------------ reference SQL

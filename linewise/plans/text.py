@@ -91,12 +91,12 @@ def run_word_count(spark: SparkSession, input_dir: str, output_path: str, replac
     when ``output_path`` exists.
     """
     counts = count_words(read_directory(spark, input_dir))
-    write_tsv(counts, output_path, ["word", "n"], mode="overwrite" if replace else "errorifexists")
+    write_tsv(counts, output_path, ["word", "n"], "overwrite" if replace else "errorifexists", [input_dir])
 
 
 def run_sorted_word_count(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Write the sorted word count; part files in name order hold rows in order."""
-    write_tsv(sorted_word_count(spark, tables_dir), output_path, ["word", "n"], mode="overwrite")
+    write_tsv(sorted_word_count(spark, tables_dir), output_path, ["word", "n"], "overwrite", [tables_dir])
 
 
 def run_word_count_strict_write(spark: SparkSession, tables_dir: str, output_path: str) -> None:

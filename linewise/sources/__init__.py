@@ -2,10 +2,10 @@
 
 from linewise.sources.lines import (
     LINE_TABLE_COLUMNS,
-    overwrite_tsv,
     read_directory,
     read_line_table,
     read_lines,
+    replace_output,
     tsv_lines,
     write_lines,
     write_tsv,
@@ -13,10 +13,10 @@ from linewise.sources.lines import (
 
 __all__ = [
     "LINE_TABLE_COLUMNS",
-    "overwrite_tsv",
     "read_directory",
     "read_line_table",
     "read_lines",
+    "replace_output",
     "tsv_lines",
     "write_lines",
     "write_tsv",

@@ -11,6 +11,7 @@ header, one line per row, which is what the line jobs have always produced.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,9 +25,14 @@ def read_line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_lines(spark: SparkSession, uri: str) -> DataFrame:
-    """Read one text file (or a directory) as ``line`` rows; blank lines are kept."""
-    return spark.read.text(uri).withColumnRenamed("value", "line")
+def read_lines(spark: SparkSession, uri: str, separator: str | None = None) -> DataFrame:
+    """Read one text file or folder as ``line`` rows; blank lines are kept.
+
+    Lines end at LF, CR or CR LF, or only at ``separator`` if one is given, so that lines
+    which hold a carriage return come back whole.
+    """
+    reader = spark.read.option("lineSep", separator) if separator else spark.read
+    return reader.text(uri).withColumnRenamed("value", "line")
 
 
 def read_directory(spark: SparkSession, path: str, with_path: bool = False) -> DataFrame:
@@ -52,38 +58,59 @@ def tsv_lines(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
     return df.select(F.concat_ws("\t", *fields).alias("line"))
 
 
-def _refuse_own_input(df: DataFrame, path: str) -> None:
-    target = path.rstrip("/")
-    for source in df.inputFiles():
-        plain = source.split("://", 1)[-1] if "://" in source else source
-        plain_target = target.split("://", 1)[-1] if "://" in target else target
-        if plain == plain_target or plain.startswith(plain_target + "/"):
-            raise ValueError(f"output path {path} holds input of this job: {source}")
+def _qualified(spark: SparkSession, path: str):
+    """A path's file system, and the path with scheme and folder written out, whatever form it came in."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    given = jvm.org.apache.hadoop.fs.Path(path)
+    files = given.getFileSystem(conf)
+    return files, jvm.org.apache.hadoop.fs.Path(files.makeQualified(given).toUri().normalize())
+
+
+def holds_input(spark: SparkSession, path: str, inputs: Sequence[str]) -> str | None:
+    """The first of ``inputs`` that ``path`` is or contains, if any."""
+    target = _qualified(spark, path)[1].toString().rstrip("/") + "/"
+    return next((i for i in inputs if (_qualified(spark, i)[1].toString().rstrip("/") + "/").startswith(target)), None)
+
 
+def replace_output(df: DataFrame, path: str, kind: str, inputs: Sequence[str]) -> None:
+    """Write ``df`` as files of ``kind`` (``text`` or ``parquet``) in place of earlier output at ``path``.
 
-def write_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    Everything is written to a new folder beside ``path`` first, so a job that fails leaves
+    earlier output as it was.  Earlier output is not deleted but renamed, to ``path``
+    followed by ``.replaced-`` and a unique suffix.  Refuses a ``path`` that holds one of ``inputs``.
+    """
+    spark = df.sparkSession
+    if found := holds_input(spark, path, inputs):
+        raise ValueError(f"output path {path} holds input of this job: {found}")
+    files, target = _qualified(spark, path)
+    mark = uuid.uuid4().hex
+    fresh, old = target.suffix(f".new-{mark}"), target.suffix(f".replaced-{mark}")
+    df.write.format(kind).save(fresh.toString())
+    if files.exists(target) and not files.rename(target, old):
+        raise OSError(f"can't move earlier output {path} aside; the new output is in {fresh}")
+    if not files.rename(fresh, target):
+        raise OSError(f"can't move the new output {fresh} to {path}")
+
+
+def write_lines(df: DataFrame, path: str, mode: str = "errorifexists", inputs: Sequence[str] = ()) -> None:
     """Write a single string column as text files.
 
     ``mode`` is ``errorifexists`` (the default: fail, write nothing and leave
-    the existing output alone when ``path`` exists) or ``overwrite`` (replace
-    earlier output).  Overwriting refuses a target that holds any of the
-    job's own input files.  Part files are named in partition order, so an
-    ordered DataFrame reads back in order when its files are read by name.
+    the existing output alone when ``path`` exists) or ``overwrite`` (see
+    ``replace_output``; ``inputs`` are the folders the job reads).  Part files are named
+    in partition order, so an ordered DataFrame reads back in order when its files are
+    read by name.
     """
-    if mode not in ("errorifexists", "overwrite"):
-        raise ValueError(f"unsupported write mode: {mode}")
     if mode == "overwrite":
-        _refuse_own_input(df, path)
-    df.write.mode(mode).text(path)
+        replace_output(df, path, "text", inputs)
+    elif mode == "errorifexists":
+        df.write.mode(mode).text(path)
+    else:
+        raise ValueError(f"unsupported write mode: {mode}")
 
 
 def write_tsv(
-    df: DataFrame, path: str, cols: Sequence[str | Column], mode: str = "errorifexists"
+    df: DataFrame, path: str, cols: Sequence[str | Column], mode: str = "errorifexists", inputs: Sequence[str] = ()
 ) -> None:
     """Write ``cols`` as TAB-separated text lines (see ``write_lines``)."""
-    write_lines(tsv_lines(df, cols), path, mode)
-
-
-def overwrite_tsv(df: DataFrame, path: str, cols: Sequence[str | Column]) -> None:
-    """Replace earlier output at ``path`` with TAB-separated lines (refuses a folder holding the input)."""
-    write_tsv(df, path, cols, mode="overwrite")
+    write_lines(tsv_lines(df, cols), path, mode, inputs)

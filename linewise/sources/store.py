@@ -1,12 +1,12 @@
 """A stored table that jobs update run by run, with all-or-nothing commits.
 
-Each run writes its new state into a fresh folder under ``<root>/data/``;
-only then does it write a one-row commit marker ``<root>/_commits/<version>``
-naming that folder.  Readers take the highest committed version, so a run
-that stops part-way leaves the store exactly as it was, and two runs racing
-for the same version cannot both commit (the marker write fails when it
-already exists).  All reads and writes go through Spark's file sources, so
-the root may live on any shared file system.
+Each run writes its new state into a fresh folder under ``<root>/data/`` and only then
+publishes a marker file ``<root>/_commits/<version>`` naming that folder.  The marker is
+written under another name and renamed, so it appears whole or not at all, and a run that
+stops at any point leaves the store as it was and the next run free to go on.  Of two runs that
+started from the same version only one can publish the next; the other fails, and can be run again.
+That rests on a rename that doesn't replace existing files, as on HDFS; on a local disk the
+check before it leaves a moment in which both could pass.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +24,29 @@ class Commit:
     folder: str
 
 
+def _folder(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def publish(spark: SparkSession, root: str, commit: Commit) -> None:
+    """Make ``commit`` the next version; fails if another run was faster."""
+    files, folder = _folder(spark, f"{root}/_commits")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    draft, marker = path(folder, f".{commit.folder}"), path(folder, f"{commit.version:012d}")
+    stream = files.create(draft, False)
+    stream.write(bytearray(f"{commit.version}\t{commit.folder}\n".encode()))
+    stream.close()
+    if files.exists(marker) or not files.rename(draft, marker):
+        raise RuntimeError(f"another run has published version {commit.version} of {root}; run this one again")
+
+
 def commits(spark: SparkSession, root: str) -> list[Commit]:
     """All committed versions in order (one small marker row per run)."""
-    try:
-        markers = spark.read.option("recursiveFileLookup", "true").text(f"{root}/_commits")
-    except AnalysisException:
+    files, folder = _folder(spark, f"{root}/_commits")
+    if not files.exists(folder):
         return []
+    markers = spark.read.option("pathGlobFilter", "[0-9]*").text(f"{root}/_commits")
     parts = F.split("value", "\t")
     rows = markers.select(F.get(parts, 0).cast("long").alias("v"), F.get(parts, 1).alias("folder")).collect()
     return sorted(Commit(r["v"], r["folder"]) for r in rows)
@@ -68,7 +84,6 @@ def commit_parts(spark: SparkSession, root: str, previous: Commit | None, parts:
     folder = uuid.uuid4().hex
     for name, df in parts.items():
         df.write.mode("errorifexists").parquet(f"{root}/data/{folder}/{name}")
-    version = 0 if previous is None else previous.version + 1
-    marker = spark.createDataFrame([(f"{version}\t{folder}",)], "value string").coalesce(1)
-    marker.write.mode("errorifexists").text(f"{root}/_commits/{version:012d}")
-    return Commit(version, folder)
+    commit = Commit(0 if previous is None else previous.version + 1, folder)
+    publish(spark, root, commit)
+    return commit
