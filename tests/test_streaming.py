@@ -79,3 +79,44 @@ def test_factory_addresses_stream_emits_empty_address_after_the_watermark(spark,
     got = collections.Counter(tuple(r) for r in jobs.factory_addresses_result(spark, out).collect())
     assert got == collections.Counter({("1", "Acme", "Oslo"): 1, ("1", "Acme", "Rome"): 1,
                                        ("2", "Bolt", ""): 1, ("3", "Cog", ""): 1})
+    # A factory that lands long after its address still gets it, and so does one with no arrival time.
+    _land(spark, landing, {"f2.txt": ["Dye 1"]}, 28)
+    rows = [("f3.txt", 0, "Elm 3", None)]
+    spark.createDataFrame(rows, SCHEMA).write.mode("append").parquet(landing)
+    _run(jobs.start_factory_addresses(spark, landing, out, ck, wait="2 days"))
+    more = collections.Counter(tuple(r) for r in jobs.factory_addresses_result(spark, out).collect()) - got
+    assert more == collections.Counter({("1", "Dye", "Oslo"): 1, ("1", "Dye", "Rome"): 1, ("3", "Elm", "Kiev"): 1})
+
+
+def test_observation_days_in_any_time_zone(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(spark, landing, {"s.txt": [weather_line(1985, "+0010", "1", stamp="01100100"), weather_line(1985, "+0030", "1", stamp="01102300")]}, 1)
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            _run(jobs.start_station_daily_max(spark, landing, f"{out}-{zone[:3]}", str(tmp_path / zone[:3])))
+            rows = jobs.station_daily_max_open(spark, landing, f"{out}-{zone[:3]}").collect()
+            assert [(str(r.day), r.max_temperature) for r in rows] == [("1985-01-10", 30)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
+
+
+def test_damaged_results_raise(spark, tmp_path):
+    import pytest
+
+    assert jobs.word_count_result(spark, str(tmp_path / "none")).count() == 0
+    damaged = tmp_path / "out" / "batches" / "batch_id=0"
+    damaged.mkdir(parents=True)
+    (damaged / "part-0.parquet").write_text("not a Parquet file, for this test")
+    with pytest.raises(Exception):
+        jobs.word_count_result(spark, str(tmp_path / "out")).collect()
+
+
+def test_results_merge_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "MERGED_BATCHES", 2)
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "out", "ck"))
+    for day in range(1, 6):
+        _land(spark, landing, {f"{day}.txt": ["x", f"y{day}"]}, day)
+        _run(jobs.start_word_count(spark, landing, out, ck))
+    assert {(r.word, r.n) for r in jobs.word_count_result(spark, out).collect()} == {("x", 5), *((f"y{day}", 1) for day in range(1, 6))}
