@@ -69,7 +69,7 @@ def balanced_rates(sized: DataFrame, targets: DataFrame, most: int = MOST_COPIES
     spark = sized.sparkSession
     known = targets.toPandas()
     sources, target = known["source"].tolist(), known["target"].to_numpy()
-    tilt, low, high = np.zeros(len(target)), np.full(len(target), -60.0), np.full(len(target), np.log(most))
+    tilt, low, high = np.zeros(len(target)), np.full(len(target), -60.0), np.full(len(target), np.inf)
     for _ in range(steps):
         tilts = spark.createDataFrame([*zip(range(len(sources)), sources, tilt.tolist())], "at int, of string, tilt double")
         rate = F.exp("tilt")
@@ -82,7 +82,8 @@ def balanced_rates(sized: DataFrame, targets: DataFrame, most: int = MOST_COPIES
             break
         low, high = np.where(taken < target, tilt, low), np.where(taken > target, tilt, high)
         step = tilt - np.divide(taken - target, slope, out=np.full(len(tilt), np.inf), where=slope > 0)
-        tilt = np.where(wrong, np.where((step > low) & (step <= high), step, (low + high) / 2), tilt)
+        step = np.minimum(step, np.log(most))  # higher tilts take no more
+        tilt = np.where(wrong, np.where((step > low) & (step < high), step, (low + np.minimum(high, np.log(most))) / 2), tilt)
     return spark.createDataFrame([*zip(sources, known["source_size"].tolist(), target.tolist(), tilt.tolist())], "source string, source_size long, target double, tilt double")
 
 
