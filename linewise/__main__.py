@@ -4,8 +4,8 @@
     python -m linewise run JOB --tables DIR --output DIR [--keep-existing] [--parquet]
     python -m linewise text JOB --input TEXT_DIR --output DIR [--keep-existing] [--parquet]
 
-``run`` writes each row as TAB-separated fields (arrays joined by commas),
-replacing earlier output (which is renamed, not deleted) unless ``--keep-existing`` is given, in which case
+Both write each row as TAB-separated fields (arrays joined by commas).  Earlier output
+is replaced (renamed, not deleted) unless ``--keep-existing`` is given, in which case
 an existing output folder makes the job fail without writing.  Jobs that
 deliver ordered rows keep that order across the output files.
 """
