@@ -8,6 +8,7 @@ Parquet to the shared checkpoint folder and reads it again for the next stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linewise.llm import mixing, ngram_join, packing, quality_rules, substring_dedup
 from linewise.llm.tokenizing import vocabulary
@@ -26,8 +27,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take strings of 100 bytes that occurred before out of the texts."""
-    return substring_dedup.drop_repeats(docs)
+    """Take strings of 100 bytes that occurred before out of the texts, and count their characters again."""
+    cut = substring_dedup.drop_repeats(docs)
+    return cut.withColumn("n_chars", F.char_length("text").cast(cut.schema["n_chars"].dataType)) if "n_chars" in cut.columns else cut
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -166,9 +166,13 @@ def similar_documents(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> D
     path = fresh_folder(spark, "shingle-sets")
     shingle_sets(documents, blocks.text_size(documents), percent).write.parquet(path)
     sets = spark.read.parquet(path)
-    classes = sets.select("doc_id", "n", "node").join(similar_components(sets, percent), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    first = classes.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return classes.join(first, "component", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    smallest = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
+    nodes = checkpointed(smallest.join(similar_components(sets, percent), "node", "left").withColumn("component", F.coalesce("component", "node")))
+    # Written first, so that adaptive execution can split the joins where one component or set has very many rows.
+    ids = checkpointed(nodes.groupBy("component").agg(F.min("first").alias("component_id")))
+    named = checkpointed(nodes.join(ids, "component").select("node", "component_id"))
+    return sets.select("doc_id", F.col("n").alias("n_shingles"), "node").join(named, "node", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def without_similar(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
