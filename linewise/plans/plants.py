@@ -108,7 +108,7 @@ def plant_id_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def factories_without_address(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Factory records whose id has no address record: ``id, factoryname``."""
     addresses, factories = _records(spark, tables_dir)
-    return factories.join(addresses.select("id").distinct(), "id", "left_anti").select("id", "factoryname")
+    return factories.join(addresses.select("id"), "id", "left_anti").select("id", "factoryname")
 
 
 def conflicting_address_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

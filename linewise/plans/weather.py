@@ -20,6 +20,8 @@ from linewise.session import checkpointed
 from linewise.sources.lines import read_line_table, replace_output, write_tsv
 
 TABLE = "weather_lines"
+# Most rows of a table that is copied to every task.
+BROADCAST_ROWS = 100_000
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,8 +78,10 @@ def yearly_max_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings = _lines(spark, tables_dir).where(w.valid).select(
         w.year.alias("year"), w.temperature.alias("temperature"), w.station.alias("station"), "path", "byte_offset"
     )
-    maxima = yearly_maxima(readings).withColumnRenamed("max_temperature", "temperature")
-    return readings.join(maxima, ["year", "temperature"], "left_semi")
+    maxima = checkpointed(yearly_maxima(readings).withColumnRenamed("max_temperature", "temperature"))
+    # One row per year: sent to every task unless odd year fields have made it long.
+    small = maxima.count() <= BROADCAST_ROWS
+    return readings.join(F.broadcast(maxima) if small else maxima, ["year", "temperature"], "left_semi")
 
 
 def yearly_reading_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
