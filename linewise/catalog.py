@@ -20,6 +20,8 @@ JOBS: dict[str, Job] = {
     "word_file_frequency": text.word_file_frequency,
     "top_words": text.top_words,
     "approx_distinct_words": text.approx_distinct_words,
+    "adjacent_word_pairs": text.adjacent_word_pairs,
+    "file_key_terms": text.file_key_terms,
     "deduplicate_lines": lines.deduplicate_lines,
     "line_frequencies": lines.line_frequencies,
     "repeated_lines": lines.repeated_lines,
@@ -28,6 +30,8 @@ JOBS: dict[str, Job] = {
     "numbered_distinct_lines": lines.numbered_distinct_lines,
     "approx_distinct_lines": lines.approx_distinct_lines,
     "lines_round_trip": lines.lines_round_trip,
+    "log_line_quarantine": lines.log_line_quarantine,
+    "tag_activity_spells": lines.tag_activity_spells,
     "parsed_integers": numbers.parsed_integers,
     "number_line_quarantine": numbers.number_line_quarantine,
     "numbered_sort": numbers.numbered_sort,
@@ -61,6 +65,8 @@ JOBS: dict[str, Job] = {
     "yearly_reading_summary": weather.yearly_reading_summary,
     "approx_yearly_median_temperature": weather.approx_yearly_median_temperature,
     "late_weather_files": weather.late_weather_files,
+    "station_monthly_anomalies": weather.station_monthly_anomalies,
+    "station_record_highs": weather.station_record_highs,
     "word_count_upsert": incremental.word_count_upsert,
     "yearly_max_upsert": incremental.yearly_max_upsert,
     "distinct_lines_incremental": incremental.distinct_lines_incremental,

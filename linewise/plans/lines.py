@@ -6,7 +6,7 @@ and the empty line is a line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.operators.aggregates import count_by_key, distinct_records, frequent
@@ -16,6 +16,8 @@ from linewise.session import fresh_folder
 from linewise.sources.lines import read_directory, read_line_table, read_lines, write_lines
 
 TABLE = "log_lines"
+# An activity mark: a day, blanks or tabs, and a tag.
+MARK_PATTERN = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})[ \t]+([^ \t]+)"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,6 +90,33 @@ def lines_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lines(spark, target, separator="\n")
 
 
+def _mark(part: int) -> Column:
+    return F.regexp_extract("line", MARK_PATTERN, part)
+
+
+def _marked_day() -> Column:
+    """The day of a line that is an activity mark, null for any other line."""
+    day = _mark(1).try_cast("date")
+    return F.when(day >= F.lit("0001-01-01").cast("date"), day)
+
+
+def log_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that don't start with a calendar day and a tag: ``path, byte_offset, line``."""
+    return _lines(spark, tables_dir).where(_marked_day().isNull()).select("path", "byte_offset", "line")
+
+
+def tag_activity_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of days on which a tag was active: ``tag, first_day, last_day, n_days``.
+
+    Marks are reduced to distinct days per tag before they are put in order, so the most
+    active tag has no more rows than there are days.
+    """
+    days = _lines(spark, tables_dir).select(_mark(2).alias("tag"), _marked_day().alias("day")).where("day is not null").distinct()
+    number = F.row_number().over(Window.partitionBy("tag").orderBy("day"))
+    spells = days.withColumn("_run", F.unix_date("day") - number).groupBy("tag", "_run")
+    return spells.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("n_days")).drop("_run")
+
+
 def run_deduplicate_lines(spark: SparkSession, input_dir: str, output_path: str) -> None:
     """Distinct lines of every text file under ``input_dir``, replacing earlier output."""
     write_lines(distinct_records(read_directory(spark, input_dir)), output_path, "overwrite", [input_dir])
@@ -117,3 +146,18 @@ FROM (SELECT DISTINCT line FROM log_lines)
 ALL_LINES_SQL = "SELECT line FROM log_lines"
 
 UNION_DISTINCT_LINES_SQL = "SELECT line FROM log_lines UNION SELECT line FROM text_lines"
+
+_MARKS_CTE = r"""
+WITH marks AS (
+  SELECT *, regexp_extract(line, '\A([0-9]{4}-[0-9]{2}-[0-9]{2})[ \t]+([^ \t]+)', 2) AS tag,
+         TRY_CAST(regexp_extract(line, '\A([0-9]{4}-[0-9]{2}-[0-9]{2})[ \t]+([^ \t]+)', 1) AS DATE) AS day
+  FROM log_lines)
+"""
+
+LOG_LINE_QUARANTINE_SQL = _MARKS_CTE + "SELECT path, byte_offset, line FROM marks WHERE day IS NULL OR day < DATE '0001-01-01'"
+
+TAG_ACTIVITY_SPELLS_SQL = _MARKS_CTE + """
+, days AS (SELECT DISTINCT tag, day FROM marks WHERE day >= DATE '0001-01-01'),
+runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY tag ORDER BY day) AS INTEGER) AS run FROM days)
+SELECT tag, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS BIGINT) AS n_days FROM runs GROUP BY tag, run
+"""

@@ -6,13 +6,14 @@ form feed; tokens compare exactly (case, punctuation and Unicode form kept).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linewise.functions.text import tokens
 from linewise.operators.aggregates import count_by_key, sum_by_key
 from linewise.operators.ordering import sort_by_key
 from linewise.operators.parsing import tokenize, words
-from linewise.session import fresh_folder
+from linewise.session import checkpointed, fresh_folder
 from linewise.sources.lines import read_directory, read_line_table, write_tsv
 
 TABLE = "text_lines"
@@ -61,8 +62,7 @@ def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str, relative_sd: float = 0.0125) -> DataFrame:
     """Estimated number of distinct tokens (HyperLogLog++, about 1.2% standard error; 5% is about four of them)."""
-    tokens = words(_lines(spark, tables_dir).select("line"))
-    return tokens.agg(F.approx_count_distinct("word", rsd=relative_sd).cast("long").alias("distinct_words"))
+    return words(_lines(spark, tables_dir).select("line")).agg(F.approx_count_distinct("word", rsd=relative_sd).cast("long").alias("distinct_words"))
 
 
 def word_file_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,6 +83,37 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     return word_count(spark, tables_dir).orderBy(F.desc("n"), F.asc("word")).limit(k)
 
 
+def adjacent_word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which token follows which within a line: ``word, next_word, n, lift``.
+
+    ``lift`` says how many times more often the pair occurs than if tokens followed each
+    other by chance.  Pairs are counted and written once; the joins read that table, so
+    adaptive execution can split those of very frequent tokens.
+    """
+    found = _lines(spark, tables_dir).select(tokens("line").alias("_tokens")).select(F.explode(F.transform(
+        "_tokens", lambda word, i: F.struct(word.alias("word"), F.get("_tokens", i + 1).alias("next_word")))).alias("_pair"))
+    pairs = checkpointed(count_by_key(found.select("_pair.*").where("next_word is not null"), ["word", "next_word"]))
+    total = pairs.agg(F.sum("n")).first()[0] or 0
+    first, second = sum_by_key(pairs, "word", "n", name="_first"), sum_by_key(pairs, "next_word", "n", name="_second")
+    lift = F.col("n").cast("double") * F.lit(total) / (F.col("_first").cast("double") * F.col("_second"))
+    return pairs.join(first, "word").join(second, "next_word").select("word", "next_word", "n", lift.alias("lift"))
+
+
+def file_key_terms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` tokens that most set each file apart from the others: ``path, rank, word, n, score``.
+
+    The score is a token's count in the file times the logarithm of how rare files with
+    it are, rounded to 6 decimals; ties are in byte order.
+    """
+    counts = checkpointed(word_count_per_file(spark, tables_dir))
+    files = counts.select("path").distinct().count()
+    holders = count_by_key(counts, "word").withColumnRenamed("n", "_files")
+    score = F.round(F.col("n") * F.log(F.lit(float(files)) / F.col("_files")), 6)
+    best = Window.partitionBy("path").orderBy(F.desc("score"), "word")
+    scored = counts.join(holders, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best))
+    return scored.where(F.col("rank") <= k).select("path", "rank", "word", "n", "score")
+
+
 def run_word_count(spark: SparkSession, input_dir: str, output_path: str, replace: bool = True) -> None:
     """Count the words of every text file under ``input_dir``; write ``word<TAB>n`` lines.
 
@@ -147,3 +178,21 @@ LINE_TOKENS_SQL = r"""
 SELECT path, byte_offset, CAST(unnest(range(len(toks))) AS INTEGER) AS token_index, unnest(toks) AS word
 FROM (SELECT path, byte_offset, regexp_extract_all(line, '[^ \t\n\r\f]+') AS toks FROM text_lines)
 """
+
+ADJACENT_WORD_PAIRS_SQL = r"""
+WITH lines AS (SELECT regexp_extract_all(line, '[^ \t\n\r\f]+') AS toks FROM text_lines),
+pairs AS (
+  SELECT word, next_word, CAST(count(*) AS BIGINT) AS n
+  FROM (SELECT unnest(toks[:-2]) AS word, unnest(toks[2:]) AS next_word FROM lines WHERE len(toks) > 1) GROUP BY ALL)
+SELECT word, next_word, n, CAST(n AS DOUBLE) * sum(n) OVER ()
+       / (CAST(sum(n) OVER (PARTITION BY word) AS DOUBLE) * sum(n) OVER (PARTITION BY next_word)) AS lift
+FROM pairs
+"""
+
+FILE_KEY_TERMS_SQL = "WITH counts AS (" + WORD_COUNT_PER_FILE_SQL + """),
+scored AS (
+  SELECT path, word, n, round(n * ln((SELECT count(DISTINCT path) FROM counts) / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM counts)
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS INTEGER) AS rank, word, n, score
+FROM scored QUALIFY rank <= 10
+"""

@@ -9,7 +9,7 @@ temperature is not +9999 and the quality code is 0, 1, 4, 5 or 9.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.functions.parsing import MISSING_TEMPERATURE, weather_fields
@@ -137,6 +137,55 @@ def late_weather_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _measured(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid readings by station, with the text of their time; -9999 counts as missing as well."""
+    w = weather_fields("line")
+    return _lines(spark, tables_dir).where(w.valid & (w.temperature != -MISSING_TEMPERATURE)).select(
+        "path", "byte_offset", w.station.alias("station"), F.substring("line", 16, 12).alias("observed_at"), w.temperature.alias("temperature")
+    )
+
+
+def station_monthly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each station's monthly mean is from its long-term mean for that calendar month.
+
+    ``station, year, month, n, mean_temperature, normal, anomaly``.  Re-delivered lines count
+    once.  Readings are added up per month first, so a long-term mean is computed from one
+    row per year.
+    """
+    readings = _measured(spark, tables_dir).distinct()
+    months = readings.groupBy(
+        "station", F.substring("observed_at", 1, 4).alias("year"), F.substring("observed_at", 5, 2).alias("month")
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("temperature").alias("_sum"))
+    all_years = Window.partitionBy("station", "month")
+    return months.select(
+        "station", "year", "month", "n",
+        (F.col("_sum") / F.col("n")).alias("mean_temperature"),
+        (F.sum("_sum").over(all_years) / F.sum("n").over(all_years)).alias("normal"),
+    ).withColumn("anomaly", F.col("mean_temperature") - F.col("normal"))
+
+
+def station_record_highs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every moment at which a station was warmer than ever before: ``station, observed_at, temperature, previous_record``.
+
+    The days with a record are found from one maximum per station and day; only the
+    readings of those few days are then put in order, day by day, so a station with very
+    many readings doesn't make a task large.
+    """
+    readings = _measured(spark, tables_dir).select("station", F.substring("observed_at", 1, 8).alias("_day"), "observed_at", "temperature")
+    days = readings.groupBy("station", "_day").agg(F.max("temperature").alias("_highest"))
+    earlier_days = Window.partitionBy("station").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    record_days = days.withColumn("_record", F.max("_highest").over(earlier_days)).where(
+        F.col("_record").isNull() | (F.col("_highest") > F.col("_record"))
+    ).select("station", "_day", "_record")
+    moments = readings.join(record_days, ["station", "_day"]).groupBy("station", "_day", "_record", "observed_at").agg(F.max("temperature").alias("temperature"))
+    earlier_that_day = Window.partitionBy("station", "_day").orderBy("observed_at").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        moments.withColumn("previous_record", F.greatest("_record", F.max("temperature").over(earlier_that_day)))
+        .where(F.col("previous_record").isNull() | (F.col("temperature") > F.col("previous_record")))
+        .select("station", "observed_at", "temperature", "previous_record")
+    )
+
+
 def run_typed_weather_readings(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Write the typed readings as a Parquet table, replacing earlier output.
 
@@ -225,3 +274,24 @@ SELECT f.path, f.received_at, f.file_year, b.b AS max_year_before
 FROM files f JOIN before b ON f.received_at = b.received_at
 WHERE b.b > f.file_year
 """
+
+STATION_MONTHLY_ANOMALIES_SQL = _READINGS_CTE + """
+, once AS (SELECT DISTINCT path, byte_offset, station, stamp, temperature FROM valid WHERE temperature <> -9999),
+months AS (
+  SELECT station, substr(stamp, 1, 4) AS year, substr(stamp, 5, 2) AS month, CAST(count(*) AS BIGINT) AS n, sum(temperature) AS total
+  FROM once GROUP BY ALL),
+means AS (
+  SELECT station, year, month, n, total / n AS mean_temperature,
+         sum(total) OVER (PARTITION BY station, month) / sum(n) OVER (PARTITION BY station, month) AS normal
+  FROM months)
+SELECT *, mean_temperature - normal AS anomaly FROM means
+"""
+
+STATION_RECORD_HIGHS_SQL = _READINGS_CTE + """
+, moments AS (
+  SELECT station, stamp AS observed_at, max(temperature) AS temperature FROM valid WHERE temperature <> -9999 GROUP BY ALL),
+compared AS (
+  SELECT *, max(temperature) OVER (PARTITION BY station ORDER BY observed_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_record
+  FROM moments)
+SELECT * FROM compared WHERE previous_record IS NULL OR temperature > previous_record
+"""
