@@ -2,7 +2,7 @@
 
 Markup is stripped so that each block element becomes a line of text.  Scripts and what
 is marked as a menu, header, footer, sidebar, notice, advert, form or comment leave no
-text behind.  The lengths of the lines, without link texts, are summed over a sliding
+text behind, unless an ``article`` or ``main`` element stands in it.  The lengths of the lines, without link texts, are summed over a sliding
 window; main text begins where the sums surge and ends where they dive to nothing.
 Lines outside an ``article`` or ``main`` element count as empty if the page has one,
 and within it any text is a surge.
@@ -30,23 +30,30 @@ _MARKUP = re.compile(
     r"""|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<more>(?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.I | re.S)
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_OPEN_ENDED = frozenset("p li dt dd tr td th option thead tbody tfoot".split())
+#: What ends an element whose end tag may be missing; any block ends ``p`` and ``head``.
+_ENDED_BY = {name: frozenset(ends.split()) for names, ends in (
+    ("li", "li"), ("dt dd", "dt dd"), ("option", "option"), ("td th", "td th tr thead tbody tfoot"), ("tr", "tr thead tbody tfoot"),
+    ("thead tbody tfoot", "thead tbody tfoot")) for name in names.split()}
 _ASIDE = frozenset("nav footer aside form button dialog menu head".split())
 _MAIN = frozenset(("article", "main"))
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-#: Words in a class, id or role that mark what is not main text.
-_ASIDE_WORDS = frozenset(
+#: Whole names in a class, id or role that mark what is not main text.
+_ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disqus footer menu modal nav navbar navigation newsletter notice pagination popup promo promoted related replies "
-    "respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+    "respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container adsbygoogle comment-list comments-area cookie-banner cookie-consent cookie-notice main-menu main-navigation nav-links "
+    "nav-menu related-posts search-form share-buttons site-footer site-navigation social-links widget-area".split())
 
 
 def _is_aside(name: str, more: str, in_main: bool) -> bool:
+    if name in _MAIN:
+        return False
     if name in _ASIDE or name == "header" and not in_main:
         return True
     if name in ("body", "html") or "=" not in more:
         return False
-    return any(word in _ASIDE_WORDS for _, value in _NAMES.findall(more) for word in re.split(r"[^a-z]+", value.lower()))
+    return any(word in _ASIDE_NAMES for _, value in _NAMES.findall(more) for word in value.strip("\"'").lower().replace("_", "-").split())
 
 
 def page_lines(html: str) -> tuple[list[str], list[int]]:
@@ -54,7 +61,8 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
     lines, weights, marked = [], [], []
     text, links, has_main = [], 0, False
     opened: list[str] = []  # elements around the current place that have to be closed
-    hidden = 0  # how many of them are open with the outermost hidden one, 0 outside
+    mains = 0  # how many of them are article or main
+    asides: list[tuple[int, int]] = []  # of those that may be hidden, their depth and the lines before them
     in_link, at = False, 0
 
     def end_line() -> None:
@@ -63,12 +71,23 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
         text.clear()
         lines.append(line)
         weights.append(max(len(line) - links, 0))
-        marked.append(any(name in _MAIN for name in opened))
+        marked.append(mains > 0)
         links = 0
 
+    def close(depth: int) -> None:
+        """Close all elements below ``depth``; what stood in hidden ones goes."""
+        nonlocal mains
+        if text and asides and asides[-1][0] > depth:
+            end_line()
+        while len(opened) > depth:
+            mains -= opened.pop() in _MAIN
+        while asides and asides[-1][0] > depth:
+            before = asides.pop()[1]
+            del lines[before:], weights[before:], marked[before:]
+
     def add(piece: str) -> None:
         nonlocal links
-        if piece and not hidden:
+        if piece:
             text.append(piece)
             if in_link:
                 links += len(unescape(piece).strip())
@@ -81,31 +100,29 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
         name = tag["name"].lower()
         if name == "a":
             in_link = not tag["close"]
-        if name in _INLINE and not (not tag["close"] and _is_aside(name, tag["more"], True)):
-            if name not in ("span", "label"):
-                continue
-        elif not hidden:
+        aside = not tag["close"] and name not in _EMPTY and _is_aside(name, tag["more"], mains > 0)
+        if name not in _INLINE or aside:
             end_line()
         if name in _EMPTY:
             continue
         if tag["close"]:
             if name in opened:
-                while opened.pop() != name:
-                    pass
-                if len(opened) < hidden:
-                    hidden = 0
+                close(len(opened) - 1 - opened[::-1].index(name))
+            continue
+        if name in _INLINE and not aside and name not in ("span", "label"):
             continue
-        if opened and opened[-1] in _OPEN_ENDED and name not in _INLINE:
-            if len(opened) == hidden:
-                hidden = 0
-            opened.pop()
+        while name not in _INLINE and opened and (opened[-1] in ("p", "head") or name in _ENDED_BY.get(opened[-1], ())):
+            close(len(opened) - 1)
+        if aside:
+            asides.append((len(opened) + 1, len(lines)))
         opened.append(name)
-        if not hidden:
-            has_main |= name in _MAIN
-            if _is_aside(name, tag["more"], any(x in _MAIN for x in opened)):
-                hidden = len(opened)
+        if name in _MAIN:
+            mains += 1
+            has_main = True
+            asides.clear()
     add(html[at:])
     end_line()
+    close(0)
     if has_main:
         weights = [len(line) if inside else 0 for line, inside in zip(lines, marked)]
         lines = [line if inside else "" for line, inside in zip(lines, marked)]

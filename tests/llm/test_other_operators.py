@@ -90,6 +90,8 @@ def test_shards_are_enough(sizes, shards):
     (f"<ul><li><a href=x>One</a><li><a href=y>Two</a></ul><h1>Head</h1><p>{PROSE}</p><div class=ad>buy</div><p>End &lt;b&gt; a<b>b</b>c", f"Head {PROSE} End <b> abc"),
     ("<article><header><h1>T</h1></header><p class=x>Hi<p>there<footer>by me</footer></article><aside>other</aside>", "T Hi there"),
     ("<main>a < b<img alt='x>y' src=q>c</main>", "a < bc"), ("<nav>only a menu</nav>", ""),
+    (f'<div class="content has-sidebar"><article><p>{PROSE}</article></div>', PROSE), (f'<article class="post category-social"><p>{PROSE}</article>', PROSE),
+    (f"<form><div class=widget><main>{PROSE}</main></div></form><div class=sidebar>other</div>", PROSE), (f"<main><p>x<b class=ad>buy</b>{PROSE}</main>", f"x {PROSE}"),
 ])
 def test_main_text(html, expected):
     assert html_text.main_text(html) == expected
