@@ -4,8 +4,8 @@ Markup is stripped so that each block element becomes a line of text.  Scripts a
 is marked as a menu, header, footer, sidebar, notice, advert, form or comment leave no
 text behind, unless an ``article`` or ``main`` element stands in it.  The lengths of the lines, without link texts, are summed over a sliding
 window; main text begins where the sums surge and ends where they dive to nothing.
-Lines outside an ``article`` or ``main`` element count as empty if the page has one,
-and within it any text is a surge.
+Characters within an ``article`` or ``main`` element count several times, and link texts
+there count too, but text outside it can surge as well.
 
 Character references are decoded, white space in a line becomes one space, and lines are
 joined by one space.  Null or empty pages and pages without text give an empty text.
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 #: Lines in a window, and characters in it that make a surge.
 WINDOW_LINES = 3
 SURGE_CHARS = 80
+#: How much more a character counts in an ``article`` or ``main`` element, where link texts count too.
+MAIN_WEIGHT = 4
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|title)\b.*?(?:</(?P=raw)\s*>|\Z)"""
@@ -58,8 +60,8 @@ def _is_aside(name: str, more: str, in_main: bool) -> bool:
 
 def page_lines(html: str) -> tuple[list[str], list[int]]:
     """A page's lines of text, and of each how many characters count towards main text."""
-    lines, weights, marked = [], [], []
-    text, links, has_main = [], 0, False
+    lines, weights = [], []
+    text, links = [], 0
     opened: list[str] = []  # elements around the current place that have to be closed
     mains = 0  # how many of them are article or main
     asides: list[tuple[int, int]] = []  # of those that may be hidden, their depth and the lines before them
@@ -70,8 +72,7 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
         line = " ".join(unescape("".join(text)).split())
         text.clear()
         lines.append(line)
-        weights.append(max(len(line) - links, 0))
-        marked.append(mains > 0)
+        weights.append(len(line) * MAIN_WEIGHT if mains else max(len(line) - links, 0))
         links = 0
 
     def close(depth: int) -> None:
@@ -83,7 +84,7 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
             mains -= opened.pop() in _MAIN
         while asides and asides[-1][0] > depth:
             before = asides.pop()[1]
-            del lines[before:], weights[before:], marked[before:]
+            del lines[before:], weights[before:]
 
     def add(piece: str) -> None:
         nonlocal links
@@ -118,15 +119,10 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
         opened.append(name)
         if name in _MAIN:
             mains += 1
-            has_main = True
             asides.clear()
     add(html[at:])
     end_line()
     close(0)
-    if has_main:
-        weights = [len(line) if inside else 0 for line, inside in zip(lines, marked)]
-        lines = [line if inside else "" for line, inside in zip(lines, marked)]
-        return lines, [weight * SURGE_CHARS for weight in weights]
     return lines, weights
 
 

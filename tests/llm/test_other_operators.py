@@ -92,6 +92,7 @@ def test_shards_are_enough(sizes, shards):
     ("<main>a < b<img alt='x>y' src=q>c</main>", "a < bc"), ("<nav>only a menu</nav>", ""),
     (f'<div class="content has-sidebar"><article><p>{PROSE}</article></div>', PROSE), (f'<article class="post category-social"><p>{PROSE}</article>', PROSE),
     (f"<form><div class=widget><main>{PROSE}</main></div></form><div class=sidebar>other</div>", PROSE), (f"<main><p>x<b class=ad>buy</b>{PROSE}</main>", f"x {PROSE}"),
+    (f"<div><p>{PROSE}</p></div><ul><li><a>1</a><li><a>2</a><li><a>3</a></ul><article><h2>A teaser that is short</h2></article>", f"{PROSE} A teaser that is short"),
 ])
 def test_main_text(html, expected):
     assert html_text.main_text(html) == expected
