@@ -3,7 +3,8 @@
 Markup is stripped so that each block element becomes a line of text.  Scripts and what
 is marked as a menu, header, footer, sidebar, notice, advert, form or comment leave no
 text behind, unless an ``article`` or ``main`` element stands in it.  The lengths of the lines, without link texts, are summed over a sliding
-window; main text begins where the sums surge and ends where they dive to nothing.
+window; main text begins where the sums surge and ends where they dive to nothing, as in a list
+of links.  Short text before the next dive on either side, like a headline, belongs to it.
 Characters within an ``article`` or ``main`` element count several times, and link texts
 there count too, but text outside it can surge as well.
 
@@ -71,8 +72,9 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
         nonlocal links
         line = " ".join(unescape("".join(text)).split())
         text.clear()
-        lines.append(line)
-        weights.append(len(line) * MAIN_WEIGHT if mains else max(len(line) - links, 0))
+        if line:
+            lines.append(line)
+            weights.append(len(line) * MAIN_WEIGHT if mains else max(len(line) - links, 0))
         links = 0
 
     def close(depth: int) -> None:
@@ -90,7 +92,7 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
         nonlocal links
         if piece:
             text.append(piece)
-            if in_link:
+            if in_link and opened[-1:] != ["h1"]:
                 links += len(unescape(piece).strip())
 
     for tag in _MARKUP.finditer(html):
@@ -129,17 +131,18 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
 def main_text(html: str | None) -> str:
     """The text between the points where line lengths surge and where they dive."""
     lines, weights = page_lines(html or "")
-    best, kept, start, peak = 0, [], None, 0
+    runs, start, peak = [], None, 0
     for i in range(len(lines) + 1):
         block = sum(weights[i:i + WINDOW_LINES])
         if block and start is None:
             start, peak = next(k for k in range(i, len(lines)) if weights[k]), 0
         peak = max(peak, block)
         if not block and start is not None:
-            kept.append((peak, start, i))
-            best, start = max(best, peak), None
-    least = min(best, SURGE_CHARS)
-    return " ".join(line for peak, start, end in kept if peak >= least for line in lines[start:end] if line)
+            runs.append((peak, start, i))
+            start = None
+    least = min(max(runs, default=(0,))[0], SURGE_CHARS)
+    surges = [False, *(peak >= least for peak, _, _ in runs), False]
+    return " ".join(line for k, (_, start, end) in enumerate(runs) if any(surges[k:k + 3]) for line in lines[start:end])
 
 
 def extracted(pages: DataFrame) -> DataFrame:

@@ -93,6 +93,8 @@ def test_shards_are_enough(sizes, shards):
     (f'<div class="content has-sidebar"><article><p>{PROSE}</article></div>', PROSE), (f'<article class="post category-social"><p>{PROSE}</article>', PROSE),
     (f"<form><div class=widget><main>{PROSE}</main></div></form><div class=sidebar>other</div>", PROSE), (f"<main><p>x<b class=ad>buy</b>{PROSE}</main>", f"x {PROSE}"),
     (f"<div><p>{PROSE}</p></div><ul><li><a>1</a><li><a>2</a><li><a>3</a></ul><article><h2>A teaser that is short</h2></article>", f"{PROSE} A teaser that is short"),
+    (f"<div><h1>Title</h1></div><div><p>{PROSE}</p></div><div><h2>Short</h2></div><div><p>Yes.</p></div><div><div><p>{PROSE}</div></div>", f"Title {PROSE} Short Yes. {PROSE}"),
+    (f"<h1><a href=x>Title</a></h1><ul><li><a>1</a><li><a>2</a><li><a>3</a></ul><p>{PROSE}", f"Title {PROSE}"),
 ])
 def test_main_text(html, expected):
     assert html_text.main_text(html) == expected
