@@ -69,7 +69,7 @@ def token_pieces(documents: DataFrame, ranks: bytes, capacity: int = SEQUENCE_TO
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = token_ids(text.as_py(), ranks, end)
+                ids = token_ids(text.as_py(), ranks, end, added=True)
                 first = len(ids) % capacity or capacity
                 start = 0
                 for piece, stop in enumerate(range(first, len(ids) + 1, capacity)):

@@ -16,6 +16,8 @@ import tiktoken
 #: How the vocabulary's texts are split before pairs are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: Tokens that the vocabulary has besides its ranks.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 
 
 def vocabulary(folder: str | None = None, name: str = RANKS_FILE) -> bytes:
@@ -27,10 +29,13 @@ def vocabulary(folder: str | None = None, name: str = RANKS_FILE) -> bytes:
 @lru_cache(maxsize=2)
 def encoding(content: bytes) -> tiktoken.Encoding:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
 
 
-def token_ids(text: str | None, content: bytes, end: int) -> np.ndarray:
-    """The ids of a text, ``end`` after them.  Null texts are empty."""
-    ids = encoding(content).encode_to_numpy(text, disallowed_special=()) if text else []
+def token_ids(text: str | None, content: bytes, end: int, added: bool = False) -> np.ndarray:
+    """The ids of a text, ``end`` after them.  Null texts are empty.
+
+    An added token that stands in the text has its own id if ``added``, and is text like any other if not.
+    """
+    ids = encoding(content).encode_to_numpy(text, allowed_special="all" if added else set(), disallowed_special=()) if text else []
     return np.append(np.asarray(ids, np.uint32), np.uint32(end))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from linewise.llm import html_text, mixing, nearest, packing, sharding, token_files
-from linewise.llm.tokenizing import vocabulary
+from linewise.llm.tokenizing import token_ids, vocabulary
 
 PROSE = "A long paragraph of text that tells its reader something, and then goes on for a while."
 
@@ -41,6 +41,19 @@ def test_packed_pieces_round_trip(documents, odd_documents):
     assert len(filled) <= 1.02 * filled.sum() / packing.SEQUENCE_TOKENS + 1
 
 
+def test_added_tokens_in_texts():
+    tokenizers = pytest.importorskip("tokenizers")
+    tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in ("a <|endoftext|> b", "<|endoftext|><|endoftext|>\n", "x  <|endoftext|", "<|endoftext|>"):
+        assert token_ids(text, vocabulary(), packing.END_TOKEN, added=True).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END_TOKEN]
+        assert 50256 not in token_ids(text, vocabulary(), packing.END_TOKEN)
+
+
+def test_packing_knows_added_tokens(spark):
+    rows = spark.createDataFrame([(1, "a <|endoftext|> b")], "doc_id long, text string")
+    assert packing.token_pieces(rows, vocabulary()).first().length == 5
+
+
 def test_shares_stop_at_their_limits():
     shares = mixing.share_out(15, np.array([3.0, 1, 2]), np.array([4.0, 20, 6]))
     assert shares.tolist() == [4, 5, 6]
