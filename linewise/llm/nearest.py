@@ -2,8 +2,8 @@
 
 Vectors are dealt into shards at random.  Each shard builds one graph, and beam searches
 look for every query in all shards; the best of all answers are scored again in double
-precision.  Vectors get one more component that brings all to the same length, so the
-nearest ones in the graph are those with the largest inner product.
+precision.  In a graph, vectors get one more component that brings all to the same length,
+so the nearest ones there are those with the largest inner product.
 
 Equal vectors are one point, which keeps as many of its smallest ids as an answer can
 use.  Vectors that are null, zero, of another length than most, or that hold a null or
@@ -54,14 +54,11 @@ def distinct_points(vectors: DataFrame, keep: int) -> DataFrame:
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, beam: int = SEARCH_BEAM) -> DataFrame:
     """query_id, rank, vec_id and score of the ``k`` nearest vectors found for each query but itself."""
     points = checkpointed(distinct_points(vectors, k + 1))
-    count, length = points.agg(F.count("*"), F.max(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))).first()
-    shards, blocks = count // SHARD_ROWS + 1, queries.count() // QUERY_ROWS + 1
+    shards, blocks = points.count() // SHARD_ROWS + 1, queries.count() // QUERY_ROWS + 1
 
     def build(table: pa.Table) -> pa.Table:
         table = table.sort_by("order")
-        vectors = _matrix(table["embedding"])
-        more = np.sqrt(np.maximum((length or 0) - (vectors**2).sum(axis=1), 0))
-        edges = proximity_graph.build(np.column_stack([vectors, more]).astype(np.float32))
+        edges = proximity_graph.build(_matrix(table["embedding"]))
         return pa.table({
             "shard": table["shard"], "at": np.arange(len(table)), "embedding": table["embedding"].cast(pa.list_(pa.float64())),
             "vec_ids": table["vec_ids"].cast(pa.list_(pa.int64())), "edges": pa.array(list(edges.astype(np.int32)), pa.list_(pa.int32()))})

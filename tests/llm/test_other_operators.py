@@ -156,3 +156,17 @@ def test_nearest_vectors(spark, sf001):
     assert hits >= 0.98 * wanted
     nothing = vectors.limit(0)
     assert nearest.nearest(nothing, nothing).count() == 0
+
+
+def test_one_long_vector_among_short_ones(spark):
+    rng = np.random.default_rng(1)
+    matrix = rng.normal(size=(2000, 32))
+    matrix /= np.linalg.norm(matrix, axis=1)[:, None]
+    matrix[1234] *= 10_000
+    vectors = spark.createDataFrame([(k, row) for k, row in enumerate(matrix.tolist())], "vec_id long, embedding array<double>")
+    found = nearest.nearest(vectors, vectors.where("vec_id % 20 = 0"), beam=60).toPandas()
+    hits = 0
+    for query in range(0, 2000, 20):
+        order = [i for i in np.argsort(-(matrix @ matrix[query])) if i != query][:20]
+        hits += len({*found[found.query_id == query].vec_id} & {*order})
+    assert hits >= 0.9 * 2000
