@@ -14,6 +14,9 @@ one suffix array:
    has all occurrences of a window next to each other, and all but the first go.
    Suffixes are sorted at the starts of words only; a window that begins inside a word is
    found by the word's rest and the suffix after it.
+4. An anchor with very many occurrences could have more differing contexts than one bucket
+   holds.  Those are split into their windows, which meet by their own fingerprints, and a
+   block sends only the first place of each.
 
 Null texts count as empty.  Rows of one id are ordered by text; rows without id come
 last, in an order that their texts fix.  An exact copy of such a row is removed as well.
@@ -37,6 +40,9 @@ from linewise.llm.suffix_array import suffix_array
 REPEAT_BYTES = 100
 _ANCHOR_BYTES = 50
 _SHARE = 4 << 20  # bytes of text for each bucket of contexts
+#: Occurrences from which an anchor's differing contexts are split, and the mask that says so.
+MANY_CONTEXTS = 8192
+_SPLIT = 1 << 63
 
 
 class Contexts(NamedTuple):
@@ -137,6 +143,17 @@ def _row_order(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return ids, tie
 
 
+def _single_windows(data: np.ndarray, start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the windows of contexts, one context after the other: the context, the window's number in it and its fingerprint."""
+    size = count + REPEAT_BYTES - 1
+    before = np.cumsum(size) - size
+    prints = Fingerprints(BYTE_CODES[data[np.repeat(start - before, size) + np.arange(size.sum())]])
+    context = np.repeat(np.arange(len(count)), count)
+    number = np.arange(len(context)) - np.repeat(np.cumsum(count) - count, count)
+    at = before[context] + number
+    return context, number, prints.of(at, at + REPEAT_BYTES)
+
+
 def _bits(flags: np.ndarray, count: np.ndarray) -> np.ndarray:
     """The flags of each context's windows as the bits of one number."""
     first = np.append(0, np.cumsum(count)[:-1])
@@ -148,6 +165,10 @@ def _judge(table: pa.Table) -> pa.Table:
     """For one bucket: which windows of the contexts of each block repeat an earlier one."""
     rows = {k: table[k].combine_chunks().flatten() for k in ("content", "windows", "doc_id", "tie", "start", "text")}
     block = np.repeat(table["block"].to_numpy(), pc.list_value_length(table["content"]).to_numpy())
+    split = rows["windows"].to_numpy() == 0
+    marks = pa.table({"content": rows["content"].filter(pa.array(split)), "mask": np.full(split.sum(), _SPLIT, np.uint64).view(np.int64)})
+    marked, block = block[split], block[~split]
+    rows = {k: column.filter(pa.array(~split)) for k, column in rows.items()}
     content, count, ids, tie, start = (rows[k].to_numpy() for k in ("content", "windows", "doc_id", "tie", "start"))
     order = np.lexsort((start, tie, ids))
     _, first = np.unique(content[order], return_index=True)
@@ -162,14 +183,15 @@ def _judge(table: pa.Table) -> pa.Table:
         again = repeated_windows(rows["text"].take(varied), count[varied], (document[varied] << 32) + start[varied])
         mask[varied] = _bits(again, count[varied])
     hit = np.flatnonzero(mask)
-    found = pa.table({"content": content[hit], "mask": mask[hit].view(np.int64)})
-    return blocks.nested(found, block[hit], 0).rename_columns(["block", "bucket", "content", "mask"]).select(["block", "content", "mask"])
+    found = pa.concat_tables([pa.table({"content": content[hit], "mask": mask[hit].view(np.int64)}), marks])
+    return blocks.nested(found, np.append(block[hit], marked), 0).rename_columns(["block", "bucket", "content", "mask"]).select(["block", "content", "mask"])
 
 
-def repeated_bytes(dealt: DataFrame, size: int) -> DataFrame:
-    """(block, content, mask): the contexts of each block with windows to remove."""
+def shared_contexts(dealt: DataFrame, size: int) -> DataFrame:
+    """What blocks send to each bucket: contexts, and windows of split ones, whose anchors occur more than once."""
     buckets = size // (20 * blocks.BUCKET_KEYS) + 1
     shares = size // _SHARE + 1
+    least = blocks.VARIED + MANY_CONTEXTS
 
     def anchors(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         found = contexts(*texts(table["text"]))
@@ -185,17 +207,36 @@ def repeated_bytes(dealt: DataFrame, size: int) -> DataFrame:
         order = np.lexsort((start, tie[row], ids[row]))
         order = order[times[order] > 1]
         keep = np.sort(order[np.unique(found.content[order], return_index=True)[1]])
+        many = times[keep] >= least
+        split, keep = keep[many], keep[~many]
         raw = data.tobytes()
         text = [raw[i:i + n + REPEAT_BYTES - 1] if k >= blocks.VARIED else None for i, n, k in zip(found.start[keep], found.windows[keep], times[keep])]
         rows = pa.table({
             "content": found.content[keep].view(np.int64), "windows": found.windows[keep].astype(np.int32), "doc_id": ids[row[keep]],
             "tie": tie[row[keep]], "start": start[keep], "text": pa.array(text, pa.binary())})
-        return blocks.nested(rows, (found.anchor[keep] % np.uint64(shares)).astype(np.int64), table["block"][0].as_py() if len(table) else 0)
+        meet = found.anchor[keep]
+        if len(split):
+            context, number, prints = _single_windows(data, found.start[split], found.windows[split])
+            place, document = start[split][context] + number, row[split][context]
+            order = np.lexsort((place, tie[document], ids[document]))
+            first = order[np.unique(prints[order], return_index=True)[1]]
+            # Contexts without windows tell the block later which ones were split.
+            content = np.append(prints[first], found.content[split])
+            document = np.append(document[first], row[split])
+            rows = pa.concat_tables([rows, pa.table({
+                "content": content.view(np.int64), "windows": np.repeat(np.array([1, 0], np.int32), [len(first), len(split)]), "doc_id": ids[document],
+                "tie": tie[document], "start": np.append(place[first], start[split]), "text": pa.nulls(len(content), pa.binary())})])
+            meet = np.append(meet, content)
+        return blocks.nested(rows, (meet % np.uint64(shares)).astype(np.int64), table["block"][0].as_py() if len(table) else 0)
 
     counts = blocks.key_counts(dealt, anchors, buckets)
     return (dealt.groupBy("block").cogroup(counts.groupBy("block"))
-            .applyInArrow(shared, "bucket int, block int, content array<long>, windows array<int>, doc_id array<long>, tie array<long>, start array<long>, text array<binary>")
-            .groupBy("bucket").applyInArrow(_judge, "block int, content array<long>, mask array<long>"))
+            .applyInArrow(shared, "bucket int, block int, content array<long>, windows array<int>, doc_id array<long>, tie array<long>, start array<long>, text array<binary>"))
+
+
+def repeated_bytes(dealt: DataFrame, size: int) -> DataFrame:
+    """(block, content, mask): the contexts of each block with windows to remove."""
+    return shared_contexts(dealt, size).groupBy("bucket").applyInArrow(_judge, "block int, content array<long>, mask array<long>")
 
 
 def _removed(table: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -203,16 +244,26 @@ def _removed(table: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray
     data, offsets = texts(table["text"])
     found = contexts(data, offsets)
     own = np.zeros(len(found.content), np.uint64)
-    if len(answers):
-        content = answers["content"].combine_chunks().flatten().to_numpy().view(np.uint64)
-        mask = answers["mask"].combine_chunks().flatten().to_numpy().view(np.uint64)
-        by = np.argsort(content)
-        content, mask = content[by], mask[by]
-        at = np.minimum(np.searchsorted(content, found.content), len(content) - 1)
-        own = np.where(content[at] == found.content, mask[at], own)
     ids, tie = _row_order(table)
     row = np.searchsorted(offsets, found.start, side="right") - 1
     order = np.lexsort((found.start - offsets[row], tie[row], ids[row]))
+    if len(answers):
+        content = answers["content"].combine_chunks().flatten().to_numpy().view(np.uint64)
+        mask = answers["mask"].combine_chunks().flatten().to_numpy().view(np.uint64)
+        marks, mask, content = content[mask == _SPLIT], mask[mask != _SPLIT], content[mask != _SPLIT]
+        if len(content):
+            by = np.argsort(content)
+            content, mask = content[by], mask[by]
+            at = np.minimum(np.searchsorted(content, found.content), len(content) - 1)
+            own = np.where(content[at] == found.content, mask[at], own)
+        if len(marks):
+            split = order[np.isin(found.content[order], marks)]
+            split = split[np.sort(np.unique(found.content[split], return_index=True)[1])]
+            context, _, prints = _single_windows(data, found.start[split], found.windows[split])
+            again = np.ones(len(prints), bool)
+            first = np.unique(prints, return_index=True)[1]
+            again[first] = np.isin(prints[first], content)
+            own[split] = _bits(again, found.windows[split])
     later = np.ones(len(order), bool)
     later[order[np.unique(found.content[order], return_index=True)[1]]] = False
     own[later] = (1 << 64) - 1

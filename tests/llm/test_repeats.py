@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from linewise.llm import ngram_join, recompression, substring_dedup
+from linewise.llm import blocks, ngram_join, recompression, substring_dedup
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -70,6 +70,23 @@ def test_strings_of_100_bytes(documents, odd_documents, small_blocks):
     assert by_id(cleaned) == without_long_strings(odd_documents)
 
 
+def test_contexts_of_one_anchor_are_split(spark, documents, odd_documents, small_blocks, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "MANY_CONTEXTS", 3)
+    monkeypatch.setattr(substring_dedup, "_SHARE", 4000)
+    cleaned = substring_dedup.without_repeats(documents).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256))
+    assert by_id(cleaned) == without_long_strings(odd_documents)
+
+    # made up for the test: one passage in all documents, with other text before and after it
+    own = [hashlib.sha512(b"%d" % k).hexdigest() for k in range(400)]
+    rows = [(k, own[k] + " ".join(own[0][i:i + 7] for i in range(40)) + own[k][::-1]) for k in range(400)]
+    shared = spark.createDataFrame(rows, "doc_id long, text string")
+    cleaned = substring_dedup.without_repeats(shared).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256))
+    assert by_id(cleaned) == without_long_strings(rows)
+    size = blocks.text_size(shared)
+    sent = substring_dedup.shared_contexts(blocks.in_blocks(shared, size), size).groupBy("bucket").agg(F.sum(F.size("content")).alias("n")).toPandas().n
+    assert sent.max() < 0.1 * sent.sum()
+
+
 def test_passages_of_13_words(documents, odd_documents, small_blocks):
     cleaned = recompression.without_shared_passages(documents).select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept", "UTF-8"), 256))
     assert by_id(cleaned) == without_long_passages(odd_documents)
