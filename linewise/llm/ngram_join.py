@@ -15,6 +15,9 @@ those, behind length, positional and suffix filters, and each pair is verified o
 whole sets.  A group of near copies so costs about as many comparisons as it has members,
 not their square, and no link that joins components is lost.
 
+The result is components, not all links: two documents that others already connect are
+not always compared, so neither all similar pairs nor a document's number of links can be had.
+
 A document with fewer words than a shingle has its whole sequence of words as its only
 shingle.  A null or wordless text has an empty set and links with nothing.
 """
