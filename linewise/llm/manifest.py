@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewise.session import checkpointed
+from linewise.session import fresh_folder
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -52,6 +52,16 @@ def siblings_digest(proof: Column) -> Column:
     return F.sha2(F.translate(F.coalesce(proof, F.lit("")), ",;", ""), 256)
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the checkpoint folder.
+
+    A checkpoint would keep what the planner infers about its columns, which grows from level to level.
+    """
+    path = fresh_folder(df.sparkSession, "manifest")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _placed(nodes: DataFrame, *order: str) -> DataFrame:
     """``nodes`` with their place in their tree, from 0, and the width (number of nodes) of the tree.
 
@@ -60,7 +70,7 @@ def _placed(nodes: DataFrame, *order: str) -> DataFrame:
     keys = ["tree", *order, "tie"]
     ranged = nodes.withColumn("tie", F.monotonically_increasing_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
     # the upper bits of this number are the range, the lower ones the place in it
-    rows = checkpointed(ranged.drop("tie").withColumn("row", F.monotonically_increasing_id())).withColumn("range", F.shiftright("row", 33))
+    rows = _written(ranged.drop("tie").withColumn("row", F.monotonically_increasing_id())).withColumn("range", F.shiftright("row", 33))
     runs = rows.groupBy("tree", "range").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("held"))
     tree = Window.partitionBy("tree")
     before = F.coalesce(F.sum("held").over(tree.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -88,7 +98,7 @@ def _levels(leaves: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
     root = lambda nodes, height: nodes.where("width = 1").select("tree", "digest", F.lit(height).alias("height"))
     levels, nodes, roots = [], leaves, root(leaves, 0)
     while widest > 1:
-        levels.append(checkpointed(_with_siblings(nodes.where("width > 1"), arity)))
+        levels.append(_written(_with_siblings(nodes.where("width > 1"), arity)))
         nodes = levels[-1].where(F.col("place") % arity == 0).select(
             "tree", F.floor(F.col("place") / arity).alias("place"), F.ceil(F.col("width") / arity).alias("width"),
             F.sha2(F.replace("step", F.lit(","), F.col("digest")), 256).alias("digest"))
@@ -106,6 +116,7 @@ def _proofs(leaves: DataFrame, levels: list[DataFrame], above: DataFrame, arity:
         known = tops(height) if known is None else tops(height).union(known.select("tree", F.col("place").alias("parent"), F.col("proof").alias("higher"), *rest))
         nodes = levels[height - 1].withColumn("parent", F.floor(F.col("place") / arity))
         known = nodes.join(known, ["tree", "parent"]).withColumn("proof", F.concat_ws(";", "step", "higher")).drop("parent", "step", "higher")
+        known = _written(known) if height > 1 else known
     lone = leaves.where("width = 1").join(tops(0).drop("parent"), "tree").withColumnRenamed("higher", "proof")
     return lone if known is None else known.unionByName(lone)
 
@@ -115,13 +126,13 @@ def manifest(leaves: DataFrame, order: str, arity: int = 2) -> DataFrame:
 
     ``tree`` is text without nulls and names the tree that a leaf belongs to.
     """
-    placed = checkpointed(_placed(leaves, order, "digest"))
+    placed = _written(_placed(leaves, order, "digest"))
     levels, roots = _levels(placed, arity)
     subroots = roots.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest", F.col("height").alias("below"))
-    subroots = checkpointed(_placed(subroots, "name"))
+    subroots = _written(_placed(subroots, "name"))
     upper, root = _levels(subroots, arity)
     whole = root.select("tree", "height", F.lit(None).cast("string").alias("proof"), F.col("digest").alias("root"))
-    above = checkpointed(_proofs(subroots, upper, whole, arity).select(
+    above = _written(_proofs(subroots, upper, whole, arity).select(
         F.col("name").alias("tree"), F.col("below").alias("height"), "proof", F.col("digest").alias("subroot"), "root"))
     return _proofs(placed, levels, above, arity).select(*leaves.columns, "subroot", "root", "proof")
 
