@@ -9,12 +9,13 @@ from linewise.functions.parsing import (
     ACCEPTED_QUALITY_CODES,
     MISSING_TEMPERATURE,
     WEATHER_MIN_LENGTH,
-    edge_fields,
+    delimited_fields,
+    fixed_width_fields,
+    has_markers,
     integer_value,
     is_integer_line,
     plant_address_route,
     plant_factory_route,
-    is_plant_header,
     weather_fields,
 )
 
@@ -24,11 +25,12 @@ __all__ = [
     "ACCEPTED_QUALITY_CODES",
     "MISSING_TEMPERATURE",
     "WEATHER_MIN_LENGTH",
-    "edge_fields",
+    "delimited_fields",
+    "fixed_width_fields",
+    "has_markers",
     "integer_value",
     "is_integer_line",
     "plant_address_route",
     "plant_factory_route",
-    "is_plant_header",
     "weather_fields",
 ]

@@ -7,6 +7,8 @@ can quarantine, drop or reject malformed lines (see ``operators.parsing``).
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -35,30 +37,54 @@ def integer_value(line: Column | str) -> Column:
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("int"))
 
 
-# ----------------------------------------------------------------- kin edges
+# --------------------------------------------------------- general layouts
 
 
 @dataclass(frozen=True)
-class EdgeFields:
-    """Columns of a space-separated ``child parent`` line."""
+class Fields:
+    """Columns of a line by name; ``well_formed`` is false where the line doesn't have the layout."""
 
     well_formed: Column
-    child: Column
-    parent: Column
+    columns: dict[str, Column]
 
+    def named(self) -> list[Column]:
+        return [column.alias(name) for name, column in self.columns.items()]
 
-def edge_fields(line: Column | str) -> EdgeFields:
-    """Split at every single space after removing trailing spaces.
 
-    A line needs at least two fields; later fields are ignored and a double
-    space yields an empty parent.
+def delimited_fields(line: Column | str, names: Sequence[str], sep: str = " ") -> Fields:
+    """Split at every single ``sep`` (one character) after removing trailing ones.
+
+    A line needs a field for each name; later fields are ignored and adjacent separators
+    give empty fields.
     """
-    parts = F.split(F.rtrim(_col(line)), " ")
-    return EdgeFields(
-        well_formed=F.size(parts) >= 2,
-        child=F.get(parts, 0),
-        parent=F.get(parts, 1),
-    )
+    parts = F.split(F.rtrim(_col(line), F.lit(sep)), re.escape(sep))
+    return Fields(F.size(parts) >= len(names), {name: F.get(parts, i) for i, name in enumerate(names)})
+
+
+# What the text of a field must look like, by type; None takes any text.
+FIELD_PATTERNS = {"string": None, "int": r"\A[+-]?[0-9]+\z", "signed": r"\A[+-][0-9]+\z"}
+
+
+def fixed_width_fields(line: Column | str, layout: Sequence[tuple[str, int, int, str]]) -> Fields:
+    """Cut fields ``(name, start, length, type)`` at fixed character positions, ``start`` from 0.
+
+    ``type`` is ``string``, ``int`` (ASCII digits that fill the field, after an optional sign) or
+    ``signed`` (the sign is needed).  A line that ends before the last field does, or with a
+    number that doesn't parse, is not well-formed.
+    """
+    c = _col(line)
+    # "Has a last character" reads no further, where length() would walk whole lines.
+    well_formed = F.substring(c, max(start + length for _, start, length, _ in layout), 1) != F.lit("")
+    columns = {}
+    for name, start, length, kind in layout:
+        if kind not in FIELD_PATTERNS:
+            raise ValueError(f"unsupported field type {kind!r}")
+        columns[name] = F.substring(c, start + 1, length)
+        if kind != "string":
+            number = columns[name].try_cast("int")
+            well_formed = well_formed & columns[name].rlike(FIELD_PATTERNS[kind]) & number.isNotNull()
+            columns[name] = number
+    return Fields(well_formed, columns)
 
 
 # ----------------------------------------------------------- plant records
@@ -72,12 +98,12 @@ ADDRESS_PATTERN = r"(?s)\A([0-9]+) (.*)\z"
 FACTORY_PATTERN = r"(?s)\A(.*) ([0-9]+)\z"
 
 
-def is_plant_header(line: Column | str) -> Column:
-    c = _col(line)
-    cond = F.lit(True)
-    for marker in PLANT_HEADER_MARKERS:
-        cond = cond & c.contains(marker)
-    return cond
+def has_markers(line: Column | str, markers: Sequence[str]) -> Column:
+    """True when the line holds all markers, anywhere."""
+    found = F.lit(True)
+    for marker in markers:
+        found = found & _col(line).contains(marker)
+    return found
 
 
 @dataclass(frozen=True)
@@ -107,15 +133,10 @@ def plant_factory_route(line: Column | str) -> Route:
 
 # ----------------------------------------------------------- weather records
 
-# Zero-based field positions in a fixed-width observation line.
+# Fields of an observation line: name, zero-based position, length and type.
+WEATHER_LAYOUT = (("station", 4, 11, "string"), ("year", 15, 4, "string"), ("temperature", 87, 5, "signed"), ("quality", 92, 1, "string"))
 WEATHER_MIN_LENGTH = 93
-STATION_RANGE = (4, 15)
-YEAR_RANGE = (15, 19)
 OBSERVED_AT_RANGE = (15, 27)
-TEMPERATURE_RANGE = (87, 92)
-QUALITY_RANGE = (92, 93)
-# Temperature field: a sign followed by four ASCII digits.
-TEMPERATURE_PATTERN = r"\A[+-][0-9]{4}\z"
 # +9999 marks a missing reading.
 MISSING_TEMPERATURE = 9999
 # Quality codes that mark an accepted reading.
@@ -151,13 +172,10 @@ def weather_fields(line: Column | str) -> WeatherFields:
     malformed line was rejected (``short`` or ``bad_temperature``).
     """
     c = _col(line)
-    # "Has a 93rd character" reads at most 93 characters, where length()
-    # would walk whole lines (additional sections run to thousands).
     long_enough = F.substring(c, WEATHER_MIN_LENGTH, 1) != F.lit("")
-    raw_temperature = _cut(c, TEMPERATURE_RANGE)
-    well_formed = long_enough & raw_temperature.rlike(TEMPERATURE_PATTERN)
-    temperature = F.when(well_formed, raw_temperature.try_cast("int"))
-    quality = _cut(c, QUALITY_RANGE)
+    fields = fixed_width_fields(c, WEATHER_LAYOUT)
+    well_formed, quality = fields.well_formed, fields.columns["quality"]
+    temperature = F.when(well_formed, fields.columns["temperature"])
     stamp = _cut(c, OBSERVED_AT_RANGE)
     observed_at = F.when(
         stamp.rlike(r"\A[0-9]{12}\z"),
@@ -170,12 +188,7 @@ def weather_fields(line: Column | str) -> WeatherFields:
             F.lit(0).cast("decimal(16,6)"),
         ),
     )
-    # In a well-formed field the value is 9999 exactly when the text is +9999.
-    valid = (
-        well_formed
-        & (raw_temperature != F.lit(f"+{MISSING_TEMPERATURE}"))
-        & quality.isin(*ACCEPTED_QUALITY_CODES)
-    )
+    valid = well_formed & (fields.columns["temperature"] != MISSING_TEMPERATURE) & quality.isin(*ACCEPTED_QUALITY_CODES)
     reason = (
         F.when(~long_enough, F.lit("short"))
         .when(~well_formed, F.lit("bad_temperature"))
@@ -183,8 +196,8 @@ def weather_fields(line: Column | str) -> WeatherFields:
     return WeatherFields(
         long_enough=long_enough,
         well_formed=well_formed,
-        station=_cut(c, STATION_RANGE),
-        year=_cut(c, YEAR_RANGE),
+        station=fields.columns["station"],
+        year=fields.columns["year"],
         temperature=temperature,
         quality=quality,
         observed_at=observed_at,

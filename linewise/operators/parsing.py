@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions.parsing import (
-    edge_fields,
+    PLANT_HEADER_MARKERS,
+    WEATHER_LAYOUT,
+    delimited_fields,
+    fixed_width_fields,
+    has_markers,
     integer_value,
     is_integer_line,
-    is_plant_header,
     plant_address_route,
     plant_factory_route,
     weather_fields,
@@ -41,6 +44,66 @@ def reject_malformed(df: DataFrame, well_formed: Column, what: str, line: str =
     return df.where(guard)
 
 
+# ---------------------------------------------------------- general layouts
+#
+# These take the layout as arguments; the parsers of the shipped line tables below
+# are built on them.  ``on_error`` is ``"drop"`` (leave malformed lines out) or
+# ``"fail"`` (fail the job on the first one).
+
+
+def _apply_errors(df: DataFrame, well_formed: Column, on_error: str, what: str, line: str) -> DataFrame:
+    if on_error == "drop":
+        return df.where(well_formed)
+    if on_error == "fail":
+        return reject_malformed(df, well_formed, what, line)
+    raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+
+
+def parse_delimited(
+    df: DataFrame, line: str, names: Sequence[str], sep: str = " ", on_error: str = "fail", keep: Sequence[str | Column] = ()
+) -> DataFrame:
+    """``*keep`` and the first ``len(names)`` fields between single separators (see ``delimited_fields``)."""
+    fields = delimited_fields(line, names, sep)
+    return _apply_errors(df, fields.well_formed, on_error, "delimited line", line).select(*keep, *fields.named())
+
+
+def parse_fixed_width(
+    df: DataFrame, line: str, layout: Sequence[tuple[str, int, int, str]], on_error: str = "fail", keep: Sequence[str | Column] = ()
+) -> DataFrame:
+    """``*keep`` and fields ``(name, start, length, type)`` at fixed positions (see ``fixed_width_fields``)."""
+    fields = fixed_width_fields(line, layout)
+    return _apply_errors(df, fields.well_formed, on_error, "fixed-width line", line).select(*keep, *fields.named())
+
+
+def parse_keyed_names(
+    df: DataFrame, line: str, id_at: str = "start", on_error: str = "fail", keep: Sequence[str | Column] = ()
+) -> DataFrame:
+    """``*keep, id, name`` from ``<id> <name>`` (``id_at="start"``) or ``<name> <id>`` (``"end"``).
+
+    The id is a whole all-digit token; the name is the rest and must not be
+    empty (trailing spaces are removed from a name that follows the id).
+    """
+    routes = {"start": plant_address_route, "end": plant_factory_route}
+    if id_at not in routes:
+        raise ValueError("id_at must be 'start' or 'end'")
+    route = routes[id_at](line)
+    return _apply_errors(df, route.applies, on_error, "keyed line", line).select(*keep, route.id.alias("id"), route.name.alias("name"))
+
+
+def route_records(df: DataFrame, routes: dict[str, Column], name: str = "route") -> DataFrame:
+    """One row per route whose predicate holds: all columns plus ``route``.
+
+    The predicates are independent, so a row can take several routes or none.
+    """
+    labels = F.array_compact(F.array(*[F.when(pred, F.lit(label)) for label, pred in routes.items()]))
+    return df.select("*", F.explode(labels).alias(name))
+
+
+def drop_lines_with_markers(df: DataFrame, markers: Sequence[str], line: str = "line") -> DataFrame:
+    """Drop every line that contains all of ``markers``."""
+    return df.where(~has_markers(line, markers))
+
+
 # ------------------------------------------------------------------ tokens
 
 
@@ -80,15 +143,17 @@ def strict_integers(df: DataFrame, line: str = "line") -> DataFrame:
 # ------------------------------------------------------------------- edges
 
 
+EDGE_FIELDS = ("child", "parent")
+
+
 def parse_edges(df: DataFrame, line: str = "line", keep: Sequence[str] = LOCATION) -> DataFrame:
     """``child parent`` lines with at least two fields as ``*keep, child, parent``."""
-    e = edge_fields(line)
-    return df.where(e.well_formed).select(*keep, e.child.alias("child"), e.parent.alias("parent"))
+    return parse_delimited(df, line, EDGE_FIELDS, on_error="drop", keep=keep)
 
 
 def quarantine_edges(df: DataFrame, line: str = "line") -> DataFrame:
     """Edge lines with fewer than two fields: ``path, byte_offset, line``."""
-    return df.where(~edge_fields(line).well_formed).select(*LOCATION, line)
+    return df.where(~delimited_fields(line, EDGE_FIELDS).well_formed).select(*LOCATION, line)
 
 
 # ------------------------------------------------------------------ plants
@@ -96,7 +161,7 @@ def quarantine_edges(df: DataFrame, line: str = "line") -> DataFrame:
 
 def drop_header_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Drop every line that holds both factory-header markers, wherever it is."""
-    return df.where(~is_plant_header(line))
+    return drop_lines_with_markers(df, PLANT_HEADER_MARKERS, line)
 
 
 def route_plant_records(df: DataFrame, line: str = "line", keep: Sequence[str] = LOCATION) -> DataFrame:
@@ -106,24 +171,16 @@ def route_plant_records(df: DataFrame, line: str = "line", keep: Sequence[str] =
     (leading id), the factory route (trailing id), both, or neither; one row
     is produced per route that applies.
     """
-    body = drop_header_lines(df, line)
-    address = plant_address_route(line)
-    factory = plant_factory_route(line)
-    routes = F.array_compact(
-        F.array(
-            F.when(address.applies, F.struct(F.lit("address").alias("route"), address.id.alias("id"), address.name.alias("name"))),
-            F.when(factory.applies, F.struct(F.lit("factory").alias("route"), factory.id.alias("id"), factory.name.alias("name"))),
-        )
-    )
-    return body.select(*keep, F.inline(routes))
+    address, factory = plant_address_route(line), plant_factory_route(line)
+    routed = route_records(drop_header_lines(df, line), {"address": address.applies, "factory": factory.applies}, "route")
+    by_route = lambda a, f: F.when(F.col("route") == "address", a).otherwise(f)
+    return routed.select(*keep, "route", by_route(address.id, factory.id).alias("id"), by_route(address.name, factory.name).alias("name"))
 
 
 def plant_records(df: DataFrame, line: str = "line", keep_cols: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """(addresses, factories) as ``*keep_cols, id, name`` records."""
-    routed = route_plant_records(df, line, keep=keep_cols)
-    addresses = routed.where(F.col("route") == "address").select(*keep_cols, "id", "name")
-    factories = routed.where(F.col("route") == "factory").select(*keep_cols, "id", "name")
-    return addresses, factories
+    """(addresses, factories) as ``*keep_cols, id, name`` records; a line can be in both or neither."""
+    body = drop_header_lines(df, line)
+    return parse_keyed_names(body, line, "start", "drop", keep_cols), parse_keyed_names(body, line, "end", "drop", keep_cols)
 
 
 # ----------------------------------------------------------------- weather
@@ -134,15 +191,9 @@ def parse_weather(df: DataFrame, line: str = "line", keep: Sequence[str] = LOCAT
 
     Columns: ``*keep, station, year, temperature, quality, observed_at``.
     """
-    w = weather_fields(line)
-    return df.where(w.well_formed).select(
-        *keep,
-        w.station.alias("station"),
-        w.year.alias("year"),
-        w.temperature.alias("temperature"),
-        w.quality.alias("quality"),
-        w.observed_at.alias("observed_at"),
-    )
+    observed_at = weather_fields(line).observed_at.alias("observed_at")
+    fields = parse_fixed_width(df, line, WEATHER_LAYOUT, "drop", [*keep, observed_at])
+    return fields.select(*keep, "station", "year", "temperature", "quality", "observed_at")
 
 
 def valid_readings(df: DataFrame, line: str = "line", keep: Sequence[str] = LOCATION) -> DataFrame:
@@ -166,100 +217,3 @@ def strict_valid_readings(df: DataFrame, line: str = "line", keep: Sequence[str]
     return checked.where(w.valid).select(
         *keep, w.year.alias("year"), w.temperature.alias("temperature"), w.quality.alias("quality")
     )
-
-
-# ------------------------------------------------------- generic layouts
-#
-# The parsers above are the layouts of the shipped line tables.  The ones
-# below take the layout as arguments, for other delimited, fixed-width or
-# keyed files.  ``on_error`` is ``"drop"`` (leave malformed lines out) or
-# ``"fail"`` (fail the job on the first one).
-
-_SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
-
-
-def _apply_errors(df: DataFrame, well_formed: Column, on_error: str, what: str, line: str) -> DataFrame:
-    if on_error == "drop":
-        return df.where(well_formed)
-    if on_error == "fail":
-        return reject_malformed(df, well_formed, what, line)
-    raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
-
-
-def parse_delimited(
-    df: DataFrame, line: str, names: Sequence[str], sep: str = " ", on_error: str = "fail", keep: Sequence[str] = ()
-) -> DataFrame:
-    """Split at every single ``sep`` after removing trailing separators; keep the first ``len(names)`` fields.
-
-    A line with fewer fields is malformed; later fields are ignored and
-    adjacent separators give empty fields.
-    """
-    import re
-
-    trailing = F.regexp_replace(F.col(line), f"(?:{re.escape(sep)})+\\z", "")
-    parts = F.split(trailing, re.escape(sep))
-    checked = _apply_errors(df, F.size(parts) >= len(names), on_error, "delimited line", line)
-    return checked.select(*keep, *[F.get(parts, i).alias(n) for i, n in enumerate(names)])
-
-
-def parse_fixed_width(
-    df: DataFrame, line: str, fields: Sequence[tuple[str, int, int, str]], on_error: str = "fail",
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """Cut fields at fixed character positions.
-
-    A field is ``(name, start, length, type)`` with a zero-based ``start``
-    and ``type`` ``"string"`` or ``"int"`` (an optional sign and ASCII digits
-    filling the whole field).  A line shorter than the last field's end, or
-    with a field that does not parse, is malformed.
-    """
-    c = F.col(line)
-    end = max(start + length for _, start, length, _ in fields)
-    ok = F.length(c) >= end
-    columns = []
-    for name, start, length, kind in fields:
-        raw = F.substring(c, start + 1, length)
-        if kind == "int":
-            ok = ok & raw.rlike(_SIGNED_DIGITS) & raw.try_cast("int").isNotNull()
-            columns.append(raw.try_cast("int").alias(name))
-        elif kind == "string":
-            columns.append(raw.alias(name))
-        else:
-            raise ValueError(f"unsupported field type {kind!r}")
-    checked = _apply_errors(df, ok, on_error, "fixed-width line", line)
-    return checked.select(*keep, *columns)
-
-
-def parse_keyed_names(
-    df: DataFrame, line: str, id_at: str = "start", on_error: str = "fail", keep: Sequence[str] = ()
-) -> DataFrame:
-    """``id, name`` from ``<id> <name>`` (``id_at="start"``) or ``<name> <id>`` (``"end"``).
-
-    The id is a whole all-digit token; the name is the rest and must not be
-    empty (trailing spaces are removed from a name that follows the id).
-    """
-    if id_at == "start":
-        route = plant_address_route(line)
-    elif id_at == "end":
-        route = plant_factory_route(line)
-    else:
-        raise ValueError("id_at must be 'start' or 'end'")
-    checked = _apply_errors(df, route.applies, on_error, "keyed line", line)
-    return checked.select(*keep, route.id.alias("id"), route.name.alias("name"))
-
-
-def route_records(df: DataFrame, routes: dict[str, Column], name: str = "route") -> DataFrame:
-    """One row per route whose predicate holds: all columns plus ``route``.
-
-    The predicates are independent, so a row can take several routes or none.
-    """
-    labels = F.array_compact(F.array(*[F.when(pred, F.lit(label)) for label, pred in routes.items()]))
-    return df.select("*", F.explode(labels).alias(name))
-
-
-def drop_lines_with_markers(df: DataFrame, markers: Sequence[str], line: str = "line") -> DataFrame:
-    """Drop every line that contains all of ``markers``."""
-    cond = F.lit(True)
-    for marker in markers:
-        cond = cond & F.col(line).contains(marker)
-    return df.where(~cond)
