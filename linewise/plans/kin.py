@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linewise.operators.aggregates import count_by_key
 from linewise.operators.closure import ancestors
+from linewise.operators.graphs import connected_components, cycle_groups
 from linewise.operators.joins import hot_keys, salted_join, two_hop_join
 from linewise.operators.ordering import repeat_rows
 from linewise.operators.parsing import parse_edges, quarantine_edges
@@ -110,6 +111,44 @@ def all_ancestors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ancestors(_edges(spark, tables_dir))
 
 
+def _named_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges whose child and parent both have a name, with their location."""
+    return parsed_kin_edges(spark, tables_dir).where("child <> '' and parent <> ''")
+
+
+def _with_group_size(people: DataFrame, group: str, size: str) -> DataFrame:
+    """``people`` with the number of rows in their group; most people may be in one."""
+    people = checkpointed(people)
+    sizes = count_by_key(people, group, size).withColumnRenamed(group, "_group")
+    return salted_join(people, sizes, group, "_group", hot_keys(people, group)).drop("_group")
+
+
+def family_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everyone's family, all people linked by any chain of edges: ``person, family, family_size``.
+
+    A family has the name of its smallest member.  Header lines are no edges here, since they
+    would link nothing real.
+    """
+    edges = _named_edges(spark, tables_dir).where("not (child = 'child' and parent = 'parent')")
+    people = connected_components(edges, "child", "parent").toDF("person", "family")
+    return _with_group_size(people, "family", "family_size")
+
+
+def kin_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People recorded as their own ancestors: ``person, cycle_group, group_size``."""
+    people = cycle_groups(_named_edges(spark, tables_dir), "child", "parent").toDF("person", "cycle_group")
+    return _with_group_size(people, "cycle_group", "group_size")
+
+
+def kin_cycle_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines that make people their own ancestors, to be corrected: ``path, byte_offset, child, parent, cycle_group``."""
+    edges = _named_edges(spark, tables_dir)
+    groups = cycle_groups(edges, "child", "parent")
+    parents = groups.toDF("parent", "_parent_group")
+    return edges.join(groups.toDF("child", "cycle_group"), "child").join(parents, "parent").where("cycle_group = _parent_group").select(
+        "path", "byte_offset", "child", "parent", "cycle_group")
+
+
 def run_grandparents(spark: SparkSession, tables_dir: str, output_path: str, quarantine_path: str | None = None) -> None:
     """Write ``grandchild<TAB>grandparent`` lines; malformed edge lines go to a quarantine."""
     if quarantine_path:
@@ -154,3 +193,29 @@ GREAT_GRANDPARENTS_SQL = _EDGES_CTE + """
 SELECT a.child AS great_grandchild, c.parent AS great_grandparent
 FROM edges a JOIN edges b ON a.parent = b.child JOIN edges c ON b.parent = c.child
 """
+
+_NAMED_CTE = _EDGES_CTE + """
+, named AS (SELECT * FROM edges WHERE child <> '' AND parent <> '')
+"""
+
+FAMILY_GROUPS_SQL = _NAMED_CTE.replace("WITH", "WITH RECURSIVE", 1) + """
+, pairs AS (SELECT DISTINCT * FROM (
+  SELECT child AS a, parent AS b FROM named WHERE NOT (child = 'child' AND parent = 'parent')
+  UNION ALL SELECT parent, child FROM named WHERE NOT (child = 'child' AND parent = 'parent'))),
+reach(person, family) USING KEY (person) AS (
+  SELECT a, min(least(a, b)) FROM pairs GROUP BY a
+  UNION
+  SELECT p.a, min(r.family) FROM reach r JOIN pairs p ON p.b = r.person JOIN recurring.reach own ON own.person = p.a
+  WHERE r.family < own.family GROUP BY p.a)
+SELECT person, family, count(*) OVER (PARTITION BY family) AS family_size FROM reach
+"""
+
+KIN_CYCLES_SQL = _NAMED_CTE.replace("WITH", "WITH RECURSIVE", 1) + """
+, steps AS (SELECT DISTINCT child, parent FROM named),
+reach AS (SELECT child AS person, parent AS other FROM steps UNION SELECT r.person, s.parent FROM reach r JOIN steps s ON s.child = r.other),
+looped AS (SELECT person FROM reach WHERE person = other),
+mutual AS (
+  SELECT a.person, min(a.other) AS cycle_group FROM reach a JOIN reach b ON a.other = b.person AND b.other = a.person
+  WHERE a.person IN (SELECT person FROM looped) GROUP BY a.person)
+SELECT person, cycle_group, count(*) OVER (PARTITION BY cycle_group) AS group_size FROM mutual
+"""

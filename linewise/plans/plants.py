@@ -10,13 +10,16 @@ as strings.  Per address id the smallest name in byte order is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.operators.aggregates import count_by_key, one_per_key
 from linewise.operators.joins import cogroup_lists, hot_keys, lookup_join, salted_join
 from linewise.operators.parsing import drop_header_lines, plant_records, route_plant_records
 from linewise.operators.report import grouped_report
+from linewise.operators.running import in_order, nearest_known
+from linewise.operators.similar import one_edit_pairs
+from linewise.session import checkpointed
 from linewise.sources.lines import read_line_table, write_lines, write_tsv
 
 TABLE = "plant_lines"
@@ -130,6 +133,63 @@ def factories_per_address(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _dated_records(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Address and factory records with ``arrival``, when their file landed; null if that is unknown."""
+    files = read_line_table(spark, tables_dir, "plant_files").select("path", F.col("received_at").alias("arrival"))
+    return tuple(records.join(files, "path", "left") for records in _records(spark, tables_dir))
+
+
+def address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name an address id has had, in order of arrival: ``id, version, addressname, valid_from, valid_to, is_current``.
+
+    A version begins where the name differs from the id's record before.  All records are put
+    in one order and split into ranges, so an id with very many records needs no task of its own.
+    """
+    addresses, _ = _dated_records(spark, tables_dir)
+    ordered = in_order(addresses, "id", "arrival", "path", "byte_offset")
+    own = F.struct("id", "addressname")
+    compared = nearest_known(ordered, own, "_before")
+    versions = compared.where(F.col("_before").isNull() | (F.col("_before") != own)).withColumn("_first", F.col("_before.id").isNull() | (F.col("_before.id") != F.col("id"))).drop("_before")
+    # a version's number is its place among all versions, counted from its id's first one
+    numbered = in_order(versions.drop("_row", "_bucket"), "id", "arrival", "path", "byte_offset")
+    sizes = numbered.groupBy("_bucket").agg(F.min("_row").alias("_start"), F.count(F.lit(1)).alias("_size"))
+    before = F.coalesce(F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # one row per range: a proven bound for the broadcast
+    places = F.broadcast(sizes.select("_bucket", (before - F.col("_start")).alias("_shift")))
+    numbered = numbered.join(places, "_bucket").withColumn("_place", F.col("_row") + F.col("_shift")).drop("_shift")
+    started = nearest_known(numbered, F.when(F.col("_first"), F.col("_place")), "_started")
+    following = nearest_known(started, F.struct("id", "arrival"), "_next", after=True)
+    is_current = F.col("_next").isNull() | (F.col("_next.id") != F.col("id"))
+    version = F.when(F.col("_first"), 1).otherwise(F.col("_place") - F.col("_started") + 1)
+    return following.select(
+        "id", version.cast("int").alias("version"), "addressname", F.col("arrival").alias("valid_from"),
+        F.when(~is_current, F.col("_next.arrival")).alias("valid_to"), is_current.alias("is_current"))
+
+
+def factory_address_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every factory with the address in force when its file landed: ``path, byte_offset, id, factoryname, addressname``.
+
+    Addresses and factories are put in one order, addresses first among those that arrived
+    together, and a factory takes the last address before it if that has its id.
+    """
+    addresses, factories = _dated_records(spark, tables_dir)
+    events = addresses.select("*", F.lit(None).cast("string").alias("factoryname")).unionByName(
+        factories.select("*", F.lit(None).cast("string").alias("addressname")))
+    ordered = in_order(events, "id", "arrival", F.col("factoryname").isNotNull(), "path", "byte_offset")
+    known = nearest_known(ordered, F.when(F.col("addressname").isNotNull(), F.struct("id", "addressname")), "_address")
+    name = F.when(F.col("_address.id") == F.col("id"), F.col("_address.addressname"))
+    return known.where("factoryname is not null").select("path", "byte_offset", "id", "factoryname", F.coalesce(name, F.lit("")).alias("addressname"))
+
+
+def similar_factory_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Factory names that one inserted, deleted or replaced character makes equal: ``name_a, name_b, n_a, n_b``."""
+    _, factories = _records(spark, tables_dir)
+    names = checkpointed(count_by_key(factories, "factoryname"))
+    pairs = one_edit_pairs(names.select("factoryname"), "factoryname")
+    counts = lambda side: names.toDF(f"name_{side}", f"n_{side}")
+    return pairs.toDF("name_a", "name_b").join(counts("a"), "name_a").join(counts("b"), "name_b").select("name_a", "name_b", "n_a", "n_b")
+
+
 def run_factory_addresses(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Write ``id<TAB>factoryname<TAB>addressname`` lines, replacing earlier output."""
     write_tsv(factory_addresses(spark, tables_dir), output_path, ["id", "factoryname", "addressname"], "overwrite", [tables_dir])
@@ -210,3 +270,31 @@ FACTORIES_PER_ADDRESS_SQL = _RECORDS_CTE + """
 SELECT r.id, r.addressname, CAST(count(f.id) AS BIGINT) AS factories
 FROM resolved r LEFT JOIN factories f ON f.id = r.id GROUP BY r.id, r.addressname
 """
+
+_DATED_CTE = _RECORDS_CTE + """
+, dated AS (SELECT r.*, f.received_at AS arrival FROM records r LEFT JOIN plant_files f USING (path))
+"""
+
+ADDRESS_HISTORY_SQL = _DATED_CTE + """
+, compared AS (
+  SELECT *, lag(name) OVER (PARTITION BY id ORDER BY arrival NULLS FIRST, path, byte_offset) AS earlier
+  FROM dated WHERE route = 'address'),
+versions AS (SELECT * FROM compared WHERE earlier IS DISTINCT FROM name)
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, name AS addressname, arrival AS valid_from,
+       lead(arrival) OVER w AS valid_to, lead(id) OVER w IS NULL AS is_current
+FROM versions WINDOW w AS (PARTITION BY id ORDER BY arrival NULLS FIRST, path, byte_offset)
+"""
+
+FACTORY_ADDRESS_AS_OF_SQL = _DATED_CTE + """
+SELECT f.path, f.byte_offset, f.id, f.name AS factoryname, coalesce((
+  SELECT max_by(a.name, (coalesce(a.arrival, TIMESTAMP '0001-01-01'), a.path, a.byte_offset)) FROM dated a
+  WHERE a.route = 'address' AND a.id = f.id AND coalesce(a.arrival, TIMESTAMP '0001-01-01') <= coalesce(f.arrival, TIMESTAMP '0001-01-01')), '') AS addressname
+FROM dated f WHERE f.route = 'factory'
+"""
+
+SIMILAR_FACTORY_NAMES_SQL = _RECORDS_CTE + """
+, named AS (SELECT factoryname AS name, count(*) AS n, length(factoryname) AS size FROM factories GROUP BY ALL)
+SELECT a.name AS name_a, b.name AS name_b, a.n AS n_a, b.n AS n_b
+FROM named a JOIN named b ON a.name < b.name AND b.size BETWEEN a.size - 1 AND a.size + 1
+WHERE levenshtein(a.name, b.name) = 1
+"""
