@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linewise.plans import incremental, kin, lines, numbers, plants, text, weather
+from linewise.plans import archive, incremental, kin, lines, numbers, plants, text, weather
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -32,6 +32,7 @@ JOBS: dict[str, Job] = {
     "lines_round_trip": lines.lines_round_trip,
     "log_line_quarantine": lines.log_line_quarantine,
     "tag_activity_spells": lines.tag_activity_spells,
+    "log_line_templates": lines.log_line_templates,
     "parsed_integers": numbers.parsed_integers,
     "number_line_quarantine": numbers.number_line_quarantine,
     "numbered_sort": numbers.numbered_sort,
@@ -45,6 +46,9 @@ JOBS: dict[str, Job] = {
     "grandchild_counts": kin.grandchild_counts,
     "great_grandparents": kin.great_grandparents,
     "all_ancestors": kin.all_ancestors,
+    "family_groups": kin.family_groups,
+    "kin_cycles": kin.kin_cycles,
+    "kin_cycle_lines": kin.kin_cycle_lines,
     "plant_lines_without_headers": plants.plant_lines_without_headers,
     "routed_plant_records": plants.routed_plant_records,
     "address_per_id": plants.address_per_id,
@@ -55,6 +59,9 @@ JOBS: dict[str, Job] = {
     "factories_without_address": plants.factories_without_address,
     "conflicting_address_ids": plants.conflicting_address_ids,
     "factories_per_address": plants.factories_per_address,
+    "address_history": plants.address_history,
+    "factory_address_as_of": plants.factory_address_as_of,
+    "similar_factory_names": plants.similar_factory_names,
     "typed_weather_readings": weather.typed_weather_readings,
     "weather_line_quarantine": weather.weather_line_quarantine,
     "valid_weather_readings": weather.valid_weather_readings,
@@ -67,9 +74,11 @@ JOBS: dict[str, Job] = {
     "late_weather_files": weather.late_weather_files,
     "station_monthly_anomalies": weather.station_monthly_anomalies,
     "station_record_highs": weather.station_record_highs,
+    "station_rolling_maximum": weather.station_rolling_maximum,
     "word_count_upsert": incremental.word_count_upsert,
     "yearly_max_upsert": incremental.yearly_max_upsert,
     "distinct_lines_incremental": incremental.distinct_lines_incremental,
+    "weather_archive_load": archive.weather_archive_load,
 }
 
 

@@ -23,7 +23,7 @@ from linewise.operators.ordering import in_ranges
 from linewise.plans.text import count_words
 from linewise.session import checkpointed, fresh_folder
 from linewise.sources.lines import read_line_table
-from linewise.sources.store import Commit, commit_parts, commits, latest_commit, read_appended, read_part
+from linewise.sources.store import Commit, commit_parts, latest_commit, read_part
 
 FILES_SCHEMA = "path string"
 WORDS_SCHEMA = "word string, n bigint"
@@ -32,22 +32,21 @@ LINES_SCHEMA = "line string"
 QUARANTINE_SCHEMA = "path string, byte_offset bigint, line string, reason string"
 
 
-def _state(spark: SparkSession, root: str, batch: DataFrame) -> tuple[Commit | None, list[Commit], DataFrame, DataFrame]:
-    """The latest commit, all commits, rows of files no commit has processed, and those files."""
-    found = commits(spark, root)
-    done = read_appended(spark, root, "files", FILES_SCHEMA, found)
-    fresh = batch.join(done, "path", "left_anti")
-    return (found[-1] if found else None), found, fresh, fresh.select("path").distinct()
+def _state(spark: SparkSession, root: str, batch: DataFrame) -> tuple[Commit | None, DataFrame, DataFrame]:
+    """The latest commit, rows of files no run has processed, and those files."""
+    commit = latest_commit(spark, root)
+    fresh = batch.join(read_part(spark, root, commit, "files", FILES_SCHEMA), "path", "left_anti")
+    return commit, fresh, fresh.select("path").distinct()
 
 
 def upsert_word_counts(spark: SparkSession, batch: DataFrame, root: str) -> Commit | None:
     """Add the token counts of the batch's unprocessed files to the stored ``word, n``."""
-    commit, _, fresh, new_files = _state(spark, root, batch.select("path", "line"))
+    commit, fresh, new_files = _state(spark, root, batch.select("path", "line"))
     if new_files.isEmpty():
         return commit
     stored = read_part(spark, root, commit, "table", WORDS_SCHEMA)
     merged = stored.unionByName(count_words(fresh)).groupBy("word").agg(F.sum("n").alias("n"))
-    return commit_parts(spark, root, commit, {"table": merged, "files": new_files})
+    return commit_parts(spark, root, commit, {"table": merged}, {"files": new_files})
 
 
 def upsert_yearly_max(spark: SparkSession, batch: DataFrame, root: str) -> Commit | None:
@@ -55,7 +54,7 @@ def upsert_yearly_max(spark: SparkSession, batch: DataFrame, root: str) -> Commi
 
     Malformed lines of those files are appended to the store's quarantine.
     """
-    commit, _, fresh, new_files = _state(spark, root, batch.select("path", "byte_offset", "line"))
+    commit, fresh, new_files = _state(spark, root, batch.select("path", "byte_offset", "line"))
     if new_files.isEmpty():
         return commit
     w = weather_fields("line")
@@ -63,17 +62,17 @@ def upsert_yearly_max(spark: SparkSession, batch: DataFrame, root: str) -> Commi
     stored = read_part(spark, root, commit, "table", YEARS_SCHEMA)
     merged = stored.unionByName(maxima).groupBy("year").agg(F.max("max_temperature").alias("max_temperature"))
     quarantine = fresh.where(~w.well_formed).select("path", "byte_offset", "line", w.reason.alias("reason"))
-    return commit_parts(spark, root, commit, {"table": merged, "files": new_files, "quarantine": quarantine})
+    return commit_parts(spark, root, commit, {"table": merged}, {"files": new_files, "quarantine": quarantine})
 
 
 def append_distinct_lines(spark: SparkSession, batch: DataFrame, root: str) -> Commit | None:
     """Append to the stored ``line`` set the batch's lines it does not hold yet."""
-    commit, found, fresh, new_files = _state(spark, root, batch.select("path", "line"))
+    commit, fresh, new_files = _state(spark, root, batch.select("path", "line"))
     if new_files.isEmpty():
         return commit
-    stored = read_appended(spark, root, "lines", LINES_SCHEMA, found)
+    stored = read_part(spark, root, commit, "lines", LINES_SCHEMA)
     additions = fresh.select("line").distinct().join(stored, "line", "left_anti")
-    return commit_parts(spark, root, commit, {"lines": additions, "files": new_files})
+    return commit_parts(spark, root, commit, added={"lines": additions, "files": new_files})
 
 
 def stored_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
@@ -83,12 +82,12 @@ def stored_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 def stored_lines(spark: SparkSession, root: str) -> DataFrame:
     """The appended distinct lines so far."""
-    return read_appended(spark, root, "lines", LINES_SCHEMA)
+    return read_part(spark, root, latest_commit(spark, root), "lines", LINES_SCHEMA)
 
 
 def stored_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The malformed lines recorded so far, each once."""
-    return read_appended(spark, root, "quarantine", QUARANTINE_SCHEMA)
+    return read_part(spark, root, latest_commit(spark, root), "quarantine", QUARANTINE_SCHEMA)
 
 
 def file_arrivals(lines: DataFrame, runs: int) -> DataFrame:

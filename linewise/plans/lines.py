@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linewise.functions.text import tokens
 from linewise.operators.aggregates import count_by_key, distinct_records, frequent
+from linewise.operators.joins import hot_keys, salted_join
 from linewise.operators.ordering import dense_number, sort_by_key
 from linewise.operators.sets import union_distinct
-from linewise.session import fresh_folder
+from linewise.session import checkpointed, fresh_folder
 from linewise.sources.lines import read_directory, read_line_table, read_lines, write_lines
 
 TABLE = "log_lines"
@@ -117,6 +119,27 @@ def tag_activity_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spells.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("n_days")).drop("_run")
 
 
+def log_line_templates(spark: SparkSession, tables_dir: str, least_lines: int = 10, least_share: float = 0.01) -> DataFrame:
+    """The patterns of the log, its varying parts replaced by ``<*>``: ``template, n, example``.
+
+    Among lines with the same number of tokens, a token stays where at least ``least_share`` of
+    them, and ``least_lines``, have it in that place.  So at most 1 / ``least_share`` tokens stay in
+    a place, whatever the log's size.  Repeated lines are counted first and handled once.
+    """
+    counted = count_by_key(_lines(spark, tables_dir).select("line"), "line").select("line", "n", tokens("line").alias("tokens"))
+    # read three times, and much smaller than the log
+    counted = checkpointed(counted.withColumn("size", F.size("tokens")).where("size > 0"))
+    classes = counted.groupBy("size").agg(F.sum("n").alias("_all"))
+    held = counted.select("size", "n", F.posexplode("tokens").alias("place", "token")).groupBy("size", "place", "token").agg(F.sum("n").alias("_held"))
+    kept = held.join(classes, "size").where((F.col("_held") >= least_lines) & (F.col("_held") >= least_share * F.col("_all")))
+    places = kept.groupBy("size", "place").agg(F.collect_list("token").alias("tokens"))
+    constants = places.groupBy(F.col("size").alias("_size")).agg(F.map_from_entries(F.collect_list(F.struct("place", "tokens"))).alias("_constant"))
+    joined = salted_join(counted, constants, "size", "_size", hot_keys(counted, "size"), "left")
+    stays = lambda token, place: F.coalesce(F.array_contains(F.element_at("_constant", place), token), F.lit(False))
+    template = F.array_join(F.transform("tokens", lambda token, place: F.when(stays(token, place), token).otherwise("<*>")), " ")
+    return joined.groupBy(template.alias("template")).agg(F.sum("n").alias("n"), F.min("line").alias("example"))
+
+
 def run_deduplicate_lines(spark: SparkSession, input_dir: str, output_path: str) -> None:
     """Distinct lines of every text file under ``input_dir``, replacing earlier output."""
     write_lines(distinct_records(read_directory(spark, input_dir)), output_path, "overwrite", [input_dir])
@@ -161,3 +184,15 @@ TAG_ACTIVITY_SPELLS_SQL = _MARKS_CTE + """
 runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY tag ORDER BY day) AS INTEGER) AS run FROM days)
 SELECT tag, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS BIGINT) AS n_days FROM runs GROUP BY tag, run
 """
+
+LOG_LINE_TEMPLATES_SQL = r"""
+WITH lines AS (SELECT line, regexp_extract_all(line, '[^ \t\n\r\f]+') AS tokens, row_number() OVER () AS id FROM log_lines),
+used AS (SELECT *, len(tokens) AS size, count(*) OVER (PARTITION BY len(tokens)) AS total FROM lines WHERE len(tokens) > 0),
+places AS (SELECT id, line, size, total, unnest(tokens) AS token, unnest(range(size)) AS place FROM used),
+marked AS (SELECT *, count(*) OVER (PARTITION BY size, place, token) AS held FROM places),
+templates AS (
+  SELECT id, any_value(line) AS line,
+         string_agg(CASE WHEN held >= 10 AND held * 100 >= total THEN token ELSE '<*>' END, ' ' ORDER BY place) AS template
+  FROM marked GROUP BY id)
+SELECT template, count(*) AS n, min(line) AS example FROM templates GROUP BY template
+"""

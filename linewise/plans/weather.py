@@ -186,6 +186,37 @@ def station_record_highs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rolling_maxima(moments: DataFrame, days: int) -> DataFrame:
+    """``moments`` (station, observed_at, temperature; a row per moment) with ``highest`` of the ``days`` up to each.
+
+    The time exactly ``days`` before is excluded.  A window is the own day up to the moment, whole days
+    before it, and the rest of its first day.  Each is found among one station and day's
+    moments, or its daily maxima, so a station with very many readings is spread over its days.
+    """
+    day, minute = F.unix_date(F.to_date("observed_at")), F.hour("observed_at") * 60 + F.minute("observed_at")
+    own = moments.select("station", day.alias("_day"), minute.alias("_minute"), "observed_at", "temperature", F.lit(None).cast("int").alias("_old"))
+    leaving = own.select("station", F.col("_day") + days, "_minute", F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("int"), "temperature")
+    one_day = Window.partitionBy("station", "_day").orderBy("_minute")
+    so_far = F.max("temperature").over(one_day.rangeBetween(Window.unboundedPreceding, 0))
+    still_in = F.max("_old").over(one_day.rangeBetween(1, Window.unboundedFollowing))
+    ends = own.union(leaving).withColumns({"_so_far": so_far, "_still_in": still_in}).where("observed_at is not null")
+    daily = own.groupBy("station", "_day").agg(F.max("temperature").alias("_highest"))
+    whole_days = F.max("_highest").over(Window.partitionBy("station").orderBy("_day").rangeBetween(1 - days, -1))
+    between = daily.select("station", "_day", whole_days.alias("_between"))
+    return ends.join(between, ["station", "_day"]).select("station", "observed_at", "temperature", F.greatest("_so_far", "_still_in", "_between").alias("highest"))
+
+
+def station_rolling_maximum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The highest temperature of the last 30 days at every moment a station measured: ``station, observed_at, max_30_days``."""
+    w = weather_fields("line")
+    first = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
+    readings = _lines(spark, tables_dir).where(w.valid & (w.observed_at >= first)).select(
+        w.station.alias("station"), w.observed_at.alias("observed_at"), w.temperature.alias("temperature"))
+    # read three times, and much smaller than the lines
+    moments = checkpointed(max_by_key(readings, ["station", "observed_at"], "temperature", "temperature"))
+    return rolling_maxima(moments, 30).select("station", "observed_at", F.col("highest").alias("max_30_days"))
+
+
 def run_typed_weather_readings(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Write the typed readings as a Parquet table, replacing earlier output.
 
@@ -295,3 +326,19 @@ compared AS (
   FROM moments)
 SELECT * FROM compared WHERE previous_record IS NULL OR temperature > previous_record
 """
+
+STATION_ROLLING_MAXIMUM_SQL = _READINGS_CTE + """
+, moments AS (
+  SELECT station, try_strptime(stamp, '%Y%m%d%H%M')::TIMESTAMP AS observed_at, max(temperature) AS temperature
+  FROM valid WHERE regexp_full_match(stamp, '[0-9]{12}') AND substr(stamp, 1, 4) <> '0000' AND try_strptime(stamp, '%Y%m%d%H%M') IS NOT NULL
+  GROUP BY ALL)
+SELECT station, observed_at, max(temperature) OVER (
+  PARTITION BY station ORDER BY observed_at RANGE BETWEEN INTERVAL 43199 MINUTE PRECEDING AND CURRENT ROW) AS max_30_days
+FROM moments
+"""
+
+ARCHIVE_REPORT_SQL = _READINGS_CTE + """
+, once AS (SELECT DISTINCT path, byte_offset, station, year, stamp FROM readings)
+SELECT year, count(*) AS n_readings, count(DISTINCT station) AS n_stations, min(stamp) AS first_observed, max(stamp) AS last_observed
+FROM once GROUP BY year
+"""

@@ -79,7 +79,7 @@ def test_backfill_keeps_files_whole_when_rows_disagree_on_arrival(spark, tmp_pat
 def test_stopped_and_racing_runs(spark, tmp_path):
     import pytest
 
-    from linewise.sources.store import Commit, commits, publish
+    from linewise.sources.store import Commit, publish
 
     root = str(tmp_path / "store")
     batch = lambda path, line: spark.createDataFrame([(path, line)], "path string, line string")
@@ -91,7 +91,41 @@ def test_stopped_and_racing_runs(spark, tmp_path):
     # two runs that both started from the last version
     last = latest_commit(spark, root)
     with pytest.raises(RuntimeError):
-        publish(spark, root, Commit(last.version, "slower"))
-    assert commits(spark, root)[-1] == last
+        publish(spark, root, Commit(last.version, last.pieces[:1]))
+    assert latest_commit(spark, root) == last
     got = {(r.word, r.n) for r in incremental.stored_table(spark, root, incremental.WORDS_SCHEMA).collect()}
     assert got == {("x", 2), ("y", 1)}
+
+
+def test_many_runs_leave_few_folders(spark, tmp_path, monkeypatch):
+    from linewise.sources import store
+
+    monkeypatch.setattr(store, "MERGED_PIECES", 3)
+    root = str(tmp_path / "store")
+    for run in range(20):
+        incremental.append_distinct_lines(spark, spark.createDataFrame([(f"f{run}", f"l{run % 7}"), (f"f{run}", f"m{run}")], "path string, line string"), root)
+    pieces = latest_commit(spark, root).pieces
+    assert sorted(p.runs for p in pieces if p.part == "lines") == [1, 1, 9, 9]
+    assert incremental.stored_lines(spark, root).count() == 27 == incremental.stored_lines(spark, root).distinct().count()
+
+
+def test_weather_archive_keeps_other_years(spark, tmp_path):
+    import pytest
+
+    from linewise.plans import archive
+
+    batch = lambda lines: spark.createDataFrame([(path, k, line) for path, own in lines.items() for k, line in enumerate(own)], "path string, byte_offset long, line string")
+    root = str(tmp_path / "archive")
+    report = lambda: {tuple(r) for r in archive.archive_report(archive.archived_readings(spark, root)).collect()}
+    old = {"a": [weather_line(1901, "+0100", "1"), "short", weather_line(1902, "+9999", "9")], "b": [weather_line("1 /%", "-0001", "2")]}
+    first = archive.load_readings(spark, batch(old).union(batch(old)), root)
+    assert archive.load_readings(spark, batch(old), root) == first
+    late = {"c": [weather_line(1902, "+0007", "1", "B" * 11, "12312359"), "worse"]}
+    with pytest.raises(Exception):  # stops after it has begun to write
+        archive.load_readings(spark, batch(late).withColumn("line", F.when(F.col("byte_offset") == 0, F.col("line")).otherwise(F.raise_error(F.lit("stop")))), root)
+    assert report() == {("1901", 1, 1, "190101010000", "190101010000"), ("1902", 1, 1, "190201010000", "190201010000"), ("1 /%", 1, 1, "1 /%01010000", "1 /%01010000")}
+    second = archive.load_readings(spark, batch(late), root)
+    assert ("1902", 2, 2, "190201010000", "190212312359") in report() and len(report()) == 3
+    moved = {p.value for p in second.of("readings")} - {p.value for p in second.of("readings") if p in first.pieces}
+    assert moved == {"1902"}
+    assert archive.archived_readings(spark, root, ["1902"]).count() == 2
