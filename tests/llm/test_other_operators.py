@@ -49,6 +49,14 @@ def test_added_tokens_in_texts():
         assert 50256 not in token_ids(text, vocabulary(), packing.END_TOKEN)
 
 
+def test_long_white_space_and_words():
+    tokenizers = pytest.importorskip("tokenizers")
+    tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    million = 1_000_000
+    for text in (" " * million, "a" + "\n" * million + "b", "x." + "\u3000 " * 60_000 + "<|endoftext|>" + "\t" * million + " y", "\r\n" * 70_000 + "'s", "\x1c" * 120_000 + " z", "q" * million):
+        assert token_ids(text, vocabulary(), packing.END_TOKEN, added=True).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END_TOKEN]
+
+
 def test_packing_knows_added_tokens(spark):
     rows = spark.createDataFrame([(1, "a <|endoftext|> b")], "doc_id long, text string")
     assert packing.token_pieces(rows, vocabulary()).first().length == 5
