@@ -1,8 +1,6 @@
 """A directed graph for nearest-neighbour search, pruned so that edges point in different directions.
 
-Points get one more component that brings all to the length of the longest, so that the
-nearest one has the largest inner product.  What this adds to every inner product is left
-out before rounding, so that one very long point doesn't drown how the others differ.
+Points are directions, vectors of length 1, so the nearest one has the largest inner product.
 Points join the graph in batches that double.  A beam search proposes neighbours for each;
 from near to far, one is kept unless a kept neighbour is closer to it, by a factor, than
 the point itself.  Each edge is also offered in reverse.  All searches of a batch advance
@@ -19,7 +17,6 @@ RELAXED = 1.2
 BUILD_BEAM = 80
 _BATCH = 1024
 _EXPANDED = 4  # beam entries that one step expands
-_LONGEST = 1e6  # times the median length; longer points are placed as if they had this length
 
 
 def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,34 +55,15 @@ def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam
     return found[rows, order], score[rows, order]
 
 
-def _padded(vectors: np.ndarray) -> np.ndarray:
-    """``vectors`` with two more columns, in single precision.
-
-    With p for the component that brings a vector to the greatest length L, the first is
-    p - L and the second L(p - L).  Half the squared distance of two padded vectors is minus
-    the sum of the inner product without the last column and both their last columns.
-    """
-    length = np.sqrt((vectors**2).sum(axis=1))
-    most = _LONGEST * np.median(length)
-    vectors = vectors * np.minimum(1, most / np.maximum(length, most))[:, None]
-    length = np.minimum(length, most)
-    longest = length.max()
-    less = -length**2 / (np.sqrt(longest**2 - length**2) + longest)
-    return np.column_stack([vectors, less, longest * less]).astype(np.float32)
-
-
 def _pruned(points: np.ndarray, at: np.ndarray, near: np.ndarray, degree: int) -> np.ndarray:
     """Of each point's candidates (-1: none) at most ``degree`` that lie in different directions."""
-    vectors, centre = points[near], points[at]
-    own = -np.matmul(vectors[:, :, :-1], centre[:, :-1, None])[:, :, 0] - vectors[:, :, -1] - centre[:, -1:]  # half the squared distance
+    vectors = points[near]
+    own = 1 - np.matmul(vectors, points[at][:, :, None])[:, :, 0]  # half the squared distance
     own[near < 0] = np.inf
     order = np.argsort(own, axis=1, kind="stable")
     rows = np.arange(len(at))[:, None]
     near, own, vectors = near[rows, order], own[rows, order], vectors[rows, order]
-    between = np.matmul(vectors[:, :, :-1], vectors[:, :, :-1].transpose(0, 2, 1))
-    between += vectors[:, :, -1:]
-    between += vectors[:, None, :, -1]
-    np.negative(between, out=between)
+    between = 1 - np.matmul(vectors, vectors.transpose(0, 2, 1))
     left = np.isfinite(own)
     kept = np.full((len(at), degree), -1)
     rows = rows[:, 0]
@@ -100,17 +78,14 @@ def _pruned(points: np.ndarray, at: np.ndarray, near: np.ndarray, degree: int) -
     return kept
 
 
-def build(vectors: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM) -> np.ndarray:
+def build(points: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM) -> np.ndarray:
     """Neighbours of each point, -1 where there are fewer.  The order of points should be random."""
-    points = _padded(vectors)
     n = len(points)
     edges = np.full((n, degree), -1)
     done = min(n, 1)
     while done < n:
         new = np.arange(done, min(n, done + min(done, _BATCH)))
-        asked = points[new]
-        asked[:, -1] = 1
-        proposed, _ = beam_search(points[:done], edges[:done], asked, beam)
+        proposed, _ = beam_search(points[:done], edges[:done], points[new], beam)
         edges[new] = _pruned(points, new, proposed, degree)
         target, source = edges[new].ravel(), np.repeat(new, degree)
         target, source = target[target >= 0], source[target >= 0]

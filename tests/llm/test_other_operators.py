@@ -150,7 +150,7 @@ def test_nearest_vectors(spark, sf001):
     rows += [(1000 + k, rows[3][1]) for k in range(30)]  # equal vectors: the smallest ids win
     odd = [(2000, None), (None, rows[0][1]), (2020, [0.0] * 64), (2040, [float("nan")] * 64), (2060, [None] * 64), (2080, [1.0])]
     vectors = nearest.usable_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>"))
-    assert vectors.count() == len(rows)
+    assert vectors.count() == len(rows) + 1  # the one with a single component is searched apart
     found = nearest.nearest(vectors, vectors.where("vec_id % 20 = 0")).toPandas()
     ids, matrix = np.array([r[0] for r in rows]), np.array([r[1] for r in rows], float)
     hits, wanted = 0, 0
@@ -166,15 +166,36 @@ def test_nearest_vectors(spark, sf001):
     assert nearest.nearest(nothing, nothing).count() == 0
 
 
-def test_one_long_vector_among_short_ones(spark):
-    rng = np.random.default_rng(1)
-    matrix = rng.normal(size=(2000, 32))
-    matrix /= np.linalg.norm(matrix, axis=1)[:, None]
-    matrix[1234] *= 10_000
+def recall(spark, matrix, step=20):
+    """The share of the true 20 nearest that are found for every ``step``-th vector."""
     vectors = spark.createDataFrame([(k, row) for k, row in enumerate(matrix.tolist())], "vec_id long, embedding array<double>")
-    found = nearest.nearest(vectors, vectors.where("vec_id % 20 = 0"), beam=60).toPandas()
+    found = nearest.nearest(vectors, vectors.where(f"vec_id % {step} = 0")).toPandas().groupby("query_id").vec_id.agg(set)
     hits = 0
-    for query in range(0, 2000, 20):
+    for query in range(0, len(matrix), step):
         order = [i for i in np.argsort(-(matrix @ matrix[query])) if i != query][:20]
-        hits += len({*found[found.query_id == query].vec_id} & {*order})
-    assert hits >= 0.9 * 2000
+        hits += len(found[query] & {*order})
+    return hits / (20 * len(range(0, len(matrix), step)))
+
+
+@pytest.mark.parametrize("lengths", ["one long", "normal", "log-normal", "huge", "tiny"])
+def test_recall_whatever_the_lengths(spark, lengths):
+    rng = np.random.default_rng(1)
+    matrix = rng.normal(size=(4000, 64))
+    if lengths == "one long":
+        matrix /= np.linalg.norm(matrix, axis=1)[:, None]
+        matrix[1234] *= 10_000
+    if lengths == "log-normal":
+        matrix *= rng.lognormal(size=4000)[:, None]
+    assert recall(spark, matrix * {"huge": 1e20, "tiny": 1e-25}.get(lengths, 1)) >= 0.95
+
+
+def test_recall_in_a_full_shard(spark):
+    matrix = np.random.default_rng(2).normal(size=(nearest.SHARD_ROWS, 64))
+    matrix /= np.linalg.norm(matrix, axis=1)[:, None]
+    assert recall(spark, matrix, 100) >= 0.9
+
+
+def test_vectors_of_different_widths(spark):
+    vectors = spark.createDataFrame([(20, [1.0]), (2, [2.0]), (40, [1.0, 1.0]), (4, [1e200, 3.0]), (60, [5.0] * 3)], "vec_id long, embedding array<double>")
+    found = nearest.nearest(vectors, vectors.where("vec_id % 20 = 0")).collect()
+    assert sorted((r.query_id, r.vec_id, r.score) for r in found) == [(20, 2, 2.0), (40, 4, 1e200)]
