@@ -44,11 +44,15 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).where(finite & F.exists("embedding", lambda x: x != 0))
 
 
-def _length_class() -> Column:
-    """A number that vectors of nearly the same length share; found from the largest entry, which may be any."""
-    largest = F.array_max(F.transform("embedding", F.abs))
-    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + (x / largest) * (x / largest))
-    return F.round((F.log(largest) + F.log(square) / 2) / math.log(LENGTH_RATIO)).cast("int")
+def _classed(points: DataFrame) -> DataFrame:
+    """``points`` with their width and ``length``, a number that vectors of nearly the same length share.
+
+    The length is found from the largest entry, which may be any.
+    """
+    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + (x / F.col("largest")) * (x / F.col("largest")))
+    number = F.round((F.log("largest") + F.log(square) / 2) / math.log(LENGTH_RATIO)).cast("int")
+    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    return points.withColumn("largest", largest).withColumns({"width": F.size("embedding"), "length": number}).drop("largest")
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:
@@ -71,7 +75,7 @@ def distinct_points(vectors: DataFrame, keep: int) -> DataFrame:
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, beam: int = SEARCH_BEAM) -> DataFrame:
     """query_id, rank, vec_id and score of the ``k`` nearest vectors found for each query but itself."""
-    points = checkpointed(distinct_points(vectors, k + 1))
+    classed = checkpointed(_classed(distinct_points(vectors, k + 1)))
     shard = ("width", "length", "part")
     blocks = queries.count() // QUERY_ROWS + 1
 
@@ -108,7 +112,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, beam: int
                 found.append((np.full(len(order), query), answer[order], value[order]))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
-    classed = points.withColumns({"width": F.size("embedding"), "length": _length_class()})
     sizes = classed.groupBy("width", "length").agg((F.floor(F.count(F.lit(1)) / SHARD_ROWS) + 1).cast("int").alias("parts"))
     # a few thousand lengths at most fit in double precision, and one row for each shard: both may go to every task
     sizes = checkpointed(sizes)
