@@ -133,11 +133,13 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, max_labelled: int
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     names = COUNTS + _MORE_COUNTS
-    measured = _map_texts(
+    counted = _map_texts(
         labelled.select("doc_id", "quality", "text"),
         lambda batch, c: pa.RecordBatch.from_arrays([batch["doc_id"], batch["quality"], *(pa.array(c[k]) for k in names)], ["doc_id", "quality", *names]),
         ", ".join(f"{k} long" for k in ("doc_id", "quality", *names)),
-    ).toPandas().sort_values(["doc_id", *names]).drop_duplicates("doc_id")
+    )
+    # an id may have very many rows, but only one of them leaves Spark
+    measured = counted.groupBy("doc_id", "quality").agg(F.min(F.struct(*names)).alias("least")).select("doc_id", "quality", "least.*").toPandas().sort_values("doc_id")
     if measured["quality"].nunique() < 2:
         return None
     rows = _features({k: measured[k].to_numpy() for k in names})

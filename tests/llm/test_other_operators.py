@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 from html import unescape
 from zlib import crc32
 
@@ -115,12 +116,29 @@ def test_shards_are_enough(sizes, shards):
     (f"<form><div class=widget><main>{PROSE}</main></div></form><div class=sidebar>other</div>", PROSE), (f"<main><p>x<b class=ad>buy</b>{PROSE}</main>", f"x {PROSE}"),
     (f"<div><p>{PROSE}</p></div><ul><li><a>1</a><li><a>2</a><li><a>3</a></ul><article><h2>A teaser that is short</h2></article>", f"{PROSE} A teaser that is short"),
     (f"<div><h1>Title</h1></div><div><p>{PROSE}</p></div><div><h2>Short</h2></div><div><p>Yes.</p></div><div><div><p>{PROSE}</div></div>", f"Title {PROSE} Short Yes. {PROSE}"),
+    # reader comments and teasers that are articles themselves
+    (f"<article><p>{PROSE}</article><div id=comments><article class=comment-body><p>{PROSE}</article></div>", PROSE),
+    (f"<div><p>{PROSE}</div><aside><article><h2>Teaser</h2><p>{PROSE}</article></aside>", PROSE),
+    (f"<div><p>{PROSE}</div><ol class=post-comments><li><p>{PROSE}</ol><div class=user-comment>{PROSE}</div><div class=cookie-bar>{PROSE}</div>", PROSE),
+    (f"<div class='page has-comments comments-open'><p>{PROSE}</div>", PROSE),
+    # pages that lie in one form or in a part whose name also marks asides
+    (f"<form><p>{PROSE}<p>{PROSE}</form>", f"{PROSE} {PROSE}"), (f'<div class="search results-page"><p>{PROSE}</div>', PROSE), (f"<div class=social><p>{PROSE}</div><div>x</div>", f"{PROSE} x"),
+    (f"<div><p>{PROSE}<form>Your mail <button>Send</button></form><div class=social>Follow us</div><p>{PROSE}</div>", f"{PROSE} {PROSE}"), ("<nav>a</nav><form>Sign in</form>", ""),
+    # anchors that are no links or never end, and linked paragraphs within a text
+    (f"<a name=top><p>{PROSE}<p>{PROSE}", f"{PROSE} {PROSE}"), (f"<div><div><a href=x>more</div><p>{PROSE}</div>", PROSE),
+    (f"<p>{PROSE}" + f"<p><a href=x>{PROSE}</a>" * 3 + f"<p>{PROSE}", " ".join([PROSE] * 5)),
     (f"<h1><a href=x>Title</a></h1><ul><li><a>1</a><li><a>2</a><li><a>3</a></ul><p>{PROSE}", f"Title {PROSE}"),
 ])
 def test_main_text(html, expected):
     assert html_text.main_text(html) == expected
 
 
+def test_deeply_nested_pages():
+    start = time.perf_counter()
+    assert html_text.main_text("<div><b class=x><span>" * 60_000 + PROSE + "</span></b></div>" * 60_000) == PROSE
+    assert time.perf_counter() - start < 5
+
+
 def test_articles_of_shipped_pages(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     texts = {r.page_id: r.text for r in html_text.extracted(pages).collect()}
