@@ -6,6 +6,8 @@
 * ``joins``      -- lookups, equi-joins, two-hop self-joins, cogroups, salting
 * ``sets``       -- union-distinct and mirrored edges
 * ``report``     -- header-per-key text reports
-* ``running``    -- running maxima over a global order
+* ``running``    -- running maxima and last known values over a global order
 * ``closure``    -- transitive closure with shortest depth
+* ``graphs``     -- connected components and cycles
+* ``similar``    -- strings one edit apart
 """

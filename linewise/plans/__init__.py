@@ -11,4 +11,5 @@ the line jobs always have.
 * ``kin``     -- family relations over ``kin_edges``
 * ``plants``  -- the factory/address tables mixed in ``plant_lines``
 * ``weather`` -- fixed-width observations in ``weather_lines``
+* ``archive`` -- a typed archive of those observations, by year
 """
