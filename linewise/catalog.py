@@ -73,6 +73,7 @@ JOBS: dict[str, Job] = {
     "approx_yearly_median_temperature": weather.approx_yearly_median_temperature,
     "late_weather_files": weather.late_weather_files,
     "station_monthly_anomalies": weather.station_monthly_anomalies,
+    "global_yearly_anomalies": weather.global_yearly_anomalies,
     "station_record_highs": weather.station_record_highs,
     "station_rolling_maximum": weather.station_rolling_maximum,
     "word_count_upsert": incremental.word_count_upsert,

@@ -135,6 +135,8 @@ def plant_factory_route(line: Column | str) -> Route:
 
 # Fields of an observation line: name, zero-based position, length and type.
 WEATHER_LAYOUT = (("station", 4, 11, "string"), ("year", 15, 4, "string"), ("temperature", 87, 5, "signed"), ("quality", 92, 1, "string"))
+# Where the station lies, in thousandths of a degree.
+POSITION_LAYOUT = (("latitude", 28, 6, "signed"), ("longitude", 34, 7, "signed"))
 WEATHER_MIN_LENGTH = 93
 OBSERVED_AT_RANGE = (15, 27)
 # +9999 marks a missing reading.

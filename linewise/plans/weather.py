@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linewise.functions.parsing import MISSING_TEMPERATURE, weather_fields
+from linewise.functions.parsing import MISSING_TEMPERATURE, POSITION_LAYOUT, fixed_width_fields, weather_fields
 from linewise.operators.aggregates import max_by_key
 from linewise.operators.parsing import parse_weather, quarantine_weather, strict_valid_readings, valid_readings
 from linewise.operators.running import max_before
@@ -22,6 +22,10 @@ from linewise.sources.lines import read_line_table, replace_output, write_tsv
 TABLE = "weather_lines"
 # Most rows of a table that is copied to every task.
 BROADCAST_ROWS = 100_000
+# Side of a grid cell, in thousandths of a degree.
+CELL_SIZE = 5_000
+# Latitudes from here on mark a missing position.
+LATITUDE_END = 90_000
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,6 +168,43 @@ def station_monthly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame
     ).withColumn("anomaly", F.col("mean_temperature") - F.col("normal"))
 
 
+def global_yearly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How warm each year was over the whole network, in tenths of a degree: ``year, n_stations, anomaly``.
+
+    A station's month is compared with its own long-term mean for that calendar month.
+    Stations are averaged within cells of 5 by 5 degrees, and cells by their area, so regions
+    with many stations don't dominate; a year is the mean of its months.  Lines without a
+    position are left out, re-delivered lines count once, and a station that moved stays at
+    its southernmost (then westernmost) place.  Readings are added up per station and month
+    first; all later steps see one row for each of those.
+    """
+    w = weather_fields("line")
+    position = fixed_width_fields("line", POSITION_LAYOUT)
+    latitude, longitude = position.columns["latitude"], position.columns["longitude"]
+    readings = _lines(spark, tables_dir).where(
+        w.valid & (w.temperature != -MISSING_TEMPERATURE) & position.well_formed & (latitude < LATITUDE_END)
+    ).select(
+        "path", "byte_offset", w.station.alias("station"), w.year.alias("year"), F.substring("line", 20, 2).alias("month"),
+        w.temperature.alias("temperature"), F.struct(latitude.alias("latitude"), longitude.alias("longitude")).alias("place"),
+    ).distinct()
+    months = readings.groupBy("station", "year", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("temperature").alias("total"), F.min("place").alias("place")
+    )
+    station, all_years = Window.partitionBy("station"), Window.partitionBy("station", "month")
+    anomalies = months.withColumn("place", F.min("place").over(station)).select(
+        "station", "year", "month",
+        F.floor(F.col("place.latitude") / CELL_SIZE).alias("row"),
+        F.floor(F.col("place.longitude") / CELL_SIZE).alias("column"),
+        (F.col("total") / F.col("n") - F.sum("total").over(all_years) / F.sum("n").over(all_years)).alias("anomaly"),
+    )
+    cells = anomalies.groupBy("year", "month", "row", "column").agg(F.avg("anomaly").alias("anomaly"))
+    area = F.cos(F.radians((F.col("row") + 0.5) * (CELL_SIZE / 1000)))
+    by_month = cells.groupBy("year", "month").agg((F.sum(F.col("anomaly") * area) / F.sum(area)).alias("anomaly"))
+    by_year = by_month.groupBy("year").agg(F.round(F.avg("anomaly"), 6).alias("anomaly"))
+    stations = months.select("year", "station").distinct().groupBy("year").agg(F.count(F.lit(1)).alias("n_stations"))
+    return stations.join(by_year, "year").select("year", "n_stations", "anomaly")
+
+
 def station_record_highs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every moment at which a station was warmer than ever before: ``station, observed_at, temperature, previous_record``.
 
@@ -318,6 +359,27 @@ means AS (
 SELECT *, mean_temperature - normal AS anomaly FROM means
 """
 
+GLOBAL_YEARLY_ANOMALIES_SQL = _READINGS_CTE + """
+, once AS (
+  SELECT DISTINCT path, byte_offset, station, year, substr(stamp, 5, 2) AS month, temperature,
+         CAST(substr(line, 29, 6) AS INTEGER) AS lat, CAST(substr(line, 35, 7) AS INTEGER) AS lon
+  FROM valid
+  WHERE temperature <> -9999 AND regexp_full_match(substr(line, 29, 13), '[+-][0-9]{5}[+-][0-9]{6}')
+    AND substr(line, 29, 6) NOT LIKE '+9%'),
+places AS (
+  SELECT station, lat, lon FROM once QUALIFY row_number() OVER (PARTITION BY station ORDER BY lat, lon) = 1),
+normals AS (SELECT station, month, avg(temperature) AS normal FROM once GROUP BY ALL),
+means AS (SELECT station, year, month, avg(temperature) AS mean FROM once GROUP BY ALL),
+cells AS (
+  SELECT year, month, floor(lat / 5000.0) * 5 + 2.5 AS middle, floor(lon / 5000.0) AS strip, avg(mean - normal) AS anomaly
+  FROM means JOIN normals USING (station, month) JOIN places USING (station) GROUP BY ALL),
+by_month AS (
+  SELECT year, month, sum(anomaly * cos(radians(middle))) / sum(cos(radians(middle))) AS anomaly FROM cells GROUP BY ALL),
+stations AS (SELECT year, count(DISTINCT station) AS n_stations FROM once GROUP BY year)
+SELECT year, any_value(n_stations) AS n_stations, round(avg(anomaly), 6) AS anomaly
+FROM by_month JOIN stations USING (year) GROUP BY year
+"""
+
 STATION_RECORD_HIGHS_SQL = _READINGS_CTE + """
 , moments AS (
   SELECT station, stamp AS observed_at, max(temperature) AS temperature FROM valid WHERE temperature <> -9999 GROUP BY ALL),

@@ -1,6 +1,7 @@
 """Address histories, similar names and rolling maxima on small tables built here."""
 
 import datetime
+import math
 import random
 
 import pytest
@@ -54,6 +55,20 @@ def test_rolling_maximum_at_its_edges(spark, tmp_path):
     assert found == {(when(s), max(t for o, t in stamps.items() if when(s) - datetime.timedelta(30) < when(o) <= when(s))) for s in stamps}
 
 
+def test_yearly_anomalies_weigh_cells_by_area(spark, tmp_path):
+    def placed(year, temperature, station, latitude, longitude):
+        line = weather_line(year, f"{temperature:+05d}", "1", station * 11)
+        return line[:28] + f"{latitude:+06d}{longitude:+07d}" + line[41:]
+
+    # A and B share the cell north of the equator; C lies far north and once reported from further north still.
+    rows = [placed(1901, 90, "A", 0, 0), placed(1902, 110, "A", 0, 0), placed(1901, 170, "B", 4999, 4999), placed(1902, 230, "B", 4999, 4999),
+            placed(1901, -100, "C", 60000, -1), placed(1902, 100, "C", 70000, -1), placed(1902, 999, "D", 99999, 0), weather_line(1903, "+0100", "1")]
+    folder = write_table(spark, str(tmp_path), "weather_lines", {"w": [*rows, "short"]}, received={})
+    near, far = math.cos(math.radians(2.5)), math.cos(math.radians(62.5))
+    warmer = round((20 * near + 100 * far) / (near + far), 6)
+    assert sorted(map(tuple, weather.global_yearly_anomalies(spark, folder).collect())) == [("1901", 3, -warmer), ("1902", 3, warmer)]
+
+
 def test_templates_keep_frequent_tokens(spark, tmp_path):
     logs = [f"door {k}\topen" for k in range(30)] + ["door 5 open "] * 12 + ["wall 5 open", "", "  ", "lone"] + ["9 9"] * 9
     folder = write_table(spark, str(tmp_path), "log_lines", {"l": logs}, received={})
