@@ -26,6 +26,8 @@ BROADCAST_ROWS = 100_000
 CELL_SIZE = 5_000
 # Latitudes from here on mark a missing position.
 LATITUDE_END = 90_000
+# More than the longitudes that seven characters can hold, from lowest to highest.
+LONGITUDES = 2_000_000
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,24 +187,27 @@ def global_yearly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
         w.valid & (w.temperature != -MISSING_TEMPERATURE) & position.well_formed & (latitude < LATITUDE_END)
     ).select(
         "path", "byte_offset", w.station.alias("station"), w.year.alias("year"), F.substring("line", 20, 2).alias("month"),
-        w.temperature.alias("temperature"), F.struct(latitude.alias("latitude"), longitude.alias("longitude")).alias("place"),
+        w.temperature.alias("temperature"),
+        # One number, so that the smallest is found without sorting.
+        (latitude.cast("long") * LONGITUDES + longitude + LONGITUDES // 2).alias("place"),
     ).distinct()
     months = readings.groupBy("station", "year", "month").agg(
         F.count(F.lit(1)).alias("n"), F.sum("temperature").alias("total"), F.min("place").alias("place")
     )
-    station, all_years = Window.partitionBy("station"), Window.partitionBy("station", "month")
+    station, station_year, all_years = (Window.partitionBy("station", *more) for more in ([], ["year"], ["month"]))
     anomalies = months.withColumn("place", F.min("place").over(station)).select(
-        "station", "year", "month",
-        F.floor(F.col("place.latitude") / CELL_SIZE).alias("row"),
-        F.floor(F.col("place.longitude") / CELL_SIZE).alias("column"),
+        "year", "month",
+        F.floor(F.floor(F.col("place") / LONGITUDES) / CELL_SIZE).alias("row"),
+        F.floor((F.pmod("place", F.lit(LONGITUDES)) - LONGITUDES // 2) / CELL_SIZE).alias("column"),
         (F.col("total") / F.col("n") - F.sum("total").over(all_years) / F.sum("n").over(all_years)).alias("anomaly"),
+        # A station counts in the first of its months of a year.
+        (F.col("month") == F.min("month").over(station_year)).cast("long").alias("n_stations"),
     )
-    cells = anomalies.groupBy("year", "month", "row", "column").agg(F.avg("anomaly").alias("anomaly"))
+    n_stations = F.sum("n_stations").alias("n_stations")
+    cells = anomalies.groupBy("year", "month", "row", "column").agg(n_stations, F.avg("anomaly").alias("anomaly"))
     area = F.cos(F.radians((F.col("row") + 0.5) * (CELL_SIZE / 1000)))
-    by_month = cells.groupBy("year", "month").agg((F.sum(F.col("anomaly") * area) / F.sum(area)).alias("anomaly"))
-    by_year = by_month.groupBy("year").agg(F.round(F.avg("anomaly"), 6).alias("anomaly"))
-    stations = months.select("year", "station").distinct().groupBy("year").agg(F.count(F.lit(1)).alias("n_stations"))
-    return stations.join(by_year, "year").select("year", "n_stations", "anomaly")
+    by_month = cells.groupBy("year", "month").agg(n_stations, (F.sum(F.col("anomaly") * area) / F.sum(area)).alias("anomaly"))
+    return by_month.groupBy("year").agg(n_stations, F.round(F.avg("anomaly"), 6).alias("anomaly"))
 
 
 def station_record_highs(spark: SparkSession, tables_dir: str) -> DataFrame:
