@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linewise.plans import archive, incremental, kin, lines, numbers, plants, text, weather
+from linewise.plans import archive, folders, incremental, kin, lines, numbers, plants, search, text, weather
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -22,6 +22,7 @@ JOBS: dict[str, Job] = {
     "approx_distinct_words": text.approx_distinct_words,
     "adjacent_word_pairs": text.adjacent_word_pairs,
     "file_key_terms": text.file_key_terms,
+    "text_search_index": search.text_search_index,
     "deduplicate_lines": lines.deduplicate_lines,
     "line_frequencies": lines.line_frequencies,
     "repeated_lines": lines.repeated_lines,
@@ -49,6 +50,7 @@ JOBS: dict[str, Job] = {
     "family_groups": kin.family_groups,
     "kin_cycles": kin.kin_cycles,
     "kin_cycle_lines": kin.kin_cycle_lines,
+    "related_couples": kin.related_couples,
     "plant_lines_without_headers": plants.plant_lines_without_headers,
     "routed_plant_records": plants.routed_plant_records,
     "address_per_id": plants.address_per_id,
@@ -76,6 +78,8 @@ JOBS: dict[str, Job] = {
     "global_yearly_anomalies": weather.global_yearly_anomalies,
     "station_record_highs": weather.station_record_highs,
     "station_rolling_maximum": weather.station_rolling_maximum,
+    "missing_day_temperatures": weather.missing_day_temperatures,
+    "text_folder_batch": folders.text_folder_batch,
     "word_count_upsert": incremental.word_count_upsert,
     "yearly_max_upsert": incremental.yearly_max_upsert,
     "distinct_lines_incremental": incremental.distinct_lines_incremental,

@@ -9,7 +9,7 @@ from linewise.operators.joins import hot_keys, salted_join
 from linewise.session import checkpointed
 
 
-def ancestors(edges: DataFrame, src: str = "child", dst: str = "parent", max_depth: int | None = None) -> DataFrame:
+def ancestors(edges: DataFrame, src: str = "child", dst: str = "parent", max_depth: int | None = None, people: DataFrame | None = None) -> DataFrame:
     """Every (person, ancestor) pair reachable by a chain of >= 1 edges, with the shortest length.
 
     Breadth-first: level k+1 extends the pairs first found at level k by one
@@ -17,11 +17,13 @@ def ancestors(edges: DataFrame, src: str = "child", dst: str = "parent", max_dep
     checkpointed to the shared checkpoint folder, which cuts the lineage and
     lets a lost executor recompute from the last level instead of from the
     start.  The loop runs once per generation, never per row.  Ancestors that very many
-    people reach are spread over several tasks.
+    people reach are spread over several tasks.  ``people`` (distinct ``person``) limits whose
+    ancestors are searched.
     """
     # Read at every level, so written once.
     step = checkpointed(edges.select(F.col(src).alias("_via"), F.col(dst).alias("ancestor")).distinct())
-    level = checkpointed(step.select(F.col("_via").alias("person"), "ancestor").withColumn("depth", F.lit(1)))
+    first = step.select(F.col("_via").alias("person"), "ancestor").withColumn("depth", F.lit(1))
+    level = checkpointed(first if people is None else first.join(people, "person", "left_semi"))
     levels = [level]
     found = level.select("person", "ancestor")
     depth = 1

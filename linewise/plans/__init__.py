@@ -12,4 +12,6 @@ the line jobs always have.
 * ``plants``  -- the factory/address tables mixed in ``plant_lines``
 * ``weather`` -- fixed-width observations in ``weather_lines``
 * ``archive`` -- a typed archive of those observations, by year
+* ``search``  -- a search index of ``text_lines``
+* ``folders`` -- four of the jobs from text folders to text folders
 """

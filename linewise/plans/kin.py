@@ -149,6 +149,27 @@ def kin_cycle_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         "path", "byte_offset", "child", "parent", "cycle_group")
 
 
+def related_couples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Couples with a common child who have a common ancestor: ``parent_a, parent_b, ancestor, distance_a, distance_b``.
+
+    The nearest common ancestor has the smallest sum of generations; everyone is their own
+    ancestor at distance 0.  Only the ancestors of people in couples are searched, and a parent
+    with very many partners is spread over several tasks.
+    """
+    edges = checkpointed(_named_edges(spark, tables_dir).select("child", "parent").distinct())
+    couples = checkpointed(
+        edges.toDF("child", "parent_a").join(edges.toDF("child", "parent_b"), "child").where("parent_a < parent_b").select("parent_a", "parent_b").distinct())
+    people = checkpointed(couples.select(F.col("parent_a").alias("person")).union(couples.select("parent_b")).distinct())
+    known = ancestors(edges, people=people).union(people.select("person", F.col("person").alias("ancestor"), F.lit(0)))
+    sides = [couples.select("parent_a", "parent_b", F.col(p).alias("_of"), F.lit(p).alias("_side")) for p in ("parent_a", "parent_b")]
+    members = checkpointed(sides[0].union(sides[1]))
+    reached = salted_join(members, known, "_of", "person", hot_keys(members, "_of"))
+    distance = {side: F.min(F.when(F.col("_side") == f"parent_{side}", F.col("depth"))).alias(f"distance_{side}") for side in "ab"}
+    common = reached.groupBy("parent_a", "parent_b", "ancestor").agg(*distance.values()).where("distance_a is not null and distance_b is not null")
+    nearest = F.min(F.struct((F.col("distance_a") + F.col("distance_b")).alias("sum"), "ancestor", "distance_a", "distance_b")).alias("_nearest")
+    return common.groupBy("parent_a", "parent_b").agg(nearest).select("parent_a", "parent_b", "_nearest.ancestor", "_nearest.distance_a", "_nearest.distance_b")
+
+
 def run_grandparents(spark: SparkSession, tables_dir: str, output_path: str, quarantine_path: str | None = None) -> None:
     """Write ``grandchild<TAB>grandparent`` lines; malformed edge lines go to a quarantine."""
     if quarantine_path:
@@ -219,3 +240,18 @@ mutual AS (
   WHERE a.person IN (SELECT person FROM looped) GROUP BY a.person)
 SELECT person, cycle_group, count(*) OVER (PARTITION BY cycle_group) AS group_size FROM mutual
 """
+
+RELATED_COUPLES_SQL = _NAMED_CTE.replace("WITH", "WITH RECURSIVE", 1) + """
+, steps AS (SELECT DISTINCT child, parent FROM named),
+couples AS (SELECT DISTINCT a.parent AS parent_a, b.parent AS parent_b FROM steps a JOIN steps b ON a.child = b.child AND a.parent < b.parent),
+known(person, ancestor, depth) USING KEY (person, ancestor) AS (
+  SELECT person, person, 0 FROM (SELECT parent_a AS person FROM couples UNION SELECT parent_b FROM couples)
+  UNION
+  SELECT k.person, s.parent, min(k.depth + 1)
+  FROM known k JOIN steps s ON s.child = k.ancestor
+  LEFT JOIN recurring.known old ON old.person = k.person AND old.ancestor = s.parent
+  WHERE old.person IS NULL GROUP BY k.person, s.parent)
+SELECT parent_a, parent_b, a.ancestor, a.depth AS distance_a, b.depth AS distance_b
+FROM couples JOIN known a ON a.person = parent_a JOIN known b ON b.person = parent_b AND b.ancestor = a.ancestor
+QUALIFY row_number() OVER (PARTITION BY parent_a, parent_b ORDER BY a.depth + b.depth, a.ancestor) = 1
+"""

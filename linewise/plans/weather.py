@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linewise.functions.parsing import MISSING_TEMPERATURE, POSITION_LAYOUT, fixed_width_fields, weather_fields
 from linewise.operators.aggregates import max_by_key
 from linewise.operators.parsing import parse_weather, quarantine_weather, strict_valid_readings, valid_readings
+from linewise.operators.places import nearest_places
 from linewise.operators.running import max_before
 from linewise.session import checkpointed
 from linewise.sources.lines import read_line_table, replace_output, write_tsv
@@ -263,6 +264,31 @@ def station_rolling_maximum(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rolling_maxima(moments, 30).select("station", "observed_at", F.col("highest").alias("max_30_days"))
 
 
+def missing_day_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a station has no usable reading, with the nearest other station's mean of that day.
+
+    ``station, day, source_station, distance_km, mean_temperature``; the last three are null on
+    days without any usable reading.  A station lies at its southernmost (then westernmost) place.
+    """
+    w = weather_fields("line")
+    position = fixed_width_fields("line", POSITION_LAYOUT)
+    readings = _lines(spark, tables_dir).where(w.well_formed & position.well_formed).select(
+        "path", "byte_offset", w.station.alias("station"), F.substring("line", 16, 8).alias("day"),
+        F.when(w.valid & (w.temperature != -MISSING_TEMPERATURE), w.temperature).alias("temperature"),
+        (position.columns["latitude"].cast("long") * LONGITUDES + position.columns["longitude"] + LONGITUDES // 2).alias("place"),
+    ).distinct()
+    days = readings.groupBy("station", "day").agg((F.sum("temperature") / F.count("temperature")).alias("mean"), F.min("place").alias("place"))
+    place = F.min("place").over(Window.partitionBy("station"))
+    # read three times, and much smaller than the lines
+    days = checkpointed(days.withColumn("place", place).select(
+        "station", "day", "mean", (F.floor(F.col("place") / LONGITUDES) / 1000).alias("latitude"),
+        ((F.pmod("place", F.lit(LONGITUDES)) - LONGITUDES // 2) / 1000).alias("longitude")))
+    missing = days.where("mean is null")
+    found = nearest_places(missing, days.where("mean is not null"), "day", "station", "mean")
+    return missing.select("station", "day").join(found, ["station", "day"], "left").select(
+        "station", "day", F.col("source").alias("source_station"), "distance_km", F.col("value").alias("mean_temperature"))
+
+
 def run_typed_weather_readings(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Write the typed readings as a Parquet table, replacing earlier output.
 
@@ -409,3 +435,22 @@ ARCHIVE_REPORT_SQL = _READINGS_CTE + """
 SELECT year, count(*) AS n_readings, count(DISTINCT station) AS n_stations, min(stamp) AS first_observed, max(stamp) AS last_observed
 FROM once GROUP BY year
 """
+
+MISSING_DAY_TEMPERATURES_SQL = """
+WITH used AS (
+  SELECT DISTINCT path, byte_offset, substr(line, 5, 11) AS station, substr(line, 16, 8) AS day, CAST(substr(line, 88, 5) AS INTEGER) AS temperature,
+         substr(line, 93, 1) AS quality, CAST(substr(line, 29, 6) AS INTEGER) AS lat, CAST(substr(line, 35, 7) AS INTEGER) AS lon
+  FROM weather_lines
+  WHERE length(line) >= 93 AND regexp_full_match(substr(line, 88, 5), '[+-][0-9]{4}') AND regexp_full_match(substr(line, 29, 13), '[+-][0-9]{5}[+-][0-9]{6}')),
+places AS (
+  SELECT station, radians(lat / 1000) AS lat, radians(lon / 1000) AS lon FROM used QUALIFY row_number() OVER (PARTITION BY station ORDER BY used.lat, used.lon) = 1),
+days AS (
+  SELECT station, day, avg(temperature) FILTER (abs(temperature) <> 9999 AND quality IN ('0', '1', '4', '5', '9')) AS mean FROM used GROUP BY ALL),
+located AS (SELECT * FROM days JOIN places USING (station)),
+pairs AS (
+  SELECT a.station, a.day, b.station AS source_station, b.mean AS mean_temperature,
+         CASE WHEN b.day IS NOT NULL THEN CAST(round(2 * 6371 * asin(least(1, sqrt(pow(sin((a.lat - b.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((a.lon - b.lon) / 2), 2))))) AS INTEGER) END AS distance_km
+  FROM located a LEFT JOIN located b ON a.day = b.day AND b.mean IS NOT NULL WHERE a.mean IS NULL)
+SELECT station, day, source_station, distance_km, mean_temperature FROM pairs
+QUALIFY row_number() OVER (PARTITION BY station, day ORDER BY distance_km, source_station) = 1
+"""

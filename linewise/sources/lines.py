@@ -72,9 +72,11 @@ def holds_input(spark: SparkSession, path: str, inputs: Sequence[str]) -> str |
     return next((i for i in inputs if (_qualified(spark, i)[1].toString().rstrip("/") + "/").startswith(target)), None)
 
 
-def replace_output(df: DataFrame, path: str, kind: str, inputs: Sequence[str]) -> None:
+def replace_output(df: DataFrame, path: str, kind: str, inputs: Sequence[str], partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as files of ``kind`` (``text`` or ``parquet``) in place of earlier output at ``path``.
 
+    ``partition_by`` has columns whose values become folders.
+
     Everything is written to a new folder beside ``path`` first, so a job that fails leaves
     earlier output as it was.  Earlier output is not deleted but renamed, to ``path``
     followed by ``.replaced-`` and a unique suffix.  Refuses a ``path`` that holds one of ``inputs``.
@@ -85,7 +87,7 @@ def replace_output(df: DataFrame, path: str, kind: str, inputs: Sequence[str]) -
     files, target = _qualified(spark, path)
     mark = uuid.uuid4().hex
     fresh, old = target.suffix(f".new-{mark}"), target.suffix(f".replaced-{mark}")
-    df.write.format(kind).save(fresh.toString())
+    df.write.format(kind).partitionBy(*partition_by).save(fresh.toString())
     if files.exists(target) and not files.rename(target, old):
         raise OSError(f"can't move earlier output {path} aside; the new output is in {fresh}")
     if not files.rename(fresh, target):
