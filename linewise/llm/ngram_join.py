@@ -12,8 +12,10 @@ with one centre, the set with the fewest rare shingles, which is usually what th
 were copied from.  Sets that are in different components afterwards can only be alike if
 they share a shingle that the centre lacks (or are smaller than it), so they are joined on
 those, behind length, positional and suffix filters, and each pair is verified once on the
-whole sets.  A group of near copies so costs about as many comparisons as it has members,
-not their square, and no link that joins components is lost.
+whole sets.  Of the shingles that the centre lacks only those count that others hold too, rare
+ones first; sets that share too few for any partner, as pages with one boilerplate do, are
+dropped before they are paired.  A group of near copies so costs about as many comparisons as
+it has members, not their square, and no link that joins components is lost.
 
 The result is components, not all links: two documents that others already connect are
 not always compared, so neither all similar pairs nor a document's number of links can be had.
@@ -24,9 +26,11 @@ shingle.  A null or wordless text has an empty set and links with nothing.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.llm import blocks
@@ -38,6 +42,8 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 #: Shingles are counted in this many ranges of their fingerprints for the suffix filter.
 _RANGES = 16
+#: Sets are joined by bands of sizes that grow by this factor.
+_BAND = 1.05
 
 
 def _lowered(data: np.ndarray) -> np.ndarray:
@@ -134,14 +140,21 @@ def _apart(stars: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     groups = member.groupBy("b").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n_a").alias("least")).where("low < high").select("b", "least")
     member = checkpointed(member.join(groups, "b"))
 
-    held = member.select("b", "a", "n_a", "ranges_a", "common", "component", F.size("outside").alias("more"), F.posexplode("outside").alias("at", "shingle"))
-    shared = held.groupBy("b", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("b", "shingle")
-    held = held.join(shared, ["b", "shingle"])
+    held = member.select("b", "a", "n_a", "ranges_a", "common", "component", F.explode("outside").alias("shingle"))
+    shared = held.groupBy("b", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("times")).where("low < high").select("b", "shingle", "times")
+    # Where a set's shared shingles are taken rare first, this many can be common from each one on.
+    rare_last = Window.partitionBy("b", "a").orderBy(F.desc("times"), F.desc("shingle"))
+    held = held.join(shared, ["b", "shingle"]).withColumn("reach", F.col("common") + F.row_number().over(rare_last))
+    # Most sets end here: what they share is too little for any partner, be it of equal size or smaller.
+    band = lambda size: F.floor(F.log(size) / math.log(_BAND)).cast("int")
+    smaller = held.where(_alike(F.col("reach"), F.col("n_a"), F.col("n_a"), percent)).withColumn("band", band(F.col("n_a")))
+    larger = held.withColumn("band", F.explode(F.sequence(band(F.ceil(percent * F.col("n_a") / 100)), band(F.col("n_a"))))).where(
+        _alike(F.col("reach"), F.col("n_a"), F.floor(F.pow(F.lit(_BAND), F.col("band"))), percent))
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
     differ = F.aggregate(F.zip_with(x("ranges_a"), y("ranges_a"), lambda i, j: F.abs(i - j)), F.lit(0), lambda s, i: s + i)
-    positional = F.least(x("common"), y("common")) + F.least(x("more") - x("at"), y("more") - y("at"))
-    by_shingle = held.alias("x").join(held.alias("y"), ["b", "shingle"]).where(
-        (x("a") < y("a")) & (x("component") != y("component")) & (100 * F.least(x("n_a"), y("n_a")) >= percent * F.greatest(x("n_a"), y("n_a")))
+    positional = F.least(x("common"), y("common")) + F.least(x("reach") - x("common"), y("reach") - y("common"))
+    by_shingle = smaller.alias("x").join(larger.alias("y"), ["b", "shingle", "band"]).where(
+        (x("n_a") <= y("n_a")) & (x("component") != y("component")) & (100 * x("n_a") >= percent * y("n_a"))
         & _alike(positional, x("n_a"), y("n_a"), percent) & _alike((x("n_a") + y("n_a") - differ) / 2, x("n_a"), y("n_a"), percent))
 
     loose = member.where(~_alike(F.col("common"), F.col("n_a"), F.col("n_b"), percent) & _alike(F.col("common"), F.col("n_a"), F.col("least"), percent))

@@ -1,6 +1,7 @@
 """The three operators that find repeats, against plain-Python definitions."""
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -99,6 +100,18 @@ def test_shipped_documents(spark, sf001):
     assert by_id(cleaned) == without_long_passages([tuple(r) for r in documents.select("doc_id", "text").collect()])
 
 
+def test_documents_with_one_boilerplate(spark):
+    rng = random.Random(8)
+    boilerplate = [f"legal{i}" for i in range(24)]
+    rows = []
+    for i in range(250):
+        own = [f"w{rng.randrange(4)}" for _ in range(rng.randrange(3, 14))]
+        rows.append((i, " ".join(boilerplate[rng.choice([0, 0, 0, 3]):] + own)))
+    found = by_id(ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found == similar_components(rows)
+    assert 1 < len({component for _, component in found.values()}) < 250
+
+
 @pytest.mark.parametrize("run", [ngram_join.similar_documents, substring_dedup.without_repeats, recompression.without_shared_passages])
 def test_empty_table(no_documents, run):
     assert run(no_documents).count() == 0
