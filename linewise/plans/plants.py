@@ -186,7 +186,8 @@ def similar_factory_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, factories = _records(spark, tables_dir)
     names = checkpointed(count_by_key(factories, "factoryname"))
     pairs = one_edit_pairs(names.select("factoryname"), "factoryname")
-    counts = lambda side: names.toDF(f"name_{side}", f"n_{side}")
+    # names are many and long, so their counts are never sent whole to each task
+    counts = lambda side: names.toDF(f"name_{side}", f"n_{side}").hint("merge")
     return pairs.toDF("name_a", "name_b").join(counts("a"), "name_a").join(counts("b"), "name_b").select("name_a", "name_b", "n_a", "n_b")
 
 

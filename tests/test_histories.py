@@ -5,6 +5,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from linewise.operators.similar import one_edit_pairs
 from linewise.plans import lines, plants, weather
@@ -46,6 +47,12 @@ def test_names_one_edit_apart(spark, seed, letters):
     assert sorted(map(tuple, found)) == sorted((a, b) for k, a in enumerate(names) for b in names[k + 1:] if edits(a, b) == 1)
 
 
+def test_cut_names_are_never_sent_whole_to_each_task(spark):
+    names = spark.range(50).select(F.concat(F.lit("name "), F.col("id").cast("string")).alias("name"))
+    plan = one_edit_pairs(names, "name")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_rolling_maximum_at_its_edges(spark, tmp_path):
     stamps = {"190101010000": 300, "190101302359": 10, "190101310000": 20, "190101310001": 5, "190103010000": -70, "190103302359": -90, "190103310000": -80}
     rows = [weather_line(stamp[:4], f"{t:+05d}", "1", stamp=stamp[4:]) for stamp, t in stamps.items()]
