@@ -1,4 +1,4 @@
-"""Transitive closure of an edge list, level by level."""
+"""Transitive closure of an edge list, in steps that double in length."""
 
 from __future__ import annotations
 
@@ -12,32 +12,39 @@ from linewise.session import checkpointed
 def ancestors(edges: DataFrame, src: str = "child", dst: str = "parent", max_depth: int | None = None, people: DataFrame | None = None) -> DataFrame:
     """Every (person, ancestor) pair reachable by a chain of >= 1 edges, with the shortest length.
 
-    Breadth-first: level k+1 extends the pairs first found at level k by one
-    edge and keeps only pairs not found before, so cycles end.  Each level is
-    checkpointed to the shared checkpoint folder, which cuts the lineage and
-    lets a lost executor recompute from the last level instead of from the
-    start.  The loop runs once per generation, never per row.  Ancestors that very many
-    people reach are spread over several tasks.  ``people`` (distinct ``person``) limits whose
-    ancestors are searched.
+    Once all pairs up to k generations apart are known, those up to 2k apart follow: the first
+    k generations of a shortest chain end at someone from whom at most k more are left.  So the
+    known pairs are read once for each doubling, not for each generation, and cycles end because
+    only pairs not found before are kept.  Names are numbered first and put back at the end.
+    Each step is checkpointed to the shared checkpoint folder, which cuts the lineage and
+    lets a lost executor recompute from the last step instead of from the
+    start.  Ancestors that very many people reach are spread over several tasks.  ``people``
+    (distinct ``person``) limits whose ancestors are returned.
     """
-    # Read at every level, so written once.
-    step = checkpointed(edges.select(F.col(src).alias("_via"), F.col(dst).alias("ancestor")).distinct())
-    first = step.select(F.col("_via").alias("person"), "ancestor").withColumn("depth", F.lit(1))
-    level = checkpointed(first if people is None else first.join(people, "person", "left_semi"))
-    levels = [level]
-    found = level.select("person", "ancestor")
-    depth = 1
-    while max_depth is None or depth < max_depth:
-        depth += 1
-        reached = level.select("person", F.col("ancestor").alias("_at"))
-        extended = salted_join(reached, step, "_at", "_via", hot_keys(reached, "_at")).select("person", "ancestor").distinct()
-        fresh = checkpointed(extended.join(found, ["person", "ancestor"], "left_anti").withColumn("depth", F.lit(depth)))
-        if fresh.isEmpty():
+    named = checkpointed(edges.select(F.col(src).alias("_child"), F.col(dst).alias("_parent")).distinct())
+    if people is not None:
+        # chains from these people lead only through them and through parents
+        inner = people.select(F.col("person").alias("_child")).union(named.select("_parent")).distinct()
+        named = checkpointed(named.join(inner, "_child", "left_semi"))
+    # an edge without a name at one end leads nowhere, so it is only a result itself
+    loose = named.where("_child is null or _parent is null").select(F.col("_child").alias("person"), F.col("_parent").alias("ancestor"), F.lit(1).alias("depth"))
+    nodes = checkpointed(named.select(F.col("_child").alias("name")).union(named.select("_parent")).distinct().withColumn("id", F.monotonically_increasing_id()))
+    ids = lambda name, number: nodes.select(F.col("name").alias(name), F.col("id").alias(number))
+    known = fresh = checkpointed(named.join(ids("_child", "person"), "_child").join(ids("_parent", "ancestor"), "_parent").select("person", "ancestor", F.lit(1).alias("depth")))
+    reach = 1
+    while max_depth is None or reach < max_depth:
+        half = fresh.where(F.col("depth") == reach).select("person", F.col("ancestor").alias("_at"))
+        if half.isEmpty():
             break
-        levels.append(fresh)
-        found = found.unionByName(fresh.select("person", "ancestor"))
-        level = fresh
-    result = levels[0]
-    for more in levels[1:]:
-        result = result.unionByName(more)
-    return result
+        rest = known.select(F.col("person").alias("_via"), "ancestor", (F.col("depth") + reach).alias("depth"))
+        if max_depth is not None:
+            rest = rest.where(F.col("depth") <= max_depth)
+        further = salted_join(half, rest, "_at", "_via", hot_keys(half, "_at")).groupBy("person", "ancestor").agg(F.min("depth").alias("depth"))
+        fresh = checkpointed(further.join(known, ["person", "ancestor"], "left_anti"))
+        known = known.unionByName(fresh)
+        reach *= 2
+    if people is not None:
+        loose = loose.join(people, "person", "left_semi")
+        known = known.join(nodes.join(people.select(F.col("person").alias("name")), "name", "left_semi").select(F.col("id").alias("person")), "person", "left_semi")
+    return known.join(ids("_ancestor", "ancestor"), "ancestor").join(ids("_person", "person"), "person").select(
+        F.col("_person").alias("person"), F.col("_ancestor").alias("ancestor"), "depth").union(loose)

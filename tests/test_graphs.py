@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from linewise.operators.closure import ancestors
 from linewise.operators.graphs import connected_components, cycle_groups
 from linewise.plans import kin
 from tests.helpers import write_table
@@ -54,6 +55,25 @@ def test_long_chain_takes_few_rounds(spark, monkeypatch):
     assert found.where("component = 0").count() == 10_000 and len(rounds) <= 16
 
 
+def count_steps(monkeypatch):
+    """Everything that the search for ancestors writes from here on."""
+    from linewise.operators import closure
+
+    steps, write = [], closure.checkpointed
+    monkeypatch.setattr(closure, "checkpointed", lambda df: steps.append(1) or write(df))
+    return steps
+
+
+def test_ancestors_of_a_long_line_take_few_steps(spark, monkeypatch):
+    steps = count_steps(monkeypatch)
+    table = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(3, 0), (7, None)], "child int, parent int")
+    found = {(r.person, r.ancestor): r.depth for r in ancestors(table).collect()}
+    expected = {(a, b): b - a for a in range(41) for b in range(a + 1, 41)} | {(a, b): 4 - a + b for a in range(4) for b in range(a + 1)}
+    assert found == expected | {(7, None): 1} and len(steps) <= 10
+    limited = ancestors(table, max_depth=5, people=spark.createDataFrame([(2,), (7,)], "person int")).collect()
+    assert {(r.person, r.ancestor): r.depth for r in limited} == {(a, b): d for (a, b), d in found.items() if a in (2, 7) and d <= 5}
+
+
 def test_families_and_cycles_of_lines(spark, tmp_path):
     lines = ["child parent", "a b", "b c ", "c b", "d d", "e a", "x  y", "", "only", "f g h", "child x"]
     folder = write_table(spark, str(tmp_path), "kin_edges", {"t.txt": lines})
