@@ -157,17 +157,18 @@ def related_couples(spark: SparkSession, tables_dir: str) -> DataFrame:
     with very many partners is spread over several tasks.
     """
     edges = checkpointed(_named_edges(spark, tables_dir).select("child", "parent").distinct())
-    couples = checkpointed(
-        edges.toDF("child", "parent_a").join(edges.toDF("child", "parent_b"), "child").where("parent_a < parent_b").select("parent_a", "parent_b").distinct())
+    pairs = edges.toDF("child", "parent_a").join(edges.toDF("child", "parent_b"), "child").where("parent_a < parent_b").select("parent_a", "parent_b").distinct()
+    # a number stands for both names while their ancestors are compared
+    couples = checkpointed(pairs.withColumn("_couple", F.monotonically_increasing_id()))
     people = checkpointed(couples.select(F.col("parent_a").alias("person")).union(couples.select("parent_b")).distinct())
     known = ancestors(edges, people=people).union(people.select("person", F.col("person").alias("ancestor"), F.lit(0)))
-    sides = [couples.select("parent_a", "parent_b", F.col(p).alias("_of"), F.lit(p).alias("_side")) for p in ("parent_a", "parent_b")]
+    sides = [couples.select("_couple", F.col(f"parent_{side}").alias("_of"), F.lit(side).alias("_side")) for side in "ab"]
     members = checkpointed(sides[0].union(sides[1]))
     reached = salted_join(members, known, "_of", "person", hot_keys(members, "_of"))
-    distance = {side: F.min(F.when(F.col("_side") == f"parent_{side}", F.col("depth"))).alias(f"distance_{side}") for side in "ab"}
-    common = reached.groupBy("parent_a", "parent_b", "ancestor").agg(*distance.values()).where("distance_a is not null and distance_b is not null")
+    distance = {side: F.min(F.when(F.col("_side") == side, F.col("depth"))).alias(f"distance_{side}") for side in "ab"}
+    common = reached.groupBy("_couple", "ancestor").agg(*distance.values()).where("distance_a is not null and distance_b is not null")
     nearest = F.min(F.struct((F.col("distance_a") + F.col("distance_b")).alias("sum"), "ancestor", "distance_a", "distance_b")).alias("_nearest")
-    return common.groupBy("parent_a", "parent_b").agg(nearest).select("parent_a", "parent_b", "_nearest.ancestor", "_nearest.distance_a", "_nearest.distance_b")
+    return common.groupBy("_couple").agg(nearest).join(couples, "_couple").select("parent_a", "parent_b", "_nearest.ancestor", "_nearest.distance_a", "_nearest.distance_b")
 
 
 def run_grandparents(spark: SparkSession, tables_dir: str, output_path: str, quarantine_path: str | None = None) -> None:

@@ -74,6 +74,14 @@ def test_ancestors_of_a_long_line_take_few_steps(spark, monkeypatch):
     assert {(r.person, r.ancestor): r.depth for r in limited} == {(a, b): d for (a, b), d in found.items() if a in (2, 7) and d <= 5}
 
 
+def test_couples_related_far_back_take_few_steps(spark, monkeypatch, tmp_path):
+    steps = count_steps(monkeypatch)
+    lines = ["a0 root", "b0 root", *(f"{side}{k + 1} {side}{k}" for side in "ab" for k in range(20)), "child a20", "child b18", "child b20"]
+    folder = write_table(spark, str(tmp_path), "kin_edges", {"t.txt": lines})
+    found = {tuple(r) for r in kin.related_couples(spark, folder).collect()}
+    assert found == {("a20", "b18", "root", 21, 19), ("a20", "b20", "root", 21, 21), ("b18", "b20", "b18", 0, 2)} and len(steps) <= 10
+
+
 def test_families_and_cycles_of_lines(spark, tmp_path):
     lines = ["child parent", "a b", "b c ", "c b", "d d", "e a", "x  y", "", "only", "f g h", "child x"]
     folder = write_table(spark, str(tmp_path), "kin_edges", {"t.txt": lines})
