@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linewise.session import checkpointed
+
 EARTH_RADIUS = 6371.0
-#: Side of the smallest grid cubes in km, and how often it doubles until one cube holds the Earth.
-_SIDE = 8.0
-_DOUBLINGS = 11
+#: Side of the smallest grid cubes in km, its growth, and how often it grows until one cube holds the Earth.
+_SIDE = 16.0
+_GROWTH = 4.0
+_TOP = 5
 # More than the number of smallest cubes along the Earth's diameter.
 _CUBES = 2048
 
@@ -21,13 +24,19 @@ def _axes(latitude: Column, longitude: Column) -> dict[str, Column]:
 
 
 def _cube(axis: str, level: Column) -> Column:
-    return F.floor(F.col(axis) / (F.lit(_SIDE) * F.pow(F.lit(2.0), level)))
+    return F.floor(F.col(axis) / (F.lit(_SIDE) * F.pow(F.lit(_GROWTH), level)))
 
 
 def _key(level: Column, x: Column, y: Column, z: Column) -> Column:
     return ((level.cast("long") * _CUBES + x) * _CUBES + y) * _CUBES + z
 
 
+def _dealt(located: DataFrame, group: str, smallest: DataFrame, own_cube: Column) -> DataFrame:
+    """``located`` places in their cubes at each level that a seeker of their group compares."""
+    compared = smallest.select(group, "_level").distinct()
+    return located.join(compared, group).select(group, own_cube, "_place", "_x", "_y", "_z")
+
+
 def nearest_places(seekers: DataFrame, places: DataFrame, group: str, name: str, value: str) -> DataFrame:
     """For each seeker the nearest place of its group: ``group, name, source, distance_km, value``.
 
@@ -35,25 +44,28 @@ def nearest_places(seekers: DataFrame, places: DataFrame, group: str, name: str,
     Distances are great circles, rounded to whole kilometres; ties go to the smallest name.
     Seekers whose group has no place are left out.
 
-    Space is cut into cubes of sides that double from level to level.  The smallest cube around
+    Space is cut into cubes of sides that grow fourfold from level to level.  The smallest cube around
     a seeker that holds any place limits how far the nearest can be; all places within that
-    distance lie in the 27 cubes of twice the side around it, and only those are compared.
+    distance lie in the 27 cubes of the next side around it, and only those are compared.  Places
+    are dealt to the cubes of those levels alone that seekers of their group compare.
     """
     # of places at one point only the smallest name can be an answer
     points = places.groupBy(group, "latitude", "longitude").agg(F.min(F.struct(F.col(name).alias("source"), F.col(value).alias("value"))).alias("_place"))
-    levels = F.explode(F.sequence(F.lit(0), F.lit(_DOUBLINGS + 1))).alias("_level")
+    levels = F.explode(F.sequence(F.lit(0), F.lit(_TOP))).alias("_level")
     level = F.col("_level")
     own_cube = _key(level, *(_cube(axis, level) for axis in ("_x", "_y", "_z"))).alias("_cube")
     located = points.select(group, "_place", *(c.alias(k) for k, c in _axes(F.col("latitude"), F.col("longitude")).items()))
-    cubes = located.select("*", levels).select(group, own_cube, "_place", "_x", "_y", "_z")
 
     looking = seekers.select(group, name, *(c.alias(k) for k, c in _axes(F.col("latitude"), F.col("longitude")).items()))
-    held = cubes.select(group, "_cube").distinct()
-    smallest = looking.select("*", levels).where(level <= _DOUBLINGS).select("*", own_cube).join(held, [group, "_cube"]).groupBy(
-        group, name, "_x", "_y", "_z").agg((F.min("_level") + 1).alias("_level"))
+    held = located.select("*", levels).select(group, own_cube).distinct()
+    smallest = looking.select("*", levels).select("*", own_cube).join(held, [group, "_cube"]).groupBy(
+        group, name, "_x", "_y", "_z").agg(F.least(F.min("_level") + 1, F.lit(_TOP)).alias("_level"))
+    # read for the levels and for the comparison
+    smallest = checkpointed(smallest)
+    cubes = _dealt(located, group, smallest, own_cube)
 
     def around(axis: str) -> Column:
-        last = F.floor(F.lit(2 * EARTH_RADIUS / _SIDE) / F.pow(F.lit(2.0), level))
+        last = F.floor(F.lit(2 * EARTH_RADIUS / _SIDE) / F.pow(F.lit(_GROWTH), level))
         return F.explode(F.sequence(F.greatest(_cube(axis, level) - 1, F.lit(0)), F.least(_cube(axis, level) + 1, last)))
 
     near = smallest

@@ -57,6 +57,18 @@ def test_nearest_places_match_comparing_all(spark):
     assert {(r.day, r.name): (r.source, r.distance_km, r.value) for r in found.collect()} == expected
 
 
+def test_places_are_dealt_only_to_compared_cubes(spark, monkeypatch):
+    from linewise.operators import places
+
+    tables, deal = [], places._dealt
+    monkeypatch.setattr(places, "_dealt", lambda *args: tables.append(deal(*args)) or tables[-1])
+    known = [("d1", f"p{i}", i / 10, 0.0, float(i)) for i in range(200)] + [("d2", "q", 1.0, 1.0, 1.0)]
+    known = spark.createDataFrame(known, "day string, name string, latitude double, longitude double, mean double")
+    seekers = spark.createDataFrame([("d1", "s", 5.001, 0.0), ("d3", "t", 0.0, 0.0)], "day string, name string, latitude double, longitude double")
+    assert [tuple(r) for r in nearest_places(seekers, known, "day", "name", "mean").collect()] == [("d1", "s", "p50", 0, 50.0)]
+    assert tables[0].count() == 200
+
+
 def test_related_couples(spark, tmp_path):
     lines = [
         "c1 x", "c1 y", "x g", "y g", "c1 x",  # siblings
