missing_day_temperatures: compare only places within reach of a station

Symptom: the query spilled to disk while looking for the nearest station with a reading that day.
Evidence: every pair of stations in 27 neighbouring cubes was sorted before the nearest was chosen (1,482 MB spilled on 6 million lines), and cubes that hold a station were collected from an aggregate that ran in few, large tasks (135 MB).
Fix: the smallest cube around a station that holds a reading bounds the distance, so at most 8 cubes are searched and farther pairs are dropped in the join; occupied cubes are collected straight from the daily means.
Effect: at 1 GB of input CPU 1693 -> 1293 s, shuffle 6.59 -> 5.09 GB, spill 9.35 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 1552 -> 763 MB; at 6 GB of input CPU 14271 -> 5716 s, shuffle 47.02 -> 36.89 GB, spill 218.83 -> 2.47 GB, read 3.35 -> 3.35 GB, longest task 94 -> 58 s, peak JVM execution memory of a task 2684 -> 1107 MB; with hot keys, at 1 GB of input CPU 1888 -> 972 s, shuffle 6.59 -> 5.09 GB, spill 9.36 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 1552 -> 763 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,17 @@ def _axes(latitude: Column, longitude: Column) -> dict[str, Column]:
     return {k: F.greatest(v * EARTH_RADIUS + EARTH_RADIUS, F.lit(0.0)) for k, v in unit.items()}
 
 
-def _cube(axis: str, level: Column) -> Column:
-    return F.floor(F.col(axis) / (F.lit(_SIDE) * F.pow(F.lit(_GROWTH), level)))
+def _side(level: Column) -> Column:
+    return F.lit(_SIDE) * F.pow(F.lit(_GROWTH), level)
+
+
+def _cube(at: Column, level: Column) -> Column:
+    return F.floor(at / _side(level))
+
+
+def _reach(level: Column) -> Column:
+    """How far the nearest place can be if the cube of ``level`` holds one, with room for ties in whole kilometres."""
+    return _side(level) * math.sqrt(3) + 2
 
 
 def _key(level: Column, x: Column, y: Column, z: Column) -> Column:
@@ -37,6 +48,16 @@ def _dealt(located: DataFrame, group: str, smallest: DataFrame, own_cube: Column
     return located.join(compared, group).select(group, own_cube, "_place", "_x", "_y", "_z")
 
 
+def _searched(smallest: DataFrame) -> DataFrame:
+    """Each seeker once for every cube of its level that its reach touches."""
+    level, reach = F.col("_level"), F.col("_reach")
+    for axis in ("_x", "_y", "_z"):
+        first = _cube(F.greatest(F.col(axis) - reach, F.lit(0.0)), level)
+        last = _cube(F.least(F.col(axis) + reach, F.lit(2 * EARTH_RADIUS)), level)
+        smallest = smallest.select("*", F.explode(F.sequence(first, last)).alias(f"{axis}_cube"))
+    return smallest.withColumn("_cube", _key(level, F.col("_x_cube"), F.col("_y_cube"), F.col("_z_cube")))
+
+
 def nearest_places(seekers: DataFrame, places: DataFrame, group: str, name: str, value: str) -> DataFrame:
     """For each seeker the nearest place of its group: ``group, name, source, distance_km, value``.
 
@@ -45,34 +66,28 @@ def nearest_places(seekers: DataFrame, places: DataFrame, group: str, name: str,
     Seekers whose group has no place are left out.
 
     Space is cut into cubes of sides that grow fourfold from level to level.  The smallest cube around
-    a seeker that holds any place limits how far the nearest can be; all places within that
-    distance lie in the 27 cubes of the next side around it, and only those are compared.  Places
-    are dealt to the cubes of those levels alone that seekers of their group compare.
+    a seeker that holds any place limits how far the nearest can be, and only places within that
+    reach are compared.  They lie in at most eight cubes of the next side.  Places are dealt to
+    the cubes of those levels alone that seekers of their group compare.
     """
     # of places at one point only the smallest name can be an answer
     points = places.groupBy(group, "latitude", "longitude").agg(F.min(F.struct(F.col(name).alias("source"), F.col(value).alias("value"))).alias("_place"))
     levels = F.explode(F.sequence(F.lit(0), F.lit(_TOP))).alias("_level")
     level = F.col("_level")
-    own_cube = _key(level, *(_cube(axis, level) for axis in ("_x", "_y", "_z"))).alias("_cube")
-    located = points.select(group, "_place", *(c.alias(k) for k, c in _axes(F.col("latitude"), F.col("longitude")).items()))
+    own_cube = _key(level, *(_cube(F.col(axis), level) for axis in ("_x", "_y", "_z"))).alias("_cube")
+    axes = [c.alias(k) for k, c in _axes(F.col("latitude"), F.col("longitude")).items()]
+    located = points.select(group, "_place", *axes)
 
-    looking = seekers.select(group, name, *(c.alias(k) for k, c in _axes(F.col("latitude"), F.col("longitude")).items()))
-    held = located.select("*", levels).select(group, own_cube).distinct()
+    looking = seekers.select(group, name, *axes)
+    held = places.select(group, *axes, levels).select(group, own_cube).distinct()
     smallest = looking.select("*", levels).select("*", own_cube).join(held, [group, "_cube"]).groupBy(
-        group, name, "_x", "_y", "_z").agg(F.least(F.min("_level") + 1, F.lit(_TOP)).alias("_level"))
+        group, name, "_x", "_y", "_z").agg(F.least(F.min("_level") + 1, F.lit(_TOP)).alias("_level"), _reach(F.min("_level")).alias("_reach"))
     # read for the levels and for the comparison
     smallest = checkpointed(smallest)
     cubes = _dealt(located, group, smallest, own_cube)
 
-    def around(axis: str) -> Column:
-        last = F.floor(F.lit(2 * EARTH_RADIUS / _SIDE) / F.pow(F.lit(_GROWTH), level))
-        return F.explode(F.sequence(F.greatest(_cube(axis, level) - 1, F.lit(0)), F.least(_cube(axis, level) + 1, last)))
-
-    near = smallest
-    for axis in ("_x", "_y", "_z"):
-        near = near.select("*", around(axis).alias(f"{axis}_cube"))
-    near = near.select(group, name, _key(level, F.col("_x_cube"), F.col("_y_cube"), F.col("_z_cube")).alias("_cube"), *(F.col(a).alias(f"_at{a}") for a in ("_x", "_y", "_z")))
+    near = _searched(smallest).select(group, name, "_cube", "_reach", *(F.col(a).alias(f"_at{a}") for a in ("_x", "_y", "_z")))
     chord = F.sqrt(sum(((F.col(a) - F.col(f"_at{a}")) * (F.col(a) - F.col(f"_at{a}")) for a in ("_x", "_y", "_z")), F.lit(0.0)))
     distance = F.round(2 * EARTH_RADIUS * F.asin(F.least(chord / (2 * EARTH_RADIUS), F.lit(1.0)))).cast("int")
-    best = near.join(cubes, [group, "_cube"]).groupBy(group, name).agg(F.min(F.struct(distance.alias("distance_km"), "_place")).alias("_best"))
+    best = near.join(cubes, [group, "_cube"]).where(chord <= F.col("_reach")).groupBy(group, name).agg(F.min(F.struct(distance.alias("distance_km"), "_place")).alias("_best"))
     return best.select(group, name, F.col("_best._place.source").alias("source"), F.col("_best.distance_km").alias("distance_km"), F.col("_best._place.value").alias("value"))

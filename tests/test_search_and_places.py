@@ -69,6 +69,31 @@ def test_places_are_dealt_only_to_compared_cubes(spark, monkeypatch):
     assert tables[0].count() == 200
 
 
+def test_seekers_search_only_cubes_within_reach(spark, monkeypatch):
+    from linewise.operators import places
+
+    tables, search = [], places._searched
+    monkeypatch.setattr(places, "_searched", lambda *args: tables.append(search(*args)) or tables[-1])
+    at = [(i * 7.3 % 180 - 90, i * 31.7 % 360 - 180) for i in range(200)]
+    known = spark.createDataFrame([("d", f"p{i}", *p, float(i)) for i, p in enumerate(at)], "day string, name string, latitude double, longitude double, mean double")
+    seekers = spark.createDataFrame([("d", f"s{i}", *p) for i, p in enumerate(at)], "day string, name string, latitude double, longitude double")
+    assert {(r.name[1:], r.source[1:], r.distance_km) for r in nearest_places(seekers, known, "day", "name", "mean").collect()} == {(str(i), str(i), 0) for i in range(200)}
+    assert tables[0].groupBy("name").count().agg({"count": "max"}).first()[0] <= 8
+
+
+def test_nearest_places_with_missing_and_repeated_rows(spark):
+    known = spark.createDataFrame(
+        [("d", "b", 10.0, 10.0, 1.0), ("d", "b", 10.0, 10.0, 1.0), ("d", "a", 10.0, 10.004, 2.0), ("d", "c", None, None, 3.0), (None, "e", 10.0, 10.0, 4.0)],
+        "day string, name string, latitude double, longitude double, mean double")
+    seekers = spark.createDataFrame(
+        [("d", "s", 10.0, 10.0), ("d", "s", 10.0, 10.0), (None, "t", 10.0, 10.0), ("d", None, 10.0, 10.0), ("d", "u", None, None)],
+        "day string, name string, latitude double, longitude double")
+    found = nearest_places(seekers, known, "day", "name", "mean").collect()
+    # less than half a kilometre apart, so the smaller name wins; places without a position are near each other alone
+    assert {(r.day, r.name, r.source, r.distance_km, r.value) for r in found} == {("d", "s", "a", 0, 2.0), ("d", None, "a", 0, 2.0), ("d", "u", "c", 0, 3.0)}
+    assert len(found) == 3
+
+
 def test_related_couples(spark, tmp_path):
     lines = [
         "c1 x", "c1 y", "x g", "y g", "c1 x",  # siblings
