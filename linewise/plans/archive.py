@@ -28,11 +28,13 @@ def load_readings(spark: SparkSession, batch: DataFrame, root: str) -> Commit |
     """Add the well-formed lines of ``batch`` (path, byte_offset, line) to the archive; others go to its quarantine."""
     w = weather_fields("line")
     start, end = OBSERVED_AT_RANGE
-    readings = batch.where(w.well_formed).select(
+    # both kinds of line in one pass over the batch; only malformed ones keep their text
+    parsed = checkpointed(batch.select(
         "path", "byte_offset", w.station.alias("station"), F.substring("line", start + 1, end - start).alias("observed_at"),
-        w.temperature.alias("temperature"), w.quality.alias("quality"), w.year.alias("year")).dropDuplicates(["path", "byte_offset"])
-    malformed = batch.where(~w.well_formed).select("path", "byte_offset", "line", w.reason.alias("reason")).dropDuplicates(["path", "byte_offset"])
-    readings, malformed = checkpointed(readings), checkpointed(malformed)
+        w.temperature.alias("temperature"), w.quality.alias("quality"), w.year.alias("year"),
+        w.well_formed.alias("_well_formed"), F.when(~w.well_formed, F.col("line")).alias("line")).dropDuplicates(["path", "byte_offset", "_well_formed"]))
+    readings = parsed.where("_well_formed").select("path", "byte_offset", "station", "observed_at", "temperature", "quality", "year")
+    malformed = parsed.where("not _well_formed").select("path", "byte_offset", "line", w.reason.alias("reason"))
     commit = latest_commit(spark, root)
     # years are texts of four characters, so they are few
     stored = read_values(spark, root, commit, "readings", READINGS_SCHEMA, "year", _years(readings))

@@ -129,3 +129,24 @@ def test_weather_archive_keeps_other_years(spark, tmp_path):
     moved = {p.value for p in second.of("readings")} - {p.value for p in second.of("readings") if p in first.pieces}
     assert moved == {"1902"}
     assert archive.archived_readings(spark, root, ["1902"]).count() == 2
+
+
+def test_weather_archive_parses_a_batch_once(spark, tmp_path):
+    from linewise.plans import archive
+
+    # made-up rows: a place that holds both kinds of line, repeated rows, and a row without a line
+    good, other = weather_line(1901, "+0100", "1"), weather_line(1902, "+0100", "1")
+    rows = [("a", 0, good), ("a", 0, good), ("a", 0, "short"), ("a", 1, None), ("b", 0, "short"), ("b", 0, "short"), (None, 0, other)]
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        parsed.add(1)
+        return row
+
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "path string, byte_offset long, line string")
+    root = str(tmp_path / "archive")
+    commit = archive.load_readings(spark, batch, root)
+    assert parsed.value == len(rows)
+    assert {(r.path, r.byte_offset, r.year) for r in archive.archived_readings(spark, root).collect()} == {("a", 0, "1901"), (None, 0, "1902")}
+    bad = archive.read_part(spark, root, commit, "quarantine", archive.QUARANTINE_SCHEMA).collect()
+    assert sorted(map(tuple, bad)) == [("a", 0, "short", "short"), ("a", 1, None, "bad_temperature"), ("b", 0, "short", "short")]
